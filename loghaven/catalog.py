@@ -58,11 +58,18 @@ def _geo_cells(spark: SparkSession, root: str) -> DataFrame:
     return GEO.dedupe_dictionary(GEO.geo_dictionary(_scan_areas(spark, root)))
 
 
+_BUILT: set[tuple[str, str]] = set()
+
+
 def warehouse_root(spark: SparkSession, root: str) -> str:
-    """Build (or resume) the warehouse for ``root`` and return its folder."""
+    """Build (or resume) the warehouse for ``root`` and return its folder; within one
+    application the build runs once."""
     out = derived_path(spark, "warehouse", root, MIN_SUPPORT)
-    W.rebuild_warehouse_range(spark, _lines(spark, root), _scan_areas(spark, root), out,
-                              min_support=MIN_SUPPORT)
+    key = (spark.sparkContext.applicationId, out)
+    if key not in _BUILT:
+        W.rebuild_warehouse_range(spark, _lines(spark, root), _scan_areas(spark, root), out,
+                                  min_support=MIN_SUPPORT)
+        _BUILT.add(key)
     return out
 
 

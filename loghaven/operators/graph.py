@@ -15,17 +15,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loghaven.functions.hashing import HASH32, tag_id
-from loghaven.sources.storage import checkpoint_root
+from loghaven.sources.storage import fresh_path, remove_path
 
 
 class ConvergenceError(RuntimeError):
     """Raised when an iterative graph job exceeds its round limit."""
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as Parquet in a new folder under the session's checkpoint
+    folder and return it read back: one job, a cut lineage, and real size statistics
+    for the optimizer. A lost executor recomputes from this table, not from the start."""
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _input_folder(df: DataFrame) -> str | None:
+    files = df.inputFiles()
+    return files[0].rsplit("/", 1)[0] if files else None
+
+
+def _release(spark, df: DataFrame | None) -> None:
+    """Remove a folder this module wrote for an earlier round."""
+    if df is not None:
+        folder = _input_folder(df)
+        if folder is not None:
+            remove_path(spark, folder)
 
 
 # ---------------------------------------------------------------------------
@@ -99,8 +116,9 @@ def _large_star(e: DataFrame) -> DataFrame:
     und = (e.select(F.col("a").alias("u"), F.col("b").alias("v"))
            .unionByName(e.select(F.col("b").alias("u"), F.col("a").alias("v"))))
     low = und.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # Repeats are left for the small-star step, which removes them.
     return (und.where(F.col("v") > F.col("u")).join(low, "u")
-            .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
+            .select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -133,13 +151,18 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     e = (edges.where(F.col("src") != F.col("dst"))
          .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
          .distinct())
-    e = checkpoint(e)
-    rounds = 0
-    while not _is_star_forest(e):
+    # A round leaves a star forest unchanged, so the first round runs unconditionally
+    # and convergence is tested on each round's checkpointed output.
+    rounds, previous = 0, None
+    while True:
         if rounds >= max_rounds:
             raise ConvergenceError(f"components did not converge in {max_rounds} rounds")
-        e = checkpoint(_small_star(_large_star(e)))
+        e = checkpoint(_small_star(_large_star(e)), "components")
+        _release(e.sparkSession, previous)
+        previous = e
         rounds += 1
+        if _is_star_forest(e):
+            break
     ids = (vertices.select("id")
            .unionByName(e.select(F.col("a").alias("id")))
            .unionByName(e.select(F.col("b").alias("id")))

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from loghaven.functions.hashing import HASH32, tag_id
 from loghaven.operators import graph as G
-from loghaven.operators.geo import bounded_broadcast
 from loghaven.operators.parsing import extract_id_tags
 
 
@@ -96,7 +95,6 @@ def update_id_mapping(lines: DataFrame, previous: DataFrame, min_support: int =
             "id", "component", F.coalesce(F.least("low", "id"), F.col("id")).alias("value"))
         per_comp = valued.groupBy("component").agg(F.min("value").alias("label"))
         rep_guid = valued.join(per_comp, "component").select("id", F.col("label").alias("new_guid"))
-    rep_guid = G.checkpoint(rep_guid)
 
     # Old guids whose person merged into another guid today.
     changes = (rep_guid.join(rep_nodes.where("is_old").select("id"), "id")
@@ -108,7 +106,9 @@ def update_id_mapping(lines: DataFrame, previous: DataFrame, min_support: int =
                      .join(rep_nodes.select(F.col("id").alias("guid")), "guid", "left_anti")
                      .where(F.col("guid") != F.col("new_guid")))
         changes = changes.unionByName(untouched)
-    old_rows = (prev.join(bounded_broadcast(changes), "guid", "left")
+    # The change table holds only today's merged guids; AQE broadcasts it at run time
+    # when its measured size allows and shuffles it otherwise.
+    old_rows = (prev.join(changes, "guid", "left")
                 .select("tag_id", F.coalesce("new_guid", "guid").alias("guid")))
     new_rows = (reps.where(~F.col("is_old"))
                 .join(rep_guid.select(F.col("id").alias("rep"), "new_guid"), "rep")
