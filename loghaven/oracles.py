@@ -1,8 +1,235 @@
 """Reference SQL (DuckDB dialect) stating what some catalog jobs return.
 
 Each constant is a self-contained query over the input tables registered as views
-under their own names; ``ORACLE_SQL`` maps job names to them. Tests run the SQL in
-DuckDB and compare with the Spark job.
+under their own names; ``ORACLE_SQL`` maps job names to them. The tests run the SQL in
+DuckDB and compare it with the Spark job. Identifier texts are assumed to lie in the
+Basic Multilingual Plane, where a fold over code points equals the Java string hash.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+# Characters Java's Character.isWhitespace accepts, as an RE2 class body.
+_WS = r"\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}"
+
+
+def _not_blank(expr: str) -> str:
+    return f"coalesce(regexp_matches({expr}, '[^{_WS}]'), false)"
+
+
+def _java_hash(expr: str) -> str:
+    folded = (f"list_reduce(list_transform(string_split({expr}, ''), lambda c: unicode(c)::BIGINT), "
+              f"lambda h, c: (h * 31 + c) % 4294967296, 0::BIGINT)")
+    return (f"(CASE WHEN {expr} = '' THEN 0::BIGINT WHEN {folded} >= 2147483648 "
+            f"THEN {folded} - 4294967296 ELSE {folded} END)")
+
+
+def _geohash(lat: str, lng: str, precision: int) -> str:
+    """Geohash with exact cell borders, as in the Spark expression."""
+    total = 5 * precision
+    lng_bits, lat_bits = (total + 1) // 2, total // 2
+
+    def index(v, low, span, bits):
+        cells = 1 << bits
+        width = span / cells
+        guess = f"least(greatest(floor(({v} - ({low})) * {cells / span})::BIGINT, 0), {cells - 1})"
+        return (f"({guess} - CASE WHEN {v} < {low} + {guess} * {width} THEN 1 ELSE 0 END"
+                f" + CASE WHEN {guess} < {cells - 1} AND {v} >= {low} + ({guess} + 1) * {width}"
+                f" THEN 1 ELSE 0 END)")
+
+    x = index(lng, -180.0, 360.0, lng_bits)
+    y = index(lat, -90.0, 180.0, lat_bits)
+    chars = []
+    for i in range(precision):
+        terms = []
+        for j in range(5 * i, 5 * i + 5):
+            src, bit = (x, lng_bits - 1 - j // 2) if j % 2 == 0 else (y, lat_bits - 1 - j // 2)
+            terms.append(f"(((({src}) >> {bit}) & 1) << {4 - (j - 5 * i)})")
+        chars.append(f"substr('0123456789bcdefghjkmnpqrstuvwxyz', ({' + '.join(terms)})::INTEGER + 1, 1)")
+    valid = (f"{lat} IS NOT NULL AND {lng} IS NOT NULL AND NOT isnan({lat}) AND NOT isnan({lng}) "
+             f"AND {lat} BETWEEN -90 AND 90 AND {lng} BETWEEN -180 AND 180")
+    return f"(CASE WHEN {valid} THEN {' || '.join(chars)} END)"
+
+
+_LEAVES = {
+    "uid": "$.user.uid", "imei": "$.user.phone.imei", "mac": "$.user.phone.mac",
+    "imsi": "$.user.phone.imsi", "androidId": "$.user.phone.androidId",
+    "deviceId": "$.user.phone.deviceId", "uuid": "$.user.phone.uuid",
+    "eventid": "$.eventid", "sessionId": "$.user.sessionId",
+}
+
+_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _coordinate_ok(t: str, v: str) -> str:
+    return (f"coalesce({t} IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') OR ({t} = 'VARCHAR' AND "
+            f"(regexp_full_match({v}, '{_DECIMAL}') OR {v} = 'NaN')), false)")
+
+
+# Every raw line with its parsed leaves and reject reason.
+CLASSIFIED_LINES = f"""
+WITH p AS (
+  SELECT dt, channel, line,
+         coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false) AS is_obj
+  FROM log_lines
+), q AS (
+  SELECT dt, channel, line, is_obj, CASE WHEN is_obj THEN line END AS j FROM p
+), f AS (
+  SELECT dt, channel, line, is_obj,
+         json_type(j, '$.event') AS t_event, json_type(j, '$.user') AS t_user,
+         json_type(j, '$.user.phone') AS t_phone, json_type(j, '$.user.app') AS t_app,
+         json_type(j, '$.user.loc') AS t_loc,
+         json_type(j, '$.timestamp') AS t_ts, json_extract_string(j, '$.timestamp') AS ts,
+         json_type(j, '$.user.loc.longitude') AS t_lng,
+         json_extract_string(j, '$.user.loc.longitude') AS lng,
+         json_type(j, '$.user.loc.latitude') AS t_lat,
+         json_extract_string(j, '$.user.loc.latitude') AS lat,
+         {", ".join(f"json_extract_string(j, '{path}') AS \"{name}\"" for name, path in _LEAVES.items())}
+  FROM q
+), c AS (
+  SELECT *,
+    CASE
+      WHEN NOT is_obj THEN 'malformed_json'
+      WHEN coalesce(t_event, '') <> 'OBJECT' OR coalesce(t_user, '') <> 'OBJECT'
+        OR coalesce(t_phone, '') <> 'OBJECT' OR coalesce(t_app, '') <> 'OBJECT'
+        OR coalesce(t_loc, '') <> 'OBJECT' THEN 'missing_section'
+      WHEN NOT coalesce(t_ts IN ('UBIGINT', 'BIGINT')
+                OR (t_ts = 'VARCHAR' AND regexp_full_match(ts, '[+-]?[0-9]+')), false) THEN 'bad_timestamp'
+      WHEN NOT {_not_blank("replace(concat(coalesce(uid, ''), coalesce(imei, ''), coalesce(uuid, ''), coalesce(mac, ''), coalesce(\"androidId\", ''), coalesce(imsi, '')), 'null', '')")}
+        THEN 'no_identifier'
+      WHEN NOT {_not_blank("eventid")} OR NOT {_not_blank('"sessionId"')} THEN 'missing_key_field'
+      WHEN NOT ({_coordinate_ok("t_lng", "lng")} AND {_coordinate_ok("t_lat", "lat")}) THEN 'bad_coordinates'
+    END AS reject_reason
+  FROM f
+)
+"""
+
+CLASSIFY_REJECTS = CLASSIFIED_LINES + "SELECT dt, channel, line, reject_reason FROM c"
+
+REJECT_COUNTS_BY_DAY_CHANNEL_REASON = CLASSIFIED_LINES + """
+SELECT dt, channel, coalesce(reject_reason, 'valid') AS reason, count(*) AS lines
+FROM c GROUP BY ALL
+"""
+
+LINES_PASSING_STRUCTURE_CHECKS = CLASSIFIED_LINES + """
+SELECT dt, channel, line FROM c
+WHERE reject_reason IS NULL
+   OR reject_reason NOT IN ('malformed_json', 'missing_section', 'bad_timestamp', 'bad_coordinates')
+"""
+
+REJECTED_LINES_WITH_REASON = CLASSIFIED_LINES + """
+SELECT dt, channel, line, reject_reason FROM c WHERE reject_reason IS NOT NULL
+"""
+
+LINES_DELIVERED_MORE_THAN_ONCE = """
+SELECT dt, channel, line, count(*) AS copies FROM log_lines GROUP BY ALL HAVING count(*) > 1
+"""
+
+ALL_LOG_LINES = "SELECT dt, channel, line FROM log_lines"
+
+ALL_AREA_POINTS = """
+SELECT area_id, bd09_lng, bd09_lat, province, city, district FROM area_points
+"""
+
+GEO_DICTIONARY_ROWS = f"""
+SELECT area_id, {_geohash("bd09_lat", "bd09_lng", 5)} AS geo, province, city, district
+FROM area_points
+"""
+
+ONE_ROW_PER_GEO_CELL = f"""
+WITH d AS ({GEO_DICTIONARY_ROWS}),
+n AS (SELECT geo, coalesce(province, '未知') AS province, coalesce(city, '未知') AS city,
+             coalesce(district, '未知') AS district FROM d WHERE geo IS NOT NULL)
+SELECT geo, min([province, city, district])[1] AS province, min([province, city, district])[2] AS city,
+       min([province, city, district])[3] AS district, count(*) AS areas
+FROM n GROUP BY geo
+"""
+
+CELLS_WITH_SEVERAL_AREAS = f"""
+WITH d AS ({GEO_DICTIONARY_ROWS}),
+n AS (SELECT geo, coalesce(province, '未知') AS province, coalesce(city, '未知') AS city,
+             coalesce(district, '未知') AS district FROM d WHERE geo IS NOT NULL)
+SELECT geo, count(DISTINCT [province, city, district]) AS areas, count(*) AS points
+FROM n GROUP BY geo HAVING count(DISTINCT [province, city, district]) > 1
+"""
+
+VALID_APP_EVENTS_PER_PROVINCE = CLASSIFIED_LINES + f"""
+, cells AS ({ONE_ROW_PER_GEO_CELL}),
+e AS (
+  SELECT {_geohash("try_cast(lat AS DOUBLE)", "try_cast(lng AS DOUBLE)", 5)} AS geo
+  FROM c WHERE reject_reason IS NULL AND channel = 'app'
+)
+SELECT coalesce(cells.province, '未知') AS province, count(*) AS events
+FROM e LEFT JOIN cells USING (geo) GROUP BY 1
+"""
+
+ONE_VERTEX_PER_TAG_ID = CLASSIFIED_LINES + f"""
+, t AS (
+  SELECT unnest([x FOR x IN [uid, imei, mac, imsi, "androidId", "deviceId", uuid]
+                 IF {_not_blank("x")} AND x <> 'null']) AS tag
+  FROM c WHERE is_obj
+)
+SELECT {_java_hash("tag")} AS id, min(tag) AS tag FROM t GROUP BY 1
+"""
+
+_LINE_IDS = CLASSIFIED_LINES + f"""
+, t AS (
+  SELECT dt, row_number() OVER () AS line_no,
+         [x FOR x IN [uid, imei, mac, imsi, "androidId", "deviceId", uuid]
+          IF {_not_blank("x")} AND x <> 'null'] AS tags
+  FROM c WHERE is_obj
+), ids AS (
+  SELECT dt, line_no, {_java_hash("tag")} AS id FROM (SELECT dt, line_no, unnest(tags) AS tag FROM t)
+  GROUP BY ALL
+), pairs AS (
+  SELECT a.dt, a.id AS src, b.id AS dst FROM ids a JOIN ids b
+    ON a.line_no = b.line_no AND a.id < b.id
+)
+"""
+
+PAIRS_PER_LINE = _LINE_IDS + "SELECT src, dst FROM pairs"
+
+PAIR_SUPPORT_PER_DAY = _LINE_IDS + "SELECT dt, src, dst, count(*) AS support FROM pairs GROUP BY ALL"
+
+FREQUENT_PAIRS_PER_DAY = _LINE_IDS + """
+SELECT dt, src, dst, count(*) AS support FROM pairs GROUP BY ALL HAVING count(*) >= 3
+"""
+
+_CONTACT_FIELDS = """
+WITH r AS (
+  SELECT line, CASE WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
+                    ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS fields
+  FROM contact_lines
+)
+"""
+
+CONTACT_RECORD_FIELDS = _CONTACT_FIELDS + "SELECT line, fields FROM r"
+
+CONTACT_CHAIN_LINKS = _CONTACT_FIELDS + f"""
+, k AS (
+  SELECT row_number() OVER () AS rid,
+         [f FOR f IN fields[1:len(fields) - 1] IF {_not_blank("f")}] AS kept
+  FROM r
+), e AS (
+  SELECT rid, unnest(range(1, len(kept))) AS i, kept FROM k WHERE len(kept) >= 2
+)
+SELECT {_java_hash("kept[i]")} AS src, {_java_hash("kept[i + 1]")} AS dst FROM e
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "scan_log_lines": ALL_LOG_LINES,
+    "scan_area_table": ALL_AREA_POINTS,
+    "scan_contact_records": CONTACT_RECORD_FIELDS,
+    "classify_rejects": CLASSIFY_REJECTS,
+    "reject_reason_counts": REJECT_COUNTS_BY_DAY_CHANNEL_REASON,
+    "drop_malformed": LINES_PASSING_STRUCTURE_CHECKS,
+    "quarantine_rejected_lines": REJECTED_LINES_WITH_REASON,
+    "duplicate_line_report": LINES_DELIVERED_MORE_THAN_ONCE,
+    "build_geo_dictionary": GEO_DICTIONARY_ROWS,
+    "write_dictionary": GEO_DICTIONARY_ROWS,
+    "dedupe_dictionary": ONE_ROW_PER_GEO_CELL,
+    "geo_cell_conflicts": CELLS_WITH_SEVERAL_AREAS,
+    "valid_events_by_province": VALID_APP_EVENTS_PER_PROVINCE,
+    "tag_vertices": ONE_VERTEX_PER_TAG_ID,
+    "pair_edges": PAIRS_PER_LINE,
+    "edge_support": PAIR_SUPPORT_PER_DAY,
+    "frequent_edges": FREQUENT_PAIRS_PER_DAY,
+    "chain_edges": CONTACT_CHAIN_LINKS,
+}
