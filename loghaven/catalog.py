@@ -19,11 +19,14 @@ from loghaven import schemas
 from loghaven.functions.hashing import tag_id
 from loghaven.functions.timecols import local_day
 from loghaven.operators import dimensions as D
+from loghaven.operators import facts as FACTS
 from loghaven.operators import geo as GEO
 from loghaven.operators import graph as G
 from loghaven.operators import identity as ID
 from loghaven.operators import normalize as N
 from loghaven.operators import parsing as P
+from loghaven.operators import profiles as PROF
+from loghaven.operators import recommend as REC
 from loghaven.operators import reports as R
 from loghaven.plans import id_mapping as M
 from loghaven.plans import preprocess as PP
@@ -381,6 +384,16 @@ def backfill_guid(spark: SparkSession, root: str) -> DataFrame:
                     "sessionId", "timestamp", "guid"))
 
 
+HUB_DEGREE = 25
+
+
+def giant_component_guard(spark: SparkSession, root: str, max_degree: int = HUB_DEGREE) -> DataFrame:
+    """Tags of the first day with their degree, hub flag, guid with hubs kept out of
+    the mapping, and guid without that guard."""
+    day = _days(spark, root)[0]
+    return M.hub_guard_report(_day_lines(spark, root, day), MIN_SUPPORT, max_degree)
+
+
 def component_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Guids per number of tags in the final snapshot."""
     return R.component_sizes(_snapshot(spark, root, _days(spark, root)[-1]))
@@ -519,6 +532,27 @@ def province_daily_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return R.province_daily_snapshot(W.read_events(spark, warehouse_root(spark, root)))
 
 
+def _final_mapping(spark: SparkSession, root: str) -> DataFrame:
+    return _snapshot(spark, root, _days(spark, root)[-1])
+
+
+def user_profile_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Profile measures and segmentation tags per person over all channels and days,
+    as of the last day."""
+    return PROF.profile_tags(_all_channel_events(spark, root), _final_mapping(spark, root),
+                             _days(spark, root)[-1])
+
+
+def page_recommendations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Up to ``k`` unseen next pages per person, from page transitions in sessions."""
+    return REC.recommend_pages(_all_channel_events(spark, root), _final_mapping(spark, root), k)
+
+
+def accumulating_order_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """One row per person and product with favourite, cart and order milestones."""
+    return FACTS.order_snapshot(_all_channel_events(spark, root), _final_mapping(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # approximate reports
 

@@ -94,3 +94,17 @@ def label_records(records: DataFrame, components: DataFrame, key: str = HASH32,
                          F.when(F.col("gid").isNotNull(),
                                 F.concat(F.col("gid").cast("string"), F.lit(","), F.col("line")))
                          .alias("labeled"))
+
+
+def current_guid(df: DataFrame, mapping: DataFrame, column: str = "guid") -> DataFrame:
+    """Replace a stored guid by the guid its person has in a later ``mapping``.
+
+    Every guid is the tag id of one of its person's identifiers, and a tag never leaves
+    the mapping, so the later snapshot's row for that tag gives the person's current
+    guid, even after merges. Pre-aggregate ``df`` before calling this on large data:
+    the join shuffles it by guid unless one side is small enough to broadcast.
+    """
+    later = mapping.select(F.col("tag_id").alias("_old"), F.col("guid").alias("_new"))
+    joined = df.join(later, df[column] == later["_old"], "left")
+    return joined.select(*[F.coalesce("_new", column).alias(column) if c == column else F.col(c)
+                           for c in df.columns])

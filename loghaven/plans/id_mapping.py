@@ -22,14 +22,13 @@ from loghaven.operators import graph as G
 from loghaven.operators.parsing import extract_id_tags
 
 
-def day_graph(lines: DataFrame, min_support: int = 3, key: str = HASH32,
-              ignore: tuple[str, ...] = ("null",)) -> tuple[DataFrame, DataFrame]:
-    """Vertices ``(id, tag)`` and frequent edges ``(src, dst, support)`` of some lines.
+def pair_table(lines: DataFrame, key: str = HASH32, ignore: tuple[str, ...] = ("null",)) -> DataFrame:
+    """Vertex rows (``kind`` 0: ``a`` id, ``tag``) and pair rows (``kind`` 1: ``a < b``)
+    of some lines, each with the number of line occurrences (``support``).
 
-    Lines that are not JSON objects are skipped; support counts line occurrences. The
-    lines are parsed once: vertex rows and pair rows come out of one aggregation (with
-    map-side combining, so a device repeated in millions of lines costs one row per
-    task) and are checkpointed together before the caller reuses them.
+    Lines that are not JSON objects are skipped. The lines are parsed once: vertex rows
+    and pair rows come out of one aggregation (with map-side combining, so a device
+    repeated in millions of lines costs one row per task), checkpointed before reuse.
     """
     tagged = extract_id_tags(lines, ignore=ignore).where(F.size("tags") > 0)
     with_ids = tagged.select("tags", F.transform("tags", lambda t: tag_id(t, key)).alias("all_ids"))
@@ -40,19 +39,65 @@ def day_graph(lines: DataFrame, min_support: int = 3, key: str = HASH32,
         F.transform(G.pairs(F.array_distinct("all_ids")),
                     lambda p: F.struct(F.lit(1).alias("kind"), p["src"].alias("a"), p["dst"].alias("b"),
                                        F.lit(None).cast("string").alias("tag"))))))
-    graph = G.checkpoint(rows.groupBy("kind", "a", "b")
-                         .agg(F.count(F.lit(1)).alias("support"), F.min("tag").alias("tag")))
-    vertices = graph.where(F.col("kind") == 0).select(F.col("a").alias("id"), "tag")
-    edges = (graph.where((F.col("kind") == 1) & (F.col("support") >= min_support))
+    return G.checkpoint(rows.groupBy("kind", "a", "b")
+                        .agg(F.count(F.lit(1)).alias("support"), F.min("tag").alias("tag")))
+
+
+def tag_degrees(pairs: DataFrame) -> DataFrame:
+    """``(id, tag, degree)``: for every vertex of a pair table, the number of distinct
+    tags it shared a line with, before any support threshold."""
+    links = pairs.where(F.col("kind") == 1)
+    ends = (links.select(F.col("a").alias("id")).unionByName(links.select(F.col("b").alias("id")))
+            .groupBy("id").agg(F.count(F.lit(1)).alias("degree")))
+    vertices = pairs.where(F.col("kind") == 0).select(F.col("a").alias("id"), "tag")
+    return (vertices.join(ends, "id", "left")
+            .select("id", "tag", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree")))
+
+
+def hub_ids(pairs: DataFrame, max_degree: int) -> DataFrame:
+    """Ids of the tags linked to more than ``max_degree`` distinct tags in one day, such
+    as a placeholder MAC sent by many devices. A person has a handful of identifiers, so
+    a fixed bound holds at any volume, while a placeholder's degree grows with it."""
+    return tag_degrees(pairs).where(F.col("degree") > max_degree).select("id")
+
+
+def graph_of(pairs: DataFrame, min_support: int = 3,
+             max_degree: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Vertices ``(id, tag)`` and frequent edges ``(src, dst, support)`` of a pair table.
+
+    With ``max_degree``, hub tags (see :func:`hub_ids`) are left out entirely: they get
+    no vertex, so no guid, and link nobody; guid lookups fall through to the next
+    identifier of an event.
+    """
+    vertices = pairs.where(F.col("kind") == 0).select(F.col("a").alias("id"), "tag")
+    edges = (pairs.where((F.col("kind") == 1) & (F.col("support") >= min_support))
              .select(F.col("a").alias("src"), F.col("b").alias("dst"), "support"))
+    if max_degree is not None:
+        # The hub list is small in practice but not bounded, so the anti joins are left
+        # to AQE, which broadcasts it when its measured size allows.
+        hubs = hub_ids(pairs, max_degree)
+        vertices = vertices.join(hubs, "id", "left_anti")
+        edges = (edges.join(hubs.select(F.col("id").alias("src")), "src", "left_anti")
+                 .join(hubs.select(F.col("id").alias("dst")), "dst", "left_anti")
+                 .select("src", "dst", "support"))
     return vertices, edges
 
 
+def day_graph(lines: DataFrame, min_support: int = 3, key: str = HASH32,
+              ignore: tuple[str, ...] = ("null",),
+              max_degree: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Vertices ``(id, tag)`` and frequent edges ``(src, dst, support)`` of some lines;
+    support counts line occurrences. ``max_degree`` leaves hub tags out."""
+    return graph_of(pair_table(lines, key, ignore), min_support, max_degree)
+
+
 def build_id_mapping_first_day(lines: DataFrame, min_support: int = 3, key: str = HASH32,
-                               ignore: tuple[str, ...] = ("null",), max_hops: int | None = None) -> DataFrame:
+                               ignore: tuple[str, ...] = ("null",), max_hops: int | None = None,
+                               max_degree: int | None = None) -> DataFrame:
     """Mapping ``(tag_id, guid)`` of one day's lines (all channels); guid is the smallest
-    tag id of the component. ``max_hops`` limits propagation to that many rounds."""
-    vertices, edges = day_graph(lines, min_support, key, ignore)
+    tag id of the component. ``max_hops`` limits propagation to that many rounds;
+    ``max_degree`` keeps hub tags out of the mapping."""
+    vertices, edges = day_graph(lines, min_support, key, ignore, max_degree)
     if max_hops is None:
         comps = G.connected_components(vertices, edges)
     else:
@@ -62,13 +107,14 @@ def build_id_mapping_first_day(lines: DataFrame, min_support: int = 3, key: str
 
 def update_id_mapping(lines: DataFrame, previous: DataFrame, min_support: int = 3,
                       key: str = HASH32, ignore: tuple[str, ...] = ("null",),
-                      stable_guid: bool = True) -> DataFrame:
+                      stable_guid: bool = True, max_degree: int | None = None) -> DataFrame:
     """Full snapshot after merging one day's lines into ``previous``.
 
     ``stable_guid=False`` labels every component with its smallest tag id instead, so a
-    person's guid changes whenever a smaller id joins it.
+    person's guid changes whenever a smaller id joins it. ``max_degree`` keeps the
+    day's hub tags from linking anyone.
     """
-    vertices, edges = day_graph(lines, min_support, key, ignore)
+    vertices, edges = day_graph(lines, min_support, key, ignore, max_degree)
     prev = previous.select("tag_id", "guid")
 
     # Representative of each of today's vertices: its old guid, or itself when new.
@@ -116,6 +162,25 @@ def update_id_mapping(lines: DataFrame, previous: DataFrame, min_support: int =
     return old_rows.unionByName(new_rows)
 
 
+def hub_guard_report(lines: DataFrame, min_support: int = 3, max_degree: int = 25,
+                     key: str = HASH32, ignore: tuple[str, ...] = ("null",)) -> DataFrame:
+    """Every tag of some lines with its degree, whether it is a hub, its guid with hubs
+    kept out (null for a hub) and its guid without the guard (``unguarded_guid``).
+
+    Tags whose ``unguarded_guid`` is shared but whose ``guid`` differs are strangers
+    that a hub would have merged. Both labellings come from one pair table.
+    """
+    pairs = pair_table(lines, key, ignore)
+    plain = G.connected_components(*graph_of(pairs, min_support))
+    guarded = G.connected_components(*graph_of(pairs, min_support, max_degree))
+    degrees = tag_degrees(pairs)
+    return (degrees
+            .join(guarded.select("id", F.col("component").alias("guid")), "id", "left")
+            .join(plain.select("id", F.col("component").alias("unguarded_guid")), "id", "left")
+            .select(F.col("id").alias("tag_id"), "tag", "degree",
+                    (F.col("degree") > max_degree).alias("is_hub"), "guid", "unguarded_guid"))
+
+
 def update_id_mapping_full_graph(lines: DataFrame, previous: DataFrame, min_support: int = 3,
                                  key: str = HASH32, ignore: tuple[str, ...] = ("null",)) -> DataFrame:
     """The same snapshot as :func:`update_id_mapping`, computed literally: components of

@@ -59,7 +59,8 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_mapping_days(spark: SparkSession, lines: DataFrame, root: str, days: Iterable,
-                     min_support: int = 3, key: str = HASH32) -> list:
+                     min_support: int = 3, key: str = HASH32,
+                     max_degree: int | None = None) -> list:
     """Write one mapping snapshot per day, in order, skipping complete days.
 
     The first day of ``days`` starts a new mapping; every later day merges into the
@@ -73,10 +74,11 @@ def run_mapping_days(spark: SparkSession, lines: DataFrame, root: str, days: Ite
             continue
         day_lines = lines.where(F.col("dt") == F.lit(_day_text(day)).cast("date"))
         if i == 0:
-            snapshot = build_id_mapping_first_day(day_lines, min_support, key)
+            snapshot = build_id_mapping_first_day(day_lines, min_support, key,
+                                                  max_degree=max_degree)
         else:
             snapshot = update_id_mapping(day_lines, read_snapshot(spark, root, days[i - 1]),
-                                         min_support, key)
+                                         min_support, key, max_degree=max_degree)
         snapshot.write.mode("overwrite").parquet(folder)
         written.append(day)
     return written
@@ -84,11 +86,12 @@ def run_mapping_days(spark: SparkSession, lines: DataFrame, root: str, days: Ite
 
 def rebuild_warehouse_range(spark: SparkSession, lines: DataFrame, areas: DataFrame, root: str,
                             first=None, last=None, min_support: int = 3,
-                            key: str = HASH32) -> DataFrame:
+                            key: str = HASH32, max_degree: int | None = None) -> DataFrame:
     """Build the geo dictionary, then for each day in order its mapping snapshot and its
     partition of processed app events; returns all written events with ``dt``.
 
-    ``first`` and ``last`` default to the range of ``dt`` in ``lines``.
+    ``first`` and ``last`` default to the range of ``dt`` in ``lines``. ``max_degree``
+    keeps each day's hub tags out of the mapping (see ``id_mapping.hub_ids``).
     """
     all_days = [r[0] for r in lines.select("dt").distinct().orderBy("dt").collect()]
     days = [d for d in all_days
@@ -98,7 +101,7 @@ def rebuild_warehouse_range(spark: SparkSession, lines: DataFrame, areas: DataFr
     cells = checkpoint(dedupe_dictionary(spark.read.schema(schemas.GEO_DICTIONARY).parquet(dict_path)))
     small = is_small(cells)
     for i, day in enumerate(days):
-        run_mapping_days(spark, lines, root, days[: i + 1], min_support, key)
+        run_mapping_days(spark, lines, root, days[: i + 1], min_support, key, max_degree)
         folder = day_folder(root, "events", day)
         if is_complete(spark, folder):
             continue
