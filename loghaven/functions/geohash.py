@@ -14,7 +14,7 @@ doubles; the result equals textbook bisection for every input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The geohash base-32 alphabet (digits and lower-case letters without a, i, l, o).
@@ -39,17 +39,31 @@ def _cell_index(v: Column, low: float, span: float, bits: int) -> Column:
     return (k0 - down + up).cast("bigint")
 
 
-def geohash(lat, lng, precision: int = 5) -> Column:
-    """Geohash text of ``precision`` characters, or null when a coordinate is null,
-    NaN or outside [-90, 90] / [-180, 180]."""
+def _check(precision: int) -> tuple[int, int]:
     if not 1 <= precision <= 12:
         raise ValueError("precision must be between 1 and 12")
-    lat, lng = _col(lat).cast("double"), _col(lng).cast("double")
     total = 5 * precision
-    lng_bits, lat_bits = (total + 1) // 2, total // 2
-    x = _cell_index(lng, -180.0, 360.0, lng_bits)
-    y = _cell_index(lat, -90.0, 180.0, lat_bits)
+    return (total + 1) // 2, total // 2
+
+
+def _encodable(lat: Column, lng: Column) -> Column:
+    return (lat.isNotNull() & lng.isNotNull() & ~F.isnan(lat) & ~F.isnan(lng)
+            & lat.between(-90.0, 90.0) & lng.between(-180.0, 180.0))
+
+
+def cell_indices(lat, lng, precision: int = 5) -> tuple[Column, Column]:
+    """Longitude and latitude cell indices of a ``precision``-character geohash, null
+    when the point cannot be encoded."""
+    lng_bits, lat_bits = _check(precision)
+    lat, lng = _col(lat).cast("double"), _col(lng).cast("double")
+    valid = _encodable(lat, lng)
+    return (F.when(valid, _cell_index(lng, -180.0, 360.0, lng_bits)),
+            F.when(valid, _cell_index(lat, -90.0, 180.0, lat_bits)))
 
+
+def geohash_of_cells(x: Column, y: Column, precision: int = 5) -> Column:
+    """Geohash text of the cell with longitude index ``x`` and latitude index ``y``."""
+    lng_bits, lat_bits = _check(precision)
     chars = []
     for i in range(precision):
         value = None
@@ -61,8 +75,25 @@ def geohash(lat, lng, precision: int = 5) -> Column:
             term = F.shiftleft(F.shiftright(src, bit).bitwiseAND(F.lit(1)), 4 - (j - 5 * i))
             value = term if value is None else value + term
         chars.append(F.substring(F.lit(BASE32), (value + 1).cast("int"), 1))
-    text = F.concat(*chars)
+    return F.concat(*chars)
+
+
+def geohash(lat, lng, precision: int = 5) -> Column:
+    """Geohash text of ``precision`` characters, or null when a coordinate is null,
+    NaN or outside [-90, 90] / [-180, 180]. Prefer :func:`with_geohash` on large
+    tables: as one expression the cell indices are repeated in every bit."""
+    x, y = cell_indices(lat, lng, precision)
+    return geohash_of_cells(x, y, precision)
+
+
+def with_geohash(df: DataFrame, lat, lng, precision: int = 5, name: str = "geo") -> DataFrame:
+    """``df`` with a ``name`` column holding the geohash of each row.
 
-    valid = (lat.isNotNull() & lng.isNotNull() & ~F.isnan(lat) & ~F.isnan(lng)
-             & lat.between(-90.0, 90.0) & lng.between(-180.0, 180.0))
-    return F.when(valid, text)
+    The two cell indices are computed in their own projection; the optimizer keeps
+    that projection because the text reads each index many times, so each index is
+    computed once per row and the generated code stays small.
+    """
+    x, y = cell_indices(lat, lng, precision)
+    tx, ty = f"_{name}_cell_x", f"_{name}_cell_y"
+    staged = df.withColumns({tx: x, ty: y})
+    return staged.withColumn(name, geohash_of_cells(F.col(tx), F.col(ty), precision)).drop(tx, ty)

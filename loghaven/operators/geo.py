@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loghaven.functions.geohash import geohash
+from loghaven.functions.geohash import with_geohash
 from loghaven.schemas import UNKNOWN
 
 # Largest dictionary that is shipped to every task instead of shuffling the events.
@@ -36,8 +36,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
 def geo_dictionary(areas: DataFrame, precision: int = 5, lat: str = "bd09_lat",
                    lng: str = "bd09_lng", key: str = "area_id") -> DataFrame:
     """One row per area point: its geohash cell and names, copied unchanged."""
-    return areas.select(key, geohash(lat, lng, precision).alias("geo"),
-                        "province", "city", "district")
+    return with_geohash(areas, lat, lng, precision).select(key, "geo", "province", "city", "district")
 
 
 def _named(c: str, unknown: str) -> F.Column:
@@ -69,7 +68,7 @@ def enrich_geo(events: DataFrame, dictionary: DataFrame, precision: int = 5,
     or an unencodable coordinate gives ``unknown`` in all three; row count unchanged.
     """
     cells = dictionary.select("geo", "province", "city", "district")
-    with_geo = events.withColumn("geo", geohash(lat, lng, precision))
+    with_geo = with_geohash(events, lat, lng, precision)
     joined = with_geo.join(bounded_broadcast(cells, known_small=known_small), on="geo", how="left")
     out = joined.select(*[c for c in with_geo.columns],
                         *[F.coalesce(F.col(c), F.lit(unknown)).alias(c)
@@ -80,7 +79,7 @@ def enrich_geo(events: DataFrame, dictionary: DataFrame, precision: int = 5,
 def trade_area_dictionary(areas: DataFrame, precision: int = 6, unknown: str = UNKNOWN) -> DataFrame:
     """One row per ``precision``-character cell of business districts: the smallest
     (city, trade_area) of the cell, nulls read as ``unknown``."""
-    cells = areas.select(geohash("lat", "lng", precision).alias("geo"), "city", "trade_area")
+    cells = with_geohash(areas, "lat", "lng", precision).select("geo", "city", "trade_area")
     return dedupe_dictionary(cells, values=("city", "trade_area"), unknown=unknown, count_as=None)
 
 
@@ -88,7 +87,7 @@ def enrich_business_area(events: DataFrame, dictionary: DataFrame, precision: in
                          unknown: str = UNKNOWN, known_small: bool | None = None) -> DataFrame:
     """Add ``geo6`` and the business district of that exact cell (``unknown`` on a miss)."""
     cells = dictionary.select(F.col("geo").alias("geo6"), "trade_area")
-    with_geo = events.withColumn("geo6", geohash("latitude", "longitude", precision))
+    with_geo = with_geohash(events, "latitude", "longitude", precision, "geo6")
     joined = with_geo.join(bounded_broadcast(cells, known_small=known_small), on="geo6", how="left")
     return joined.select(*with_geo.columns,
                          F.coalesce(F.col("trade_area"), F.lit(unknown)).alias("trade_area"))
@@ -102,8 +101,8 @@ def nearby_by_prefix(points: DataFrame, places: DataFrame, prefix_len: int = 5,
     An equi-join on the cell: places across a cell border are not matched. Cells with
     many rows on both sides produce their full product, as the definition requires.
     """
-    p = points.select(point_key, geohash(*point_coords, prefix_len).alias("geo")).where("geo IS NOT NULL")
-    q = places.select(place_key, geohash(*place_coords, prefix_len).alias("geo")).where("geo IS NOT NULL")
+    p = with_geohash(points, *point_coords, prefix_len).select(point_key, "geo").where("geo IS NOT NULL")
+    q = with_geohash(places, *place_coords, prefix_len).select(place_key, "geo").where("geo IS NOT NULL")
     return p.join(q, on="geo", how="inner").select(point_key, place_key, "geo")
 
 

@@ -55,7 +55,12 @@ DOC = "doc"
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the parsed struct ``doc`` and the flag ``is_object`` to each line."""
     doc = F.from_json(F.col(line_col), schemas.LOG_LINE_JSON, JSON_OPTIONS)
-    parsed = lines.withColumn(DOC, doc)
+    # The struct comes out of a one-row generator rather than a projection. Catalyst
+    # pushes filters through projections by inlining their expressions, which would
+    # re-parse the line once per predicate that reads the struct (filters share no
+    # common subexpressions); a filter on a generator's output stays above it, so each
+    # line is parsed exactly once.
+    parsed = lines.select("*", F.inline(F.array(F.struct(doc.alias(DOC)))))
     corrupt = F.col(f"{DOC}.{schemas.CORRUPT_COLUMN}")
     # A corrupt record is either invalid JSON or a section of the wrong type; only
     # the rare corrupt rows pay for the second check.
