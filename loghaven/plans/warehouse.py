@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,22 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return df.select(F.col("dt").cast("date").alias("dt"), "tag_id", "guid")
 
 
+def _write_snapshot(spark: SparkSession, lines: DataFrame, root: str, days: list, i: int,
+                    min_support: int, key: str, max_degree: int | None) -> bool:
+    """Write the snapshot of ``days[i]`` unless it is complete; True when written."""
+    folder = day_folder(root, "mapping", days[i])
+    if is_complete(spark, folder):
+        return False
+    day_lines = lines.where(F.col("dt") == F.lit(_day_text(days[i])).cast("date"))
+    if i == 0:
+        snapshot = build_id_mapping_first_day(day_lines, min_support, key, max_degree=max_degree)
+    else:
+        snapshot = update_id_mapping(day_lines, read_snapshot(spark, root, days[i - 1]),
+                                     min_support, key, max_degree=max_degree)
+    snapshot.write.mode("overwrite").parquet(folder)
+    return True
+
+
 def run_mapping_days(spark: SparkSession, lines: DataFrame, root: str, days: Iterable,
                      min_support: int = 3, key: str = HASH32,
                      max_degree: int | None = None) -> list:
@@ -67,21 +84,8 @@ def run_mapping_days(spark: SparkSession, lines: DataFrame, root: str, days: Ite
     snapshot of the day before it. Returns the days written in this call.
     """
     days = list(days)
-    written = []
-    for i, day in enumerate(days):
-        folder = day_folder(root, "mapping", day)
-        if is_complete(spark, folder):
-            continue
-        day_lines = lines.where(F.col("dt") == F.lit(_day_text(day)).cast("date"))
-        if i == 0:
-            snapshot = build_id_mapping_first_day(day_lines, min_support, key,
-                                                  max_degree=max_degree)
-        else:
-            snapshot = update_id_mapping(day_lines, read_snapshot(spark, root, days[i - 1]),
-                                         min_support, key, max_degree=max_degree)
-        snapshot.write.mode("overwrite").parquet(folder)
-        written.append(day)
-    return written
+    return [day for i, day in enumerate(days)
+            if _write_snapshot(spark, lines, root, days, i, min_support, key, max_degree)]
 
 
 def rebuild_warehouse_range(spark: SparkSession, lines: DataFrame, areas: DataFrame, root: str,
@@ -92,6 +96,11 @@ def rebuild_warehouse_range(spark: SparkSession, lines: DataFrame, areas: DataFr
 
     ``first`` and ``last`` default to the range of ``dt`` in ``lines``. ``max_degree``
     keeps each day's hub tags out of the mapping (see ``id_mapping.hub_ids``).
+
+    A day's events need only that day's snapshot, so they are written by one
+    background worker while the next day's snapshot is built: snapshots and event
+    partitions are each written strictly in day order, and the cluster works on two
+    independent jobs at a time instead of idling between small ones.
     """
     all_days = [r[0] for r in lines.select("dt").distinct().orderBy("dt").collect()]
     days = [d for d in all_days
@@ -100,15 +109,21 @@ def rebuild_warehouse_range(spark: SparkSession, lines: DataFrame, areas: DataFr
     write_geo_dictionary(areas, dict_path)
     cells = checkpoint(dedupe_dictionary(spark.read.schema(schemas.GEO_DICTIONARY).parquet(dict_path)))
     small = is_small(cells)
-    for i, day in enumerate(days):
-        run_mapping_days(spark, lines, root, days[: i + 1], min_support, key, max_degree)
-        folder = day_folder(root, "events", day)
-        if is_complete(spark, folder):
-            continue
+
+    def write_events(day) -> None:
         day_lines = lines.where(F.col("dt") == F.lit(_day_text(day)).cast("date"))
         events = preprocess_app_log(day_lines, cells, read_snapshot(spark, root, day), key,
                                     dict_small=small)
-        events.drop("dt").write.mode("overwrite").parquet(folder)
+        events.drop("dt").write.mode("overwrite").parquet(day_folder(root, "events", day))
+
+    with ThreadPoolExecutor(max_workers=1) as writer:
+        pending = []
+        for i, day in enumerate(days):
+            _write_snapshot(spark, lines, root, days, i, min_support, key, max_degree)
+            if not is_complete(spark, day_folder(root, "events", day)):
+                pending.append(writer.submit(write_events, day))
+        for job in pending:
+            job.result()
     return read_events(spark, root, days)
 
 
