@@ -85,9 +85,22 @@ def _snapshot(spark: SparkSession, root: str, day) -> DataFrame:
 
 
 def _all_channel_events(spark: SparkSession, root: str) -> DataFrame:
-    """Processed events of every channel and day, each day with its own snapshot."""
-    snaps = _snapshots(spark, root)
-    return PP.preprocess_all_channels(_lines(spark, root), _geo_cells(spark, root), snaps, by=("dt",))
+    """Processed events of every channel and day, each day with its own snapshot.
+
+    This is the cleaned-event layer that the activity, profile, recommendation and
+    order reports read: it is written once per application as Parquet partitioned by
+    ``dt`` (after the warehouse build), and reused while its commit marker exists.
+    """
+    out = derived_path(spark, "all-channel-events", root, MIN_SUPPORT)
+    key = (spark.sparkContext.applicationId, out)
+    if key not in _BUILT or not W.is_complete(spark, out):
+        snaps = _snapshots(spark, root)
+        events = PP.preprocess_all_channels(_lines(spark, root), _geo_cells(spark, root), snaps,
+                                            by=("dt",))
+        events.write.mode("overwrite").partitionBy("dt").parquet(out)
+        _BUILT.add(key)
+    df = spark.read.option("basePath", out).parquet(out).withColumn("dt", F.col("dt").cast("date"))
+    return df.select("dt", "guid", "channel", *schemas.EVENT_COLUMNS[1:])
 
 
 # ---------------------------------------------------------------------------
