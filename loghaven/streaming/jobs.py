@@ -30,7 +30,10 @@ from loghaven.plans.preprocess import preprocess_app_log
 
 def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Stream Parquet files of raw lines ``(dt, channel, line)`` from ``folder``, oldest
-    file first, ``max_files_per_trigger`` files per micro-batch."""
+    file first, ``max_files_per_trigger`` files per micro-batch.
+
+    The file source lists only the files directly in ``folder``; when files land in
+    sub-folders (one per delivery), pass a glob such as ``landing/*``."""
     reader = spark.readStream.schema(schemas.RAW_LOG).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
