@@ -192,6 +192,86 @@ FREQUENT_PAIRS_PER_DAY = _LINE_IDS + """
 SELECT dt, src, dst, count(*) AS support FROM pairs GROUP BY ALL HAVING count(*) >= 3
 """
 
+# Epoch seconds of a valid line's timestamp: web sends seconds, app and wechat milliseconds.
+_SECONDS = "(CASE WHEN channel = 'web' THEN CAST(ts AS BIGINT) ELSE CAST(floor(CAST(ts AS BIGINT) / 1000) AS BIGINT) END)"
+
+
+def _local_day(seconds: str) -> str:
+    return f"(DATE '1970-01-01' + CAST(floor(({seconds} + 28800) / 86400) AS INTEGER))"
+
+
+VALID_EVENTS_WITH_EPOCH_SECONDS = CLASSIFIED_LINES + f"""
+, v AS (SELECT *, {_SECONDS} AS ts_sec FROM c WHERE reject_reason IS NULL)
+SELECT dt, channel, eventid, "sessionId", CAST(ts AS BIGINT) AS timestamp, ts_sec,
+       {_local_day("ts_sec")} AS event_day
+FROM v
+"""
+
+LATE_LINES_PER_DAY_CHANNEL = CLASSIFIED_LINES + f"""
+, v AS (SELECT dt, channel, {_SECONDS} AS ts_sec FROM c WHERE reject_reason IS NULL)
+SELECT dt, channel, CAST(dt - {_local_day("ts_sec")} AS INTEGER) AS days_late, count(*) AS lines
+FROM v GROUP BY ALL
+"""
+
+_EVENTS_WITH_AREA = CLASSIFIED_LINES + f"""
+, cells AS ({ONE_ROW_PER_GEO_CELL}),
+e AS (
+  SELECT dt, channel, eventid, "sessionId", CAST(ts AS BIGINT) AS timestamp,
+         try_cast(lng AS DOUBLE) AS longitude, try_cast(lat AS DOUBLE) AS latitude,
+         {_geohash("try_cast(lat AS DOUBLE)", "try_cast(lng AS DOUBLE)", 5)} AS geo
+  FROM c WHERE reject_reason IS NULL
+), a AS (
+  SELECT e.*, coalesce(cells.province, '未知') AS province, coalesce(cells.city, '未知') AS city,
+         coalesce(cells.district, '未知') AS district
+  FROM e LEFT JOIN cells USING (geo)
+)
+"""
+
+VALID_EVENTS_WITH_AREA = _EVENTS_WITH_AREA + """
+SELECT dt, channel, eventid, "sessionId", timestamp, longitude, latitude, geo, province, city, district
+FROM a
+"""
+
+UNKNOWN_AREA_SHARE = _EVENTS_WITH_AREA + """
+SELECT dt, channel, count(*) AS events, count(*) FILTER (WHERE province = '未知') AS unknown,
+       count(*) FILTER (WHERE province = '未知') / count(*) AS rate
+FROM a GROUP BY ALL
+"""
+
+# The page key of each channel (app pgid, web pageid, wechat page); a pageid key already
+# present wins over the channel's own key.
+PAGE_VIEWS_PER_DAY_AND_PAGE = CLASSIFIED_LINES + """
+, pv AS (
+  SELECT dt, channel, eventid, "sessionId",
+         CASE WHEN json_exists(line, '$.event.pageid') THEN json_extract_string(line, '$.event.pageid')
+              WHEN channel = 'app' THEN json_extract_string(line, '$.event.pgid')
+              WHEN channel = 'wechat' THEN json_extract_string(line, '$.event.page') END AS pageid
+  FROM c WHERE reject_reason IS NULL
+)
+SELECT dt, pageid, count(*) AS views, count(DISTINCT channel) AS channels,
+       count(DISTINCT "sessionId") AS sessions
+FROM pv WHERE eventid = 'pageView' AND pageid IS NOT NULL GROUP BY ALL
+"""
+
+TAGS_PER_LINE = CLASSIFIED_LINES + f"""
+, t AS (
+  SELECT dt, channel, line,
+         [x FOR x IN [uid, imei, mac, imsi, "androidId", "deviceId", uuid]
+          IF {_not_blank("x")} AND x <> 'null'] AS kept
+  FROM c WHERE is_obj
+)
+SELECT dt, channel, line, list_filter(kept, lambda x, i: list_position(kept, x) = i) AS tags FROM t
+"""
+
+PLACES_SHARING_A_CELL = f"""
+WITH p AS (
+  SELECT area_id, {_geohash("bd09_lat", "bd09_lng", 5)} AS geo FROM area_points
+), q AS (
+  SELECT place_id, {_geohash("lat", "lng", 5)} AS geo FROM poi_places
+)
+SELECT area_id, place_id, geo FROM p JOIN q USING (geo) WHERE geo IS NOT NULL
+"""
+
 _CONTACT_FIELDS = """
 WITH r AS (
   SELECT line, CASE WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
@@ -232,4 +312,11 @@ ORACLE_SQL: dict[str, str] = {
     "edge_support": PAIR_SUPPORT_PER_DAY,
     "frequent_edges": FREQUENT_PAIRS_PER_DAY,
     "chain_edges": CONTACT_CHAIN_LINKS,
+    "normalize_timestamps": VALID_EVENTS_WITH_EPOCH_SECONDS,
+    "late_arrival_report": LATE_LINES_PER_DAY_CHANNEL,
+    "enrich_geo": VALID_EVENTS_WITH_AREA,
+    "unknown_area_rate": UNKNOWN_AREA_SHARE,
+    "page_views_by_page": PAGE_VIEWS_PER_DAY_AND_PAGE,
+    "extract_id_tags": TAGS_PER_LINE,
+    "nearby_places_by_prefix": PLACES_SHARING_A_CELL,
 }
