@@ -272,6 +272,51 @@ WITH p AS (
 SELECT area_id, place_id, geo FROM p JOIN q USING (geo) WHERE geo IS NOT NULL
 """
 
+_FLAT_TEXT = {
+    "osName": "$.user.phone.osName", "osVer": "$.user.phone.osVer",
+    "resolution": "$.user.phone.resolution", "deviceType": "$.user.phone.deviceType",
+    "appid": "$.user.app.appid", "appVer": "$.user.app.appVer",
+    "release_ch": "$.user.app.release_ch", "promotion_ch": "$.user.app.promotion_ch",
+    "carrier": "$.user.loc.carrier", "netType": "$.user.loc.netType",
+    "cid_sn": "$.user.loc.cid_sn", "ip": "$.user.loc.ip",
+}
+
+# Lines that are objects with every section, flattened: leaves as text, coordinates as
+# numbers when they are numeric text, the timestamp as an integer when it is one.
+_FLAT_EVENTS = CLASSIFIED_LINES + f"""
+, fl AS (
+  SELECT c.dt, c.channel, c.eventid, c.uid, c.imei, c.mac, c.imsi, c."androidId", c."deviceId",
+         c.uuid, c."sessionId", c.reject_reason,
+         {", ".join(f"json_extract_string(c.line, '{path}') AS \"{name}\"" for name, path in _FLAT_TEXT.items())},
+         CASE WHEN {_coordinate_ok("t_lng", "lng")} THEN try_cast(lng AS DOUBLE) END AS longitude,
+         CASE WHEN {_coordinate_ok("t_lat", "lat")} THEN try_cast(lat AS DOUBLE) END AS latitude,
+         CASE WHEN coalesce(t_ts IN ('UBIGINT', 'BIGINT')
+                   OR (t_ts = 'VARCHAR' AND regexp_full_match(ts, '[+-]?[0-9]+')), false)
+              THEN try_cast(ts AS BIGINT) END AS timestamp
+  FROM c
+  WHERE is_obj AND t_event = 'OBJECT' AND t_user = 'OBJECT' AND t_phone = 'OBJECT'
+    AND t_app = 'OBJECT' AND t_loc = 'OBJECT'
+)
+"""
+
+FLATTENED_EVENT_LEAVES = _FLAT_EVENTS + f"""
+SELECT dt, channel, eventid, uid, imei, mac, imsi, "osName", "osVer", "androidId", resolution,
+       "deviceType", "deviceId", uuid, appid, "appVer", release_ch, promotion_ch, longitude,
+       latitude, carrier, "netType", cid_sn, ip, "sessionId", timestamp
+FROM fl
+"""
+
+EVENTS_WITH_AN_IDENTIFIER = _FLAT_EVENTS + f"""
+SELECT dt, channel, eventid, uid, imei, mac, imsi, "androidId", "deviceId", uuid, "sessionId", timestamp
+FROM fl
+WHERE {_not_blank("replace(concat(coalesce(uid, ''), coalesce(imei, ''), coalesce(uuid, ''), coalesce(mac, ''), coalesce(\"androidId\", ''), coalesce(imsi, '')), 'null', '')")}
+"""
+
+EVENTS_WITH_KEY_FIELDS = _FLAT_EVENTS + f"""
+SELECT dt, channel, eventid, uid, "deviceId", "sessionId", timestamp
+FROM fl WHERE {_not_blank("eventid")} AND {_not_blank('"sessionId"')}
+"""
+
 _CONTACT_FIELDS = """
 WITH r AS (
   SELECT line, CASE WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
@@ -319,4 +364,7 @@ ORACLE_SQL: dict[str, str] = {
     "page_views_by_page": PAGE_VIEWS_PER_DAY_AND_PAGE,
     "extract_id_tags": TAGS_PER_LINE,
     "nearby_places_by_prefix": PLACES_SHARING_A_CELL,
+    "flatten_app_log": FLATTENED_EVENT_LEAVES,
+    "require_any_id": EVENTS_WITH_AN_IDENTIFIER,
+    "require_key_fields": EVENTS_WITH_KEY_FIELDS,
 }
