@@ -566,6 +566,16 @@ def accumulating_order_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return FACTS.order_snapshot(_all_channel_events(spark, root), _final_mapping(spark, root))
 
 
+def sku_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and product: persons who favourited, carted and ordered, and conversion."""
+    return FACTS.sku_funnel_daily(_all_channel_events(spark, root), _final_mapping(spark, root))
+
+
+def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly retention of persons by the week of their first event."""
+    return PROF.retention_cohorts(_all_channel_events(spark, root), _final_mapping(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # approximate reports
 

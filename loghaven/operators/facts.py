@@ -70,3 +70,41 @@ def order_snapshot(events: DataFrame, mapping: DataFrame, product_key: str = PRO
         local_day(F.col("order_ts")).alias("order_day"),
         (F.col("order_ts") - F.col("cart_ts")).alias("cart_to_order_sec"),
         "favorites", "carts", "orders", "last_price", "last_event_ts")
+
+
+def sku_funnel_daily(events: DataFrame, mapping: DataFrame, product_key: str = PRODUCT_KEY) -> DataFrame:
+    """Periodic snapshot of the shopping funnel: per local event day and product, the
+    distinct persons (current guids) who favourited, carted and ordered it that day,
+    the events of each step, and the share of carting persons who also ordered.
+
+    Events are first reduced to one row per (stored guid, day, product, step) with
+    map-side combining, and only those rows are re-keyed to current guids.
+    """
+    shop = shopping_events(events, product_key).withColumn("day", local_day(F.col("timestamp")))
+    keys = ["day", "skuid", "eventid"]
+    per_guid = shop.groupBy("guid", *keys).agg(F.count(F.lit(1)).alias("n"))
+    persons = (current_guid(per_guid, mapping)
+               .groupBy("guid", *keys).agg(F.sum("n").alias("n")))
+
+    def persons_of(kind: str):
+        return F.count(F.when(F.col("eventid") == kind, 1))
+
+    def events_of(kind: str):
+        return F.coalesce(F.sum(F.when(F.col("eventid") == kind, F.col("n"))), F.lit(0)).cast("bigint")
+
+    out = persons.groupBy("day", "skuid").agg(
+        persons_of(FAVORITE).alias("favorite_persons"), persons_of(ADD_CART).alias("cart_persons"),
+        persons_of(SUBMIT_ORDER).alias("order_persons"),
+        events_of(FAVORITE).alias("favorites"), events_of(ADD_CART).alias("carts"),
+        events_of(SUBMIT_ORDER).alias("orders"))
+    # Persons who both carted and ordered the product that day.
+    both = (persons.where(F.col("eventid").isin(ADD_CART, SUBMIT_ORDER))
+            .groupBy("day", "skuid", "guid").agg(F.count_distinct("eventid").alias("steps"))
+            .where(F.col("steps") == 2)
+            .groupBy("day", "skuid").agg(F.count(F.lit(1)).alias("cart_and_order_persons")))
+    joined = out.join(both, ["day", "skuid"], "left")
+    converted = F.coalesce(F.col("cart_and_order_persons"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "day", "skuid", "favorite_persons", "cart_persons", "order_persons",
+        converted.alias("cart_and_order_persons"), "favorites", "carts", "orders",
+        F.when(F.col("cart_persons") > 0, converted / F.col("cart_persons")).alias("cart_to_order_rate"))

@@ -104,3 +104,22 @@ def profile_tags(events: DataFrame, mapping: DataFrame, as_of,
         "main_os", "app_version",
         band.alias("activity_band"), lifecycle.alias("lifecycle"),
         (F.col("devices") > 1).alias("multi_device"), (F.col("channels") > 1).alias("omni_channel"))
+
+
+def retention_cohorts(events: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Weekly retention: persons (current guids) grouped by the week (starting Monday,
+    local time) of their first event; per cohort and number of weeks since, the persons
+    active that week, the cohort size and their share."""
+    week = F.date_trunc("week", local_day(F.col("timestamp")).cast("timestamp")).cast("date")
+    active = events.select("guid", week.alias("week")).distinct()
+    active = current_guid(active, mapping).distinct()
+    first = active.groupBy("guid").agg(F.min("week").alias("cohort_week"))
+    since = F.floor(F.datediff(F.col("week"), F.col("cohort_week")) / 7).cast("int")
+    counts = (active.join(first, "guid")
+              .groupBy("cohort_week", since.alias("weeks_since"))
+              .agg(F.count(F.lit(1)).alias("active_persons")))
+    sizes = counts.where(F.col("weeks_since") == 0).select(
+        "cohort_week", F.col("active_persons").alias("cohort_persons"))
+    return (counts.join(sizes, "cohort_week")
+            .select("cohort_week", "weeks_since", "active_persons", "cohort_persons",
+                    (F.col("active_persons") / F.col("cohort_persons")).alias("retained_share")))

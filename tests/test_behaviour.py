@@ -176,3 +176,67 @@ def test_profile_tags_against_plain_python(spark):
     assert not three.multi_device
     assert rows(PROF.profile_tags(spark.createDataFrame(events, EVENT_SCHEMA), mapping,
                                   "1970-01-30"), "guid", "lifecycle") == [(1, "dormant"), (3, "dormant")]
+
+
+def _brute_current(mapping, g):
+    return mapping.get(g, g)
+
+
+def test_sku_funnel_daily_against_plain_python(spark):
+    day = 86400
+    rng = random.Random(7)
+    kinds = ["favorite", "addCart", "submitOrder", "pageView"]
+    raw = [(rng.randint(1, 5), rng.choice(kinds), rng.randint(0, 3 * day), rng.choice("abc"))
+           for _ in range(300)]
+    events = [_ev(g, k, ts, sku, "1") for g, k, ts, sku in raw]
+    merged = {5: 1}
+    mapping = spark.createDataFrame([(g, _brute_current(merged, g)) for g in range(1, 6)],
+                                    "tag_id bigint, guid bigint")
+    got = {(r.day, r.skuid): r for r in
+           FACTS.sku_funnel_daily(spark.createDataFrame(events, EVENT_SCHEMA), mapping).collect()}
+    steps = defaultdict(lambda: defaultdict(set))
+    counts = Counter()
+    for g, k, ts, sku in raw:
+        if k == "pageView":
+            continue
+        d = dt.date(1970, 1, 1) + dt.timedelta(days=(ts + 8 * 3600) // day)
+        steps[(d, sku)][k].add(_brute_current(merged, g))
+        counts[(d, sku, k)] += 1
+    assert set(got) == set(steps)
+    for key, by_kind in steps.items():
+        r = got[key]
+        both = by_kind["addCart"] & by_kind["submitOrder"]
+        assert (r.favorite_persons, r.cart_persons, r.order_persons, r.cart_and_order_persons) == (
+            len(by_kind["favorite"]), len(by_kind["addCart"]), len(by_kind["submitOrder"]), len(both))
+        assert (r.favorites, r.carts, r.orders) == tuple(counts[(*key, k)] for k in kinds[:3])
+        if by_kind["addCart"]:
+            assert abs(r.cart_to_order_rate - len(both) / len(by_kind["addCart"])) < 1e-12
+        else:
+            assert r.cart_to_order_rate is None
+
+
+def test_retention_cohorts_against_plain_python(spark):
+    day = 86400
+    rng = random.Random(9)
+    # 1970-01-05 was a Monday; local days run from UTC+8 midnight.
+    raw = [(rng.randint(1, 8), rng.randint(4 * day, 30 * day)) for _ in range(200)]
+    merged = {7: 2, 8: 3}
+    mapping = spark.createDataFrame([(g, _brute_current(merged, g)) for g in range(1, 9)],
+                                    "tag_id bigint, guid bigint")
+    events = spark.createDataFrame([_ev(g, "pageView", ts) for g, ts in raw], EVENT_SCHEMA)
+    got = {(r.cohort_week, r.weeks_since): r for r in PROF.retention_cohorts(events, mapping).collect()}
+    weeks = defaultdict(set)
+    for g, ts in raw:
+        d = dt.date(1970, 1, 1) + dt.timedelta(days=(ts + 8 * 3600) // day)
+        weeks[_brute_current(merged, g)].add(d - dt.timedelta(days=d.weekday()))
+    want = Counter()
+    cohort = Counter()
+    for g, ws in weeks.items():
+        first = min(ws)
+        cohort[first] += 1
+        for w in ws:
+            want[(first, (w - first).days // 7)] += 1
+    assert {k: r.active_persons for k, r in got.items()} == dict(want)
+    for (first, _), r in got.items():
+        assert r.cohort_persons == cohort[first]
+        assert abs(r.retained_share - r.active_persons / cohort[first]) < 1e-12
