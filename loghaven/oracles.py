@@ -317,6 +317,21 @@ SELECT dt, channel, eventid, uid, "deviceId", "sessionId", timestamp
 FROM fl WHERE {_not_blank("eventid")} AND {_not_blank('"sessionId"')}
 """
 
+# Components of the first day's graph: tags of every object line of that day, linked when
+# a pair occurs in at least 3 lines; every tag id reaches its component's smallest id.
+_FIRST_DAY_MAPPING = _LINE_IDS + """
+, first_day AS (SELECT min(dt) AS d FROM log_lines),
+vertices AS (SELECT DISTINCT id FROM ids WHERE dt = (SELECT d FROM first_day)),
+links AS (
+  SELECT src, dst FROM pairs WHERE dt = (SELECT d FROM first_day)
+  GROUP BY ALL HAVING count(*) >= 3
+), both_ways AS (SELECT src, dst FROM links UNION SELECT dst, src FROM links),
+reach(id, r) AS (
+  SELECT id, id FROM vertices
+  UNION
+  SELECT reach.id, both_ways.dst FROM reach JOIN both_ways ON reach.r = both_ways.src
+), mapping AS (SELECT id AS tag_id, min(r) AS guid FROM reach GROUP BY id)
+"""
 _CONTACT_FIELDS = """
 WITH r AS (
   SELECT line, CASE WHEN regexp_replace(line, ',+$', '') = '' THEN []::VARCHAR[]
@@ -327,6 +342,55 @@ WITH r AS (
 
 CONTACT_RECORD_FIELDS = _CONTACT_FIELDS + "SELECT line, fields FROM r"
 
+def _recursive(sql: str) -> str:
+    return sql.replace("WITH ", "WITH RECURSIVE ", 1)
+
+
+FIRST_DAY_TAG_GUIDS = _recursive(_FIRST_DAY_MAPPING + "SELECT tag_id, guid FROM mapping")
+
+FIRST_DAY_COMPONENTS = _recursive(_FIRST_DAY_MAPPING + "SELECT tag_id AS id, guid AS component FROM mapping")
+
+_GUID_PRIORITY = ("imei", "imsi", "mac", "uid", "androidId", "uuid")
+
+# Valid app lines of the first day with the guid of their first usable identifier that
+# the first day's mapping holds, in the priority imei, imsi, mac, uid, androidId, uuid.
+_FIRST_DAY_APP_EVENTS = _FIRST_DAY_MAPPING + f"""
+, app AS (
+  SELECT c.*, row_number() OVER () AS event_no FROM c
+  WHERE reject_reason IS NULL AND channel = 'app' AND dt = (SELECT d FROM first_day)
+), tried AS (
+  SELECT event_no, k.pos, k.v FROM app,
+    (SELECT unnest([{", ".join(f'app."{f}"' for f in _GUID_PRIORITY)}]) AS v,
+            unnest(range(1, {len(_GUID_PRIORITY) + 1})) AS pos) AS k
+  WHERE {_not_blank("k.v")} AND k.v <> 'null'
+), hit AS (
+  SELECT event_no, arg_min(m.guid, tried.pos) AS guid
+  FROM tried JOIN mapping m ON m.tag_id = {_java_hash("tried.v")} GROUP BY event_no
+), e AS (SELECT app.*, hit.guid FROM app LEFT JOIN hit USING (event_no))
+"""
+
+FIRST_DAY_APP_EVENTS_WITH_GUID = _recursive(_FIRST_DAY_APP_EVENTS + """
+SELECT dt, eventid, uid, imei, mac, imsi, "androidId", uuid, "sessionId",
+       CAST(ts AS BIGINT) AS timestamp, guid
+FROM e
+""")
+
+# The flagship day: those events that found a guid, flattened, with their area.
+FIRST_DAY_PROCESSED_APP_EVENTS = _recursive(_FIRST_DAY_APP_EVENTS + f"""
+, cells AS ({ONE_ROW_PER_GEO_CELL}),
+g AS (
+  SELECT e.*, {_geohash("try_cast(lat AS DOUBLE)", "try_cast(lng AS DOUBLE)", 5)} AS geo
+  FROM e WHERE guid IS NOT NULL
+)
+SELECT g.guid, g.eventid, g.uid, g.imei, g.mac, g.imsi,
+       {", ".join(f"json_extract_string(g.line, '{path}') AS \"{name}\"" for name, path in _FLAT_TEXT.items())},
+       g."androidId", g."deviceId", g.uuid, try_cast(g.lng AS DOUBLE) AS longitude,
+       try_cast(g.lat AS DOUBLE) AS latitude, g."sessionId", CAST(g.ts AS BIGINT) AS timestamp,
+       coalesce(cells.province, '未知') AS province, coalesce(cells.city, '未知') AS city,
+       coalesce(cells.district, '未知') AS district
+FROM g LEFT JOIN cells USING (geo)
+""")
+
 CONTACT_CHAIN_LINKS = _CONTACT_FIELDS + f"""
 , k AS (
   SELECT row_number() OVER () AS rid,
@@ -367,4 +431,8 @@ ORACLE_SQL: dict[str, str] = {
     "flatten_app_log": FLATTENED_EVENT_LEAVES,
     "require_any_id": EVENTS_WITH_AN_IDENTIFIER,
     "require_key_fields": EVENTS_WITH_KEY_FIELDS,
+    "build_id_mapping_first_day": FIRST_DAY_TAG_GUIDS,
+    "connected_components": FIRST_DAY_COMPONENTS,
+    "backfill_guid": FIRST_DAY_APP_EVENTS_WITH_GUID,
+    "preprocess_app_log_day": FIRST_DAY_PROCESSED_APP_EVENTS,
 }
