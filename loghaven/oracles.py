@@ -391,6 +391,64 @@ SELECT g.guid, g.eventid, g.uid, g.imei, g.mac, g.imsi,
 FROM g LEFT JOIN cells USING (geo)
 """)
 
+FIRST_DAY_MEMBER_LISTS = _recursive(_FIRST_DAY_MAPPING + """
+SELECT guid, list(tag_id ORDER BY tag_id) AS members, count(*) AS size FROM mapping GROUP BY guid
+""")
+
+FIRST_DAY_MEMBERS = _recursive(_FIRST_DAY_MAPPING + "SELECT tag_id, guid FROM mapping")
+
+FIRST_DAY_STAR_EDGES = _recursive(_FIRST_DAY_MAPPING + "SELECT tag_id AS src, guid AS dst FROM mapping")
+
+_FIRST_DAY_TAG_TEXTS = f"""
+, day_texts AS (
+  SELECT {_java_hash("tag")} AS id, min(tag) AS tag
+  FROM (SELECT unnest(tags) AS tag FROM t WHERE dt = (SELECT d FROM first_day)) GROUP BY 1
+)
+"""
+
+FIRST_DAY_GRAPH_VERTICES = _recursive(_FIRST_DAY_MAPPING + _FIRST_DAY_TAG_TEXTS + """
+, deg AS (SELECT src AS id, count(DISTINCT dst) AS degree FROM both_ways GROUP BY src)
+SELECT v.id, day_texts.tag, coalesce(deg.degree, 0) AS degree
+FROM vertices v LEFT JOIN day_texts USING (id) LEFT JOIN deg USING (id)
+""")
+
+# Tags linked to more than 50 distinct tags through a day's frequent pairs.
+HUB_TAGS_PER_DAY = _LINE_IDS + f"""
+, freq AS (SELECT dt, src, dst FROM pairs GROUP BY ALL HAVING count(*) >= 3),
+und AS (SELECT dt, src AS u, dst AS v FROM freq UNION ALL SELECT dt, dst, src FROM freq),
+deg AS (
+  SELECT dt, u AS id, count(DISTINCT v) AS degree FROM und GROUP BY ALL
+  HAVING count(DISTINCT v) > 50
+), texts AS (
+  SELECT dt, tag, count(*) AS lines FROM (SELECT dt, unnest(list_distinct(tags)) AS tag FROM t)
+  GROUP BY ALL
+)
+SELECT texts.dt, texts.tag, deg.degree, texts.lines
+FROM texts JOIN deg ON texts.dt = deg.dt AND {_java_hash("texts.tag")} = deg.id
+"""
+
+# The first day's tags with their raw degree (distinct tags shared a line with), a hub
+# flag above 25, the guid with hubs left out of the graph and the guid without that.
+FIRST_DAY_HUB_GUARD = _recursive(_FIRST_DAY_MAPPING + _FIRST_DAY_TAG_TEXTS + """
+, day_pairs AS (SELECT DISTINCT src, dst FROM pairs WHERE dt = (SELECT d FROM first_day)),
+raw_deg AS (
+  SELECT id, count(*) AS degree
+  FROM (SELECT src AS id FROM day_pairs UNION ALL SELECT dst FROM day_pairs) GROUP BY id
+), hubs AS (SELECT id FROM raw_deg WHERE degree > 25),
+kept_links AS (
+  SELECT src, dst FROM both_ways
+  WHERE src NOT IN (SELECT id FROM hubs) AND dst NOT IN (SELECT id FROM hubs)
+), guarded(id, r) AS (
+  SELECT id, id FROM vertices WHERE id NOT IN (SELECT id FROM hubs)
+  UNION
+  SELECT guarded.id, kept_links.dst FROM guarded JOIN kept_links ON guarded.r = kept_links.src
+), guarded_mapping AS (SELECT id, min(r) AS guid FROM guarded GROUP BY id)
+SELECT v.id AS tag_id, day_texts.tag, coalesce(raw_deg.degree, 0) AS degree,
+       coalesce(raw_deg.degree, 0) > 25 AS is_hub, guarded_mapping.guid, mapping.guid AS unguarded_guid
+FROM vertices v LEFT JOIN day_texts USING (id) LEFT JOIN raw_deg USING (id)
+     LEFT JOIN guarded_mapping USING (id) LEFT JOIN mapping ON mapping.tag_id = v.id
+""")
+
 CONTACT_CHAIN_LINKS = _CONTACT_FIELDS + f"""
 , k AS (
   SELECT row_number() OVER () AS rid,
@@ -435,4 +493,10 @@ ORACLE_SQL: dict[str, str] = {
     "connected_components": FIRST_DAY_COMPONENTS,
     "backfill_guid": FIRST_DAY_APP_EVENTS_WITH_GUID,
     "preprocess_app_log_day": FIRST_DAY_PROCESSED_APP_EVENTS,
+    "group_members": FIRST_DAY_MEMBER_LISTS,
+    "expand_members": FIRST_DAY_MEMBERS,
+    "mapping_to_graph": FIRST_DAY_STAR_EDGES,
+    "build_graph": FIRST_DAY_GRAPH_VERTICES,
+    "hub_identifier_report": HUB_TAGS_PER_DAY,
+    "giant_component_guard": FIRST_DAY_HUB_GUARD,
 }
