@@ -449,7 +449,7 @@ FROM vertices v LEFT JOIN day_texts USING (id) LEFT JOIN raw_deg USING (id)
      LEFT JOIN guarded_mapping USING (id) LEFT JOIN mapping ON mapping.tag_id = v.id
 """)
 
-CONTACT_CHAIN_LINKS = _CONTACT_FIELDS + f"""
+_CONTACT_CHAIN = _CONTACT_FIELDS + f"""
 , k AS (
   SELECT row_number() OVER () AS rid,
          [f FOR f IN fields[1:len(fields) - 1] IF {_not_blank("f")}] AS kept
@@ -457,9 +457,39 @@ CONTACT_CHAIN_LINKS = _CONTACT_FIELDS + f"""
 ), e AS (
   SELECT rid, unnest(range(1, len(kept))) AS i, kept FROM k WHERE len(kept) >= 2
 )
+"""
+
+CONTACT_CHAIN_LINKS = _CONTACT_CHAIN + f"""
 SELECT {_java_hash("kept[i]")} AS src, {_java_hash("kept[i + 1]")} AS dst FROM e
 """
 
+# Contact records grouped: non-blank fields are vertices, each kept field before the
+# measure links to the next, and a record takes the component of its first non-blank field.
+_CONTACT_GROUPS = _recursive(_CONTACT_CHAIN + f"""
+, links AS (SELECT {_java_hash("kept[i]")} AS src, {_java_hash("kept[i + 1]")} AS dst FROM e),
+both_ways AS (SELECT src, dst FROM links UNION SELECT dst, src FROM links),
+vertices AS (
+  SELECT DISTINCT {_java_hash("f")} AS id FROM (SELECT unnest(fields) AS f FROM r) WHERE {_not_blank("f")}
+), reach(id, r) AS (
+  SELECT id, id FROM vertices
+  UNION
+  SELECT reach.id, both_ways.dst FROM reach JOIN both_ways ON reach.r = both_ways.src
+), comp AS (SELECT id, min(r) AS gid FROM reach GROUP BY id),
+firsts AS (
+  SELECT line, [f FOR f IN fields IF {_not_blank("f")}][1] AS first_field FROM r
+), labelled AS (
+  SELECT firsts.line, comp.gid
+  FROM firsts LEFT JOIN comp ON comp.id = {_java_hash("firsts.first_field")}
+)
+""")
+
+CONTACT_RECORD_GROUPS = _CONTACT_GROUPS + "SELECT gid, line FROM labelled"
+
+CONTACT_RECORD_LABELS = _CONTACT_GROUPS + """
+SELECT gid, line, CASE WHEN gid IS NOT NULL THEN CAST(gid AS VARCHAR) || ',' || line END AS labeled
+FROM labelled
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "scan_log_lines": ALL_LOG_LINES,
     "scan_area_table": ALL_AREA_POINTS,
@@ -499,4 +529,6 @@ ORACLE_SQL: dict[str, str] = {
     "build_graph": FIRST_DAY_GRAPH_VERTICES,
     "hub_identifier_report": HUB_TAGS_PER_DAY,
     "giant_component_guard": FIRST_DAY_HUB_GUARD,
+    "resolve_contact_records": CONTACT_RECORD_GROUPS,
+    "label_records": CONTACT_RECORD_LABELS,
 }
