@@ -490,6 +490,42 @@ SELECT gid, line, CASE WHEN gid IS NOT NULL THEN CAST(gid AS VARCHAR) || ',' ||
 FROM labelled
 """
 
+# Tag ids shared by several distinct tag texts over all lines.
+TAG_IDS_WITH_SEVERAL_TEXTS = TAGS_PER_LINE.replace(
+    "SELECT dt, channel, line, list_filter(kept, lambda x, i: list_position(kept, x) = i) AS tags FROM t",
+    f""", texts AS (SELECT DISTINCT unnest(kept) AS tag FROM t)
+SELECT {_java_hash("tag")} AS tag_id, list(tag ORDER BY tag) AS tags, count(*) AS n
+FROM texts GROUP BY 1 HAVING count(*) > 1""")
+
+TAG_LISTS_OF_ALL_CHANNELS = TAGS_PER_LINE.replace(
+    "SELECT dt, channel, line, list_filter(", "SELECT dt, channel, list_filter(")
+
+TRADE_AREA_CELLS = f"""
+WITH d AS (
+  SELECT {_geohash("lat", "lng", 6)} AS geo, coalesce(city, '未知') AS city,
+         coalesce(trade_area, '未知') AS trade_area
+  FROM trade_areas
+)
+SELECT geo, min([city, trade_area])[1] AS city, min([city, trade_area])[2] AS trade_area
+FROM d WHERE geo IS NOT NULL GROUP BY geo
+"""
+
+VALID_EVENTS_WITH_TRADE_AREA = CLASSIFIED_LINES + f"""
+, cells AS ({TRADE_AREA_CELLS}),
+e AS (
+  SELECT dt, channel, eventid, "sessionId", CAST(ts AS BIGINT) AS timestamp,
+         {_geohash("try_cast(lat AS DOUBLE)", "try_cast(lng AS DOUBLE)", 6)} AS geo6
+  FROM c WHERE reject_reason IS NULL
+)
+SELECT e.*, coalesce(cells.trade_area, '未知') AS trade_area
+FROM e LEFT JOIN cells ON cells.geo = e.geo6
+"""
+
+FIRST_GEO_DICTIONARY_ROWS = f"""
+SELECT * FROM ({GEO_DICTIONARY_ROWS}) ORDER BY geo NULLS FIRST, area_id NULLS FIRST LIMIT 10
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "scan_log_lines": ALL_LOG_LINES,
     "scan_area_table": ALL_AREA_POINTS,
@@ -531,4 +567,9 @@ ORACLE_SQL: dict[str, str] = {
     "giant_component_guard": FIRST_DAY_HUB_GUARD,
     "resolve_contact_records": CONTACT_RECORD_GROUPS,
     "label_records": CONTACT_RECORD_LABELS,
+    "hash_collision_report": TAG_IDS_WITH_SEVERAL_TEXTS,
+    "union_channels": TAG_LISTS_OF_ALL_CHANNELS,
+    "build_trade_area_dictionary": TRADE_AREA_CELLS,
+    "enrich_business_area": VALID_EVENTS_WITH_TRADE_AREA,
+    "preview_rows": FIRST_GEO_DICTIONARY_ROWS,
 }
