@@ -526,6 +526,49 @@ SELECT * FROM ({GEO_DICTIONARY_ROWS}) ORDER BY geo NULLS FIRST, area_id NULLS FI
 """
 
 
+_APP_ONLY = "WHERE reject_reason IS NULL AND channel = 'app' AND dt = (SELECT d FROM first_day)"
+assert _APP_ONLY in _FIRST_DAY_APP_EVENTS
+
+# Every channel of the first day: guid and area as for app lines, timestamps in whole
+# epoch seconds.
+FIRST_DAY_PROCESSED_EVENTS_ALL_CHANNELS = _recursive(_FIRST_DAY_APP_EVENTS.replace(
+    _APP_ONLY, "WHERE reject_reason IS NULL AND dt = (SELECT d FROM first_day)") + f"""
+, cells AS ({ONE_ROW_PER_GEO_CELL}),
+g AS (
+  SELECT e.*, {_geohash("try_cast(lat AS DOUBLE)", "try_cast(lng AS DOUBLE)", 5)} AS geo
+  FROM e WHERE guid IS NOT NULL
+)
+SELECT g.guid, g.channel, g.eventid, g.uid, g.imei, g.mac, g.imsi,
+       {", ".join(f"json_extract_string(g.line, '{path}') AS \"{name}\"" for name, path in _FLAT_TEXT.items())},
+       g."androidId", g."deviceId", g.uuid, try_cast(g.lng AS DOUBLE) AS longitude,
+       try_cast(g.lat AS DOUBLE) AS latitude, g."sessionId", {_SECONDS} AS timestamp,
+       coalesce(cells.province, '未知') AS province, coalesce(cells.city, '未知') AS city,
+       coalesce(cells.district, '未知') AS district
+FROM g LEFT JOIN cells USING (geo)
+""")
+
+# Type-2 member versions: the latest load per member and day, rows that change nothing
+# dropped, each version valid until the next one starts.
+MEMBER_VERSIONS = """
+WITH k AS (
+  SELECT * FROM member_changes
+  QUALIFY row_number() OVER (PARTITION BY user_id, effective_date
+                             ORDER BY loaded_at DESC, change_id DESC) = 1
+), d AS (
+  SELECT *, lag(user_name) OVER w AS prev_name, lag(user_cellphone) OVER w AS prev_phone,
+         row_number() OVER w AS n
+  FROM k WINDOW w AS (PARTITION BY user_id ORDER BY effective_date)
+), v AS (
+  SELECT * FROM d
+  WHERE n = 1 OR user_name IS DISTINCT FROM prev_name OR user_cellphone IS DISTINCT FROM prev_phone
+)
+SELECT user_id, user_name, user_cellphone, effective_date AS effective_from_date,
+       coalesce(lead(effective_date) OVER w, DATE '9999-12-31') AS effective_to_date,
+       CASE WHEN lead(effective_date) OVER w IS NULL THEN 1 ELSE 0 END AS flag
+FROM v WINDOW w AS (PARTITION BY user_id ORDER BY effective_date)
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "scan_log_lines": ALL_LOG_LINES,
     "scan_area_table": ALL_AREA_POINTS,
@@ -572,4 +615,6 @@ ORACLE_SQL: dict[str, str] = {
     "build_trade_area_dictionary": TRADE_AREA_CELLS,
     "enrich_business_area": VALID_EVENTS_WITH_TRADE_AREA,
     "preview_rows": FIRST_GEO_DICTIONARY_ROWS,
+    "preprocess_all_channels_day": FIRST_DAY_PROCESSED_EVENTS_ALL_CHANNELS,
+    "build_member_history": MEMBER_VERSIONS,
 }
