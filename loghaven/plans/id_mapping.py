@@ -22,7 +22,8 @@ from loghaven.operators import graph as G
 from loghaven.operators.parsing import extract_id_tags
 
 
-def pair_table(lines: DataFrame, key: str = HASH32, ignore: tuple[str, ...] = ("null",)) -> DataFrame:
+def pair_table(lines: DataFrame, key: str = HASH32, ignore: tuple[str, ...] = ("null",),
+               by=()) -> DataFrame:
     """Vertex rows (``kind`` 0: ``a`` id, ``tag``) and pair rows (``kind`` 1: ``a < b``)
     of some lines, each with the number of line occurrences (``support``).
 
@@ -30,17 +31,19 @@ def pair_table(lines: DataFrame, key: str = HASH32, ignore: tuple[str, ...] = ("
     and pair rows come out of one aggregation (with map-side combining, so a device
     repeated in millions of lines costs one row per task), checkpointed before reuse.
     """
+    by = list(by)
     tagged = extract_id_tags(lines, ignore=ignore).where(F.size("tags") > 0)
-    with_ids = tagged.select("tags", F.transform("tags", lambda t: tag_id(t, key)).alias("all_ids"))
-    rows = with_ids.select(F.inline(F.concat(
+    with_ids = tagged.select(*by, "tags", F.transform("tags", lambda t: tag_id(t, key)).alias("all_ids"))
+    rows = with_ids.select(*by, F.inline(F.concat(
         F.transform(F.arrays_zip("all_ids", "tags"),
                     lambda z: F.struct(F.lit(0).alias("kind"), z["all_ids"].alias("a"),
                                        F.lit(None).cast("bigint").alias("b"), z["tags"].alias("tag"))),
         F.transform(G.pairs(F.array_distinct("all_ids")),
                     lambda p: F.struct(F.lit(1).alias("kind"), p["src"].alias("a"), p["dst"].alias("b"),
                                        F.lit(None).cast("string").alias("tag"))))))
-    return G.checkpoint(rows.groupBy("kind", "a", "b")
-                        .agg(F.count(F.lit(1)).alias("support"), F.min("tag").alias("tag")))
+    grouped = rows.groupBy(*by, "kind", "a", "b").agg(F.count(F.lit(1)).alias("support"),
+                                                      F.min("tag").alias("tag"))
+    return grouped if by else G.checkpoint(grouped)
 
 
 def tag_degrees(pairs: DataFrame) -> DataFrame:
@@ -97,7 +100,13 @@ def build_id_mapping_first_day(lines: DataFrame, min_support: int = 3, key: str
     """Mapping ``(tag_id, guid)`` of one day's lines (all channels); guid is the smallest
     tag id of the component. ``max_hops`` limits propagation to that many rounds;
     ``max_degree`` keeps hub tags out of the mapping."""
-    vertices, edges = day_graph(lines, min_support, key, ignore, max_degree)
+    return mapping_from_pairs(pair_table(lines, key, ignore), min_support, max_hops, max_degree)
+
+
+def mapping_from_pairs(pairs: DataFrame, min_support: int = 3, max_hops: int | None = None,
+                       max_degree: int | None = None) -> DataFrame:
+    """The first-day mapping of a day's pair table (see :func:`pair_table`)."""
+    vertices, edges = graph_of(pairs, min_support, max_degree)
     if max_hops is None:
         comps = G.connected_components(vertices, edges)
     else:
@@ -114,7 +123,15 @@ def update_id_mapping(lines: DataFrame, previous: DataFrame, min_support: int =
     person's guid changes whenever a smaller id joins it. ``max_degree`` keeps the
     day's hub tags from linking anyone.
     """
-    vertices, edges = day_graph(lines, min_support, key, ignore, max_degree)
+    return update_from_pairs(pair_table(lines, key, ignore), previous, min_support,
+                             stable_guid, max_degree)
+
+
+def update_from_pairs(pairs: DataFrame, previous: DataFrame, min_support: int = 3,
+                      stable_guid: bool = True, max_degree: int | None = None) -> DataFrame:
+    """The snapshot after merging a day's pair table into ``previous`` (see
+    :func:`update_id_mapping`)."""
+    vertices, edges = graph_of(pairs, min_support, max_degree)
     prev = previous.select("tag_id", "guid")
 
     # Representative of each of today's vertices: its old guid, or itself when new.

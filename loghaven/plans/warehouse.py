@@ -25,9 +25,9 @@ from loghaven import schemas
 from loghaven.functions.hashing import HASH32
 from loghaven.operators.geo import dedupe_dictionary, geo_dictionary, is_small
 from loghaven.operators.graph import checkpoint
-from loghaven.plans.id_mapping import build_id_mapping_first_day, update_id_mapping
+from loghaven.plans.id_mapping import mapping_from_pairs, pair_table, update_from_pairs
 from loghaven.plans.preprocess import preprocess_app_log
-from loghaven.sources.storage import path_exists
+from loghaven.sources.storage import fresh_path, path_exists
 
 
 def _day_text(day) -> str:
@@ -60,21 +60,40 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write_snapshot(spark: SparkSession, lines: DataFrame, root: str, days: list, i: int,
-                    min_support: int, key: str, max_degree: int | None) -> bool:
-    """Write the snapshot of ``days[i]`` unless it is complete; True when written."""
+                    min_support: int, key: str, max_degree: int | None,
+                    pairs: DataFrame | None = None) -> bool:
+    """Write the snapshot of ``days[i]`` unless it is complete; True when written.
+
+    ``pairs`` is a stored pair table of many days (``dt`` column); without it the
+    day's pair table is built from ``lines``.
+    """
     folder = day_folder(root, "mapping", days[i])
     if is_complete(spark, folder):
         return False
-    day_lines = lines.where(F.col("dt") == F.lit(_day_text(days[i])).cast("date"))
+    day = F.lit(_day_text(days[i])).cast("date")
+    if pairs is None:
+        day_pairs = pair_table(lines.where(F.col("dt") == day), key)
+    else:
+        day_pairs = pairs.where(F.col("dt") == day).drop("dt")
     if i == 0:
-        snapshot = build_id_mapping_first_day(day_lines, min_support, key, max_degree=max_degree)
+        snapshot = mapping_from_pairs(day_pairs, min_support, max_degree=max_degree)
     else:
-        snapshot = update_id_mapping(day_lines, read_snapshot(spark, root, days[i - 1]),
-                                     min_support, key, max_degree=max_degree)
+        snapshot = update_from_pairs(day_pairs, read_snapshot(spark, root, days[i - 1]),
+                                     min_support, max_degree=max_degree)
     snapshot.write.mode("overwrite").parquet(folder)
     return True
 
 
+def store_pair_tables(spark: SparkSession, lines: DataFrame, days: list, key: str = HASH32) -> DataFrame:
+    """Pair tables of all ``days`` built in one job (they depend on the lines only, not
+    on earlier snapshots), stored partitioned by ``dt`` under the checkpoint folder."""
+    wanted = lines.where(F.col("dt").isin([F.lit(_day_text(d)).cast("date") for d in days]))
+    path = fresh_path(spark, "pair-tables")
+    pair_table(wanted, key, by=("dt",)).write.partitionBy("dt").parquet(path)
+    out = spark.read.option("basePath", path).parquet(path)
+    return out.withColumn("dt", F.col("dt").cast("date"))
+
+
 def run_mapping_days(spark: SparkSession, lines: DataFrame, root: str, days: Iterable,
                      min_support: int = 3, key: str = HASH32,
                      max_degree: int | None = None) -> list:
@@ -116,10 +135,12 @@ def rebuild_warehouse_range(spark: SparkSession, lines: DataFrame, areas: DataFr
                                     dict_small=small)
         events.drop("dt").write.mode("overwrite").parquet(day_folder(root, "events", day))
 
+    missing = [d for d in days if not is_complete(spark, day_folder(root, "mapping", d))]
+    pairs = store_pair_tables(spark, lines, missing, key) if missing else None
     with ThreadPoolExecutor(max_workers=1) as writer:
         pending = []
         for i, day in enumerate(days):
-            _write_snapshot(spark, lines, root, days, i, min_support, key, max_degree)
+            _write_snapshot(spark, lines, root, days, i, min_support, key, max_degree, pairs)
             if not is_complete(spark, day_folder(root, "events", day)):
                 pending.append(writer.submit(write_events, day))
         for job in pending:
