@@ -202,7 +202,7 @@ def update_id_mapping_full_graph(lines: DataFrame, previous: DataFrame, min_supp
                                  key: str = HASH32, ignore: tuple[str, ...] = ("null",)) -> DataFrame:
     """The same snapshot as :func:`update_id_mapping`, computed literally: components of
     today's frequent edges united with the previous snapshot's star edges, then guid
-    inheritance. Its work grows with the whole history; kept as the literal form that tests compare with."""
+    inheritance. Its work grows with the whole history; tests compare the daily job with it."""
     from loghaven.operators.identity import inherit_guid, mapping_to_graph, union_history
 
     vertices, edges = day_graph(lines, min_support, key, ignore)
