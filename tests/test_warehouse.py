@@ -44,3 +44,19 @@ def test_resumed_run_equals_uninterrupted_run(spark, small, scratch):
     orphans = whole.select("dt", "guid").distinct().join(snaps, ["dt", "guid"], "left_anti")
     assert orphans.count() == 0
     assert whole.where(F.col("guid").isNull()).count() == 0
+
+
+def test_guarded_rebuild_leaves_hub_tags_out(spark, small, scratch):
+    from loghaven.plans import id_mapping as M
+
+    days = log_days(scan_log_lines(spark, small))[:2]
+    lines = scan_log_lines(spark, small, days=days)
+    root = os.path.join(scratch, "warehouse-guarded")
+    W.rebuild_warehouse_range(spark, lines, scan_area_table(spark, small), root, max_degree=3)
+    first = scan_log_lines(spark, small, days=days[:1])
+    hubs = {r.id for r in M.hub_ids(M.pair_table(first), 3).collect()}
+    assert hubs
+    snapshot = {r.tag_id for r in W.read_snapshot(spark, root, days[0]).collect()}
+    assert not hubs & snapshot
+    report = M.hub_guard_report(first, max_degree=3).where("is_hub").collect()
+    assert {r.tag_id for r in report} == hubs and all(r.guid is None for r in report)
