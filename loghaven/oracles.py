@@ -569,6 +569,28 @@ FROM v WINDOW w AS (PARTITION BY user_id ORDER BY effective_date)
 """
 
 
+VALID_APP_EVENT_KEYS = CLASSIFIED_LINES + """
+SELECT dt, eventid, uid, "deviceId", "sessionId", CAST(ts AS BIGINT) AS timestamp
+FROM c WHERE reject_reason IS NULL AND channel = 'app'
+"""
+
+# Member n is the uid 'u' followed by exactly the digits of n; an event takes the member
+# version valid on its local event day.
+MEMBER_VERSION_OF_EVENTS = CLASSIFIED_LINES + f"""
+, ev AS (
+  SELECT dt, channel, uid, "sessionId", {_local_day(_SECONDS)} AS event_day,
+         CASE WHEN regexp_full_match(uid, 'u[0-9]+')
+                   AND 'u' || CAST(try_cast(substr(uid, 2) AS BIGINT) AS VARCHAR) = uid
+              THEN try_cast(substr(uid, 2) AS BIGINT) END AS member
+  FROM c WHERE reject_reason IS NULL
+), h AS ({MEMBER_VERSIONS})
+SELECT ev.dt, ev.channel, ev.uid, ev.event_day, ev."sessionId", h.user_name, h.user_cellphone
+FROM ev LEFT JOIN h ON h.user_id = ev.member AND h.effective_from_date <= ev.event_day
+                   AND ev.event_day < h.effective_to_date
+WHERE ev.member IS NOT NULL
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "scan_log_lines": ALL_LOG_LINES,
     "scan_area_table": ALL_AREA_POINTS,
@@ -617,4 +639,6 @@ ORACLE_SQL: dict[str, str] = {
     "preview_rows": FIRST_GEO_DICTIONARY_ROWS,
     "preprocess_all_channels_day": FIRST_DAY_PROCESSED_EVENTS_ALL_CHANNELS,
     "build_member_history": MEMBER_VERSIONS,
+    "write_day_partition": VALID_APP_EVENT_KEYS,
+    "member_as_of_lookup": MEMBER_VERSION_OF_EVENTS,
 }
