@@ -27,7 +27,7 @@ from loghaven.operators.geo import dedupe_dictionary, geo_dictionary, is_small
 from loghaven.operators.graph import checkpoint
 from loghaven.plans.id_mapping import mapping_from_pairs, pair_table, update_from_pairs
 from loghaven.plans.preprocess import preprocess_app_log
-from loghaven.sources.storage import fresh_path, path_exists
+from loghaven.sources.storage import fresh_path, path_exists, remove_path
 
 
 def _day_text(day) -> str:
@@ -84,14 +84,16 @@ def _write_snapshot(spark: SparkSession, lines: DataFrame, root: str, days: list
     return True
 
 
-def store_pair_tables(spark: SparkSession, lines: DataFrame, days: list, key: str = HASH32) -> DataFrame:
+def store_pair_tables(spark: SparkSession, lines: DataFrame, days: list,
+                      key: str = HASH32) -> tuple[DataFrame, str]:
     """Pair tables of all ``days`` built in one job (they depend on the lines only, not
-    on earlier snapshots), stored partitioned by ``dt`` under the checkpoint folder."""
+    on earlier snapshots), stored partitioned by ``dt`` in a new folder under the
+    checkpoint folder; returns the table and that folder."""
     wanted = lines.where(F.col("dt").isin([F.lit(_day_text(d)).cast("date") for d in days]))
     path = fresh_path(spark, "pair-tables")
     pair_table(wanted, key, by=("dt",)).write.partitionBy("dt").parquet(path)
     out = spark.read.option("basePath", path).parquet(path)
-    return out.withColumn("dt", F.col("dt").cast("date"))
+    return out.withColumn("dt", F.col("dt").cast("date")), path
 
 
 def run_mapping_days(spark: SparkSession, lines: DataFrame, root: str, days: Iterable,
@@ -136,7 +138,7 @@ def rebuild_warehouse_range(spark: SparkSession, lines: DataFrame, areas: DataFr
         events.drop("dt").write.mode("overwrite").parquet(day_folder(root, "events", day))
 
     missing = [d for d in days if not is_complete(spark, day_folder(root, "mapping", d))]
-    pairs = store_pair_tables(spark, lines, missing, key) if missing else None
+    pairs, pairs_path = store_pair_tables(spark, lines, missing, key) if missing else (None, None)
     with ThreadPoolExecutor(max_workers=1) as writer:
         pending = []
         for i, day in enumerate(days):
@@ -145,6 +147,9 @@ def rebuild_warehouse_range(spark: SparkSession, lines: DataFrame, areas: DataFr
                 pending.append(writer.submit(write_events, day))
         for job in pending:
             job.result()
+    if pairs_path is not None:
+        # Every snapshot is written; the pair tables this run stored are no longer needed.
+        remove_path(spark, pairs_path)
     return read_events(spark, root, days)
 
 
