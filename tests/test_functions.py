@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from loghaven.functions import (geohash, java_string_hash, java_string_hash_expr, local_day,
                                 not_blank, to_epoch_seconds)
