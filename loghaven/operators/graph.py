@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loghaven.functions.hashing import HASH32, tag_id
+from loghaven.operators.joins import splittable_join
 from loghaven.sources.storage import fresh_path, remove_path
 
 
@@ -117,14 +118,14 @@ def _large_star(e: DataFrame) -> DataFrame:
            .unionByName(e.select(F.col("b").alias("u"), F.col("a").alias("v"))))
     low = und.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     # Repeats are left for the small-star step, which removes them.
-    return (und.where(F.col("v") > F.col("u")).join(low, "u")
+    return (splittable_join(und.where(F.col("v") > F.col("u")), low, "u")
             .select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Point a vertex and all its smaller neighbours at the smallest of them."""
     low = e.groupBy("a").agg(F.min("b").alias("m"))
-    joined = e.join(low, "a")
+    joined = splittable_join(e, low, "a")
     return (joined.select(F.col("a"), F.col("m").alias("b"))
             .unionByName(joined.where(F.col("b") != F.col("m"))
                          .select(F.col("b").alias("a"), F.col("m").alias("b")))

@@ -2,13 +2,14 @@
 
 Iterative jobs cut lineage with reliable checkpoints, and derived tables are written
 under the cluster's checkpoint folder (``spark.checkpoint.dir``), which must be shared
-storage on a cluster. The setting is read from the session; only when it is unset does
-this module pick a folder under the SQL warehouse directory.
+storage on a cluster. The setting is read from the session; only a local session may leave
+it unset, and then a folder under the SQL warehouse directory is used.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,13 +18,19 @@ _FALLBACK_SUBDIR = "_loghaven_checkpoints"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, configuring one only if none is set."""
+    """The session's checkpoint folder.
+
+    A local session without one gets a folder under its warehouse directory. On a cluster
+    that directory may be local to one machine, so a missing setting is an error there.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/" + _FALLBACK_SUBDIR
     sc.setCheckpointDir(configured)
