@@ -11,9 +11,9 @@ register, and agree in a register about as often as the sets overlap.
    every node is paired with the bucket's smallest one: as many pairs as nodes.
 3. A pair whose similarity, estimated by likelihood from both sketches and both set sizes,
    is far below the threshold goes. The others are confirmed on their full sets.
-4. Buckets whose nodes are still in different components have all their pairs across
-   components estimated, in blocks of bounded size, and confirmed likewise, so no link
-   between components is lost because a node differs from the smallest one.
+4. Buckets whose nodes are still in different components have their pairs across components
+   estimated and confirmed likewise, in blocks of bounded size, so no component stays
+   apart because its nodes differ from the smallest one of their bucket.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 #: Standard errors of the estimate below the threshold at which a pair is given up.
 MARGIN = 4.5
 #: Nodes of a bucket, or partners of a node, that one task compares at a time.
-BLOCK = 1024
+BLOCK = 512
 
 _SEEDS = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64))
 _FACTORS = (_SEEDS[:REGISTERS] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -136,6 +136,15 @@ def _likely(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
             .mapInArrow(screened, "pivot bigint, node bigint"))
 
 
+def _similar(own: np.ndarray, other: np.ndarray, share: Fraction) -> bool:
+    """Whether two sorted sets have at least ``share`` of their union in common."""
+    if not len(own) or not len(other):
+        return False
+    at = np.minimum(np.searchsorted(own, other), len(own) - 1)
+    common = int((own[at] == other).sum())
+    return common * share.denominator >= share.numerator * (len(own) + len(other) - common)
+
+
 def confirm_links(pairs: DataFrame, texts: DataFrame, threshold: float, width: int = 5) -> DataFrame:
     """The pairs ``(pivot, node)``, ``pivot`` the smaller id, whose full shingle sets have at
     least ``threshold`` of their union in common.
@@ -155,11 +164,8 @@ def confirm_links(pairs: DataFrame, texts: DataFrame, threshold: float, width: i
                 other = values[offsets[i]:offsets[i + 1]]
                 if p == node:
                     pivot, own = p, other.copy()
-                elif p == pivot and len(own) and len(other):
-                    at = np.minimum(np.searchsorted(own, other), len(own) - 1)
-                    common = int((own[at] == other).sum())
-                    if common * share.denominator >= share.numerator * (len(own) + len(other) - common):
-                        linked.append((p, node))
+                elif p == pivot and _similar(own, other, share):
+                    linked.append((p, node))
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in linked], pa.int64()) for k in (0, 1)],
                                              names=["pivot", "node"])
 
@@ -174,36 +180,44 @@ def confirm_links(pairs: DataFrame, texts: DataFrame, threshold: float, width: i
             .mapInArrow(confirmed, "pivot bigint, node bigint"))
 
 
-def _across_components(crowds: DataFrame, threshold: float) -> DataFrame:
-    """Likely pairs of nodes that share a bucket but no component.
+def _links_across(crowds: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Links ``(pivot, node)`` between nodes that share a bucket but no component.
 
     A bucket of n nodes is cut into ``ceil(n / BLOCK)`` blocks and each pair of blocks is one
-    group. A pair that shares several bands is reported by the first of them only.
+    group, which holds the texts and compares them itself: of the links between the same two
+    components it returns one, so its output grows with the nodes, not with their pairs. A
+    pair that shares several bands is compared in the first of them only.
     """
-    floor = _floor(threshold)
+    floor, share = _floor(threshold), Fraction(str(threshold))
 
     def compared(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("node").reset_index(drop=True)
         regs, size = _matrix(group["registers"]), group["n_shingles"].to_numpy()
-        node, component, block = (group[c].to_numpy() for c in ("node", "component", "block"))
+        node, block = group["node"].to_numpy(), group["block"].to_numpy()
+        component = group["component"].to_numpy().copy()
         band, low, high = (int(group[c].iloc[0]) for c in ("band", "low", "high"))
+        values, offsets = Words(pa.array(group["text"], pa.string()), lower=True).shingle_sets(width)
         bands, found = regs.view(np.uint64), []
         for i in range(len(group) - 1):
             j = i + 1 + np.flatnonzero((component[i + 1:] != component[i])
                                        & ((low == high) | (block[i + 1:] != block[i])))
-            if len(j) and band:
-                j = j[~(bands[j, :band] == bands[i, :band]).any(axis=1)]
+            j = j[(regs[j] == regs[i]).sum(axis=1) >= floor * REGISTERS]
+            j = j[~(bands[j, :band] == bands[i, :band]).any(axis=1)]
             if len(j):
-                j = j[estimate(regs[j], np.broadcast_to(regs[i], (len(j), REGISTERS)), size[j], size[i]) >= floor]
-                found.append(np.stack([np.full(len(j), node[i]), node[j]]))
-        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        return pd.DataFrame({"pivot": pairs[0], "node": pairs[1]})
+                likely = estimate(regs[j], np.broadcast_to(regs[i], (len(j), REGISTERS)), size[j], size[i])
+                j = j[np.argsort(-likely, kind="stable")][:int((likely >= floor).sum())]
+            own = values[offsets[i]:offsets[i + 1]]
+            for k in j:
+                if component[k] != component[i] and _similar(own, values[offsets[k]:offsets[k + 1]], share):
+                    found.append((node[i], node[k]))
+                    component[component == component[k]] = component[i]
+        return pd.DataFrame(found, columns=["pivot", "node"], dtype="int64")
 
     cut = crowds.withColumn("cuts", F.ceil(F.col("n") / BLOCK)).withColumn(
         "block", F.pmod(F.xxhash64("node"), "cuts"))
     dealt = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("cuts") - 1)))
     return (dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .select("band", "key", "low", "high", "block", "node", "component", "n_shingles", "registers")
+            .select("band", "key", "low", "high", "block", "node", "component", "n_shingles", "registers", "text")
             .groupBy("band", "key", "low", "high").applyInPandas(compared, "pivot bigint, node bigint"))
 
 
@@ -244,10 +258,9 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int =
     crowded = met.where("n > 2").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_buckets = (crowded.groupBy("band", "key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
                     .where("least < most").select("band", "key"))
-    across = checkpoint(_across_components(
-        splittable_join(crowded, open_buckets, ["band", "key"]).where("node > pivot").join(nodes, "node"),
-        threshold), "across")
-    more = checkpoint(confirm_links(across, texts, threshold, width), "links")
+    crowds = (splittable_join(crowded, open_buckets, ["band", "key"]).where("node > pivot")
+              .join(nodes, "node").join(texts.withColumnRenamed("doc_id", "node"), "node"))
+    more = checkpoint(_links_across(crowds, threshold, width), "links")
     if not more.isEmpty():
         labels = _labels(links.unionByName(more))
 

@@ -129,6 +129,27 @@ class Words:
         """Number of words of each text."""
         return np.diff(self.first)
 
+    def joined(self, kept: np.ndarray) -> pa.Array:
+        """Each text's words marked in ``kept``, joined by one space."""
+        start, end = self.start[kept], self.end[kept]
+        first = np.zeros(len(kept) + 1, dtype=np.int64)
+        np.cumsum(kept, out=first[1:])
+        first = first[self.first]
+        data = np.append(self.data, np.uint8(32))
+        edge = np.zeros(len(data) + 1, dtype=np.int8)
+        edge[start] += 1
+        edge[end] -= 1
+        taken = np.cumsum(edge[:-1], dtype=np.int8).astype(bool)
+        # The byte after a word is a gap unless the text ends there.
+        between = np.ones(len(end), dtype=bool)
+        between[first[1:][first[1:] > first[:-1]] - 1] = False
+        data[end[between]] = 32
+        taken[end[between]] = True
+        offsets = np.zeros(len(data) + 1, dtype=np.int64)
+        np.cumsum(taken, out=offsets[1:])
+        return pa.LargeStringArray.from_buffers(
+            len(self.offsets) - 1, pa.py_buffer(offsets[self.offsets]), pa.py_buffer(data[taken])).cast(pa.string())
+
     def sequences(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the ``length`` words from each word on, and whether that many words of
         the same text follow (the hash is meaningless where they do not)."""
