@@ -50,10 +50,12 @@ def _threshold(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     ``left``, the words still due there, and ``held``, the words that documents with that hash hold."""
     state = budgets.select("rank", F.col("budget").alias("left"), F.lit(0).cast("bigint").alias("edge"))
     used = 0
+    # The state has one row per source, as the driver's table of targets, so it can go to every task
+    # and the rows of a hot source stay where they are.
     for bits in LEVELS:
         used += bits
         inside = (F.shiftright("hash", BITS - used + bits) == F.col("edge"))
-        histogram = (sized.join(state, "rank").where(inside)
+        histogram = (sized.join(F.broadcast(state), "rank").where(inside)
                      .groupBy("rank", "edge", "left", F.shiftright("hash", BITS - used).alias("bucket"))
                      .agg(F.sum("size").alias("held")))
         below = F.sum("held").over(Window.partitionBy("rank").orderBy("bucket")) - F.col("held")
@@ -99,6 +101,6 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     extra = (F.when(F.col("hash") < F.col("edge"), F.col("size"))
              .when((F.col("hash") == F.col("edge")) & (F.col("held") > 0), F.floor(F.col("size") * F.col("left") / F.col("held")))
              .otherwise(F.lit(0)))
-    return (ranked.join(edges, "rank", "left")
+    return (ranked.join(F.broadcast(edges), "rank", "left")
             .select("doc_id", "source", "size", "source_size", "target",
                     (F.col("rounds") * F.col("size") + extra).cast("bigint").alias("taken")))
