@@ -24,7 +24,7 @@ STATISTICS = ("words", "word_length", "short_words", "distinct_words", "distinct
               "capitals", "digits", "marks", "symbols", "lines")
 #: Words at which a text's statistics count half; shorter texts are taken for more ordinary than
 #: the few words in them look.
-CAUTION = 10
+CAUTION = 30
 #: Kinds of bytes: A-Z, digits, common punctuation, other visible ASCII, line ends.
 _KINDS = np.zeros(256, dtype=np.int8)
 _KINDS[[b for b in range(33, 127) if not chr(b).isalnum()]] = 4
@@ -63,7 +63,7 @@ class QuadraticDiscriminant:
 
     @classmethod
     def fit(cls, counts: np.ndarray, sums: np.ndarray, products: np.ndarray,
-            shrink: float = 0.1, ridge: float = 0.01) -> QuadraticDiscriminant:
+            shrink: float = 0.3, ridge: float = 0.05) -> QuadraticDiscriminant:
         """From each class's number of rows, sums and sums of products. Covariances are
         ``(1 - shrink)`` parts their own and ``shrink`` parts common, then ``ridge`` parts identity."""
         total = counts.sum()
