@@ -35,8 +35,8 @@ from loghaven.sources import sinks
 from loghaven.sources.areas import scan_area_table as _scan_areas
 from loghaven.sources.contacts import split_records
 from loghaven.sources.logs import scan_log_lines as _scan_lines
-from loghaven.sources.storage import derived_path, fresh_path
-from loghaven.sources.tables import read_table
+from loghaven.sources.storage import derived_path, fresh_path, table_version
+from loghaven.sources.tables import read_table, table_path
 
 MIN_SUPPORT = 3
 
@@ -58,30 +58,42 @@ def _day_lines(spark: SparkSession, root: str, day) -> DataFrame:
 
 
 def _geo_cells(spark: SparkSession, root: str) -> DataFrame:
-    return GEO.dedupe_dictionary(GEO.geo_dictionary(_scan_areas(spark, root)))
+    """The reduced geo dictionary, stored, so that the join that uses it knows its size."""
+    return G.checkpoint(GEO.dedupe_dictionary(GEO.geo_dictionary(_scan_areas(spark, root))), "geo-cells")
 
 
-_BUILT: set[tuple[str, str]] = set()
+def _derived(spark: SparkSession, root: str, name: str) -> str:
+    """A folder for what is derived from the log and area tables as they are now: changed input gets
+    another folder, so a result of earlier input is never taken for a current one."""
+    versions = [table_version(spark, table_path(root, t)) for t in ("log_lines", "area_points")]
+    return derived_path(spark, name, root, MIN_SUPPORT, *versions)
 
 
-def warehouse_root(spark: SparkSession, root: str) -> str:
-    """Build (or resume) the warehouse for ``root`` and return its folder; within one
-    application the build runs once."""
-    out = derived_path(spark, "warehouse", root, MIN_SUPPORT)
-    key = (spark.sparkContext.applicationId, out)
-    if key not in _BUILT:
-        W.rebuild_warehouse_range(spark, _lines(spark, root), _scan_areas(spark, root), out,
+def warehouse_root(spark: SparkSession, root: str, last=None) -> str:
+    """The folder of the warehouse for ``root`` with all days up to ``last`` (default: all) built;
+    days that are complete are not built again."""
+    out = _derived(spark, root, "warehouse")
+    days = [d for d in _days(spark, root) if last is None or d <= last]
+    if not all(W.is_complete(spark, W.day_folder(out, "events", d)) for d in days):
+        W.rebuild_warehouse_range(spark, _lines(spark, root), _scan_areas(spark, root), out, last=last,
                                   min_support=MIN_SUPPORT)
-        _BUILT.add(key)
+    return out
+
+
+def _mapping_root(spark: SparkSession, root: str, last=None) -> str:
+    """The same folder with the mapping snapshots up to ``last``, but no events for them."""
+    out = _derived(spark, root, "warehouse")
+    W.run_mapping_days(spark, _lines(spark, root), out,
+                       [d for d in _days(spark, root) if last is None or d <= last], MIN_SUPPORT)
     return out
 
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return W.read_snapshots(spark, warehouse_root(spark, root))
+    return W.read_snapshots(spark, _mapping_root(spark, root))
 
 
 def _snapshot(spark: SparkSession, root: str, day) -> DataFrame:
-    return W.read_snapshot(spark, warehouse_root(spark, root), day)
+    return W.read_snapshot(spark, _mapping_root(spark, root, day), day)
 
 
 def _all_channel_events(spark: SparkSession, root: str) -> DataFrame:
@@ -91,14 +103,12 @@ def _all_channel_events(spark: SparkSession, root: str) -> DataFrame:
     order reports read: it is written once per application as Parquet partitioned by
     ``dt`` (after the warehouse build), and reused while its commit marker exists.
     """
-    out = derived_path(spark, "all-channel-events", root, MIN_SUPPORT)
-    key = (spark.sparkContext.applicationId, out)
-    if key not in _BUILT or not W.is_complete(spark, out):
+    out = _derived(spark, root, "all-channel-events")
+    if not W.is_complete(spark, out):
         snaps = _snapshots(spark, root)
         events = PP.preprocess_all_channels(_lines(spark, root), _geo_cells(spark, root), snaps,
                                             by=("dt",))
         events.write.mode("overwrite").partitionBy("dt").parquet(out)
-        _BUILT.add(key)
     df = spark.read.option("basePath", out).parquet(out).withColumn("dt", F.col("dt").cast("date"))
     return df.select("dt", "guid", "channel", *schemas.EVENT_COLUMNS[1:])
 
@@ -219,9 +229,12 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_valid_events(spark: SparkSession, root: str, fraction: float = 0.01,
                         seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample of valid lines."""
-    valid = P.classify_rejects(_lines(spark, root)).where(F.col("reject_reason").isNull())
-    return valid.select("dt", "channel", "line").sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A Bernoulli sample of valid lines. The seed, a line's file and its row number there decide, so
+    the same seed gives the same rows however Spark splits the files."""
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    chosen = read_table(spark, root, "log_lines").where(F.pmod(place, F.lit(1_000_000_007)) < int(fraction * 1_000_000_007))
+    valid = P.classify_rejects(chosen.select("dt", "channel", "line")).where(F.col("reject_reason").isNull())
+    return valid.select("dt", "channel", "line")
 
 
 # ---------------------------------------------------------------------------
@@ -514,6 +527,69 @@ def rebuild_warehouse_range(spark: SparkSession, root: str) -> DataFrame:
     return W.read_events(spark, warehouse_root(spark, root))
 
 
+def run_daily_batch(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """Tags and events of every person after the nightly run of ``day`` (default: the last) on the
+    warehouse that holds the days before it."""
+    days = _days(spark, root)
+    day = day or days[-1]
+    earlier = [d for d in days if d < day]
+    out = warehouse_root(spark, root, earlier[-1]) if earlier else _derived(spark, root, "warehouse")
+    W.rebuild_warehouse_range(spark, _lines(spark, root), _scan_areas(spark, root), out, day, day, MIN_SUPPORT)
+    return W.person_counts(spark, out, [day]).drop("dt")
+
+
+def redo_redelivered_days(spark: SparkSession, root: str) -> DataFrame:
+    """Tags and events of every person and day, from the first day of which a log folder was delivered
+    again. Those folders replace the first delivery; the work is done on a copy of the earlier days."""
+    again = read_table(spark, root, "log_redeliveries").select("dt", "channel", "line")
+    first = again.agg(F.min("dt")).first()[0]
+    if first is None:
+        return W.person_counts(spark, warehouse_root(spark, root), []).limit(0)
+    lines = (_lines(spark, root).join(again.select("dt", "channel").distinct(), ["dt", "channel"], "left_anti")
+             .unionByName(again))
+    days = [r[0] for r in lines.select("dt").distinct().orderBy("dt").collect()]
+    out, earlier = fresh_path(spark, "redone-warehouse"), [d for d in days if d < first]
+    if earlier:
+        stored = warehouse_root(spark, root, earlier[-1])
+        for table in ("mapping", "events"):
+            for day in earlier:
+                spark.read.parquet(W.day_folder(stored, table, day)).write.parquet(W.day_folder(out, table, day))
+    W.rebuild_warehouse_range(spark, lines, _scan_areas(spark, root), out, first, min_support=MIN_SUPPORT, replace=True)
+    return W.person_counts(spark, out, [d for d in days if d >= first])
+
+
+def restate_event_guids(spark: SparkSession, root: str) -> DataFrame:
+    """Events of every channel and day with the guid their person has now, rewritten by day."""
+    events = _all_channel_events(spark, root).withColumn("written_guid", F.col("guid"))
+    out = fresh_path(spark, "restated-events")
+    sinks.write_day_partitions(ID.current_guid(events, _final_mapping(spark, root)), out)
+    return sinks.read_day_partitions(spark, out).select("dt", "channel", "written_guid", "guid", *schemas.EVENT_COLUMNS[1:])
+
+
+def channel_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Channels of the first and the last event before each order line."""
+    return FACTS.channel_attribution(ID.current_guid(_all_channel_events(spark, root), _final_mapping(spark, root)))
+
+
+def guarded_mapping_daily(spark: SparkSession, root: str, max_degree: int = 50) -> DataFrame:
+    """Every day's mapping with that day's hub links left out, beside the unguarded one."""
+    days, plain = _days(spark, root), _snapshots(spark, root)
+    pairs, _ = W.store_pair_tables(spark, _lines(spark, root), days)
+    out, previous, hubs = fresh_path(spark, "guarded-mapping"), None, None
+    for day in days:
+        own = pairs.where(F.col("dt") == F.lit(day)).drop("dt")
+        found = G.checkpoint(M.strong_hubs(own, MIN_SUPPORT, max_degree), "hubs")
+        kept = M.without_links_of(own, found)
+        snapshot = M.mapping_from_pairs(kept, MIN_SUPPORT) if previous is None else M.update_from_pairs(kept, previous, MIN_SUPPORT)
+        snapshot.write.parquet(W.day_folder(out, "mapping", day))
+        previous = W.read_snapshot(spark, out, day)
+        dated = found.select(F.lit(day).alias("dt"), F.col("id").alias("tag_id"), F.lit(True).alias("hub"))
+        hubs = dated if hubs is None else hubs.unionByName(dated)
+    return (W.read_snapshots(spark, out).join(plain.withColumnRenamed("guid", "unguarded_guid"), ["dt", "tag_id"])
+            .join(hubs, ["dt", "tag_id"], "left")
+            .select("dt", "tag_id", "guid", "unguarded_guid", F.coalesce("hub", F.lit(False)).alias("hub")))
+
+
 def daily_active_guids(spark: SparkSession, root: str) -> DataFrame:
     """Distinct persons and events per day and channel (and over all channels)."""
     return R.daily_active_guids(_all_channel_events(spark, root))

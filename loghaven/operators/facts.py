@@ -13,12 +13,13 @@ events in one place: a bot with millions of cart events costs one partial row pe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loghaven.functions.text import not_blank
 from loghaven.functions.timecols import local_day
 from loghaven.operators.identity import current_guid
+from loghaven.operators.joins import splittable_join
 
 # Event types of the order line's milestones, in pipeline order.
 FAVORITE, ADD_CART, SUBMIT_ORDER = "favorite", "addCart", "submitOrder"
@@ -56,7 +57,7 @@ def order_snapshot(events: DataFrame, mapping: DataFrame, product_key: str = PRO
         F.max("timestamp").alias("last_event_ts"))
     # The first order at or after the first cart event of the same line.
     orders = shop.where(F.col("eventid") == SUBMIT_ORDER).select(*keys, "timestamp")
-    completed = (orders.join(lines.select(*keys, "cart_ts"), keys)
+    completed = (splittable_join(orders, lines.select(*keys, "cart_ts"), keys)
                  .where(F.col("cart_ts").isNull() | (F.col("timestamp") >= F.col("cart_ts")))
                  .groupBy(*keys).agg(F.min("timestamp").alias("order_ts")))
     out = lines.join(completed, keys, "left")
@@ -108,3 +109,33 @@ def sku_funnel_daily(events: DataFrame, mapping: DataFrame, product_key: str = P
         "day", "skuid", "favorite_persons", "cart_persons", "order_persons",
         converted.alias("cart_and_order_persons"), "favorites", "carts", "orders",
         F.when(F.col("cart_persons") > 0, converted / F.col("cart_persons")).alias("cart_to_order_rate"))
+
+
+#: Seconds of a bucket in which one person's touches are put in order.
+TOUCH_BUCKET = 3600
+
+
+def channel_attribution(events: DataFrame, product_key: str = PRODUCT_KEY) -> DataFrame:
+    """One row per order line ``(guid, skuid, order_ts)`` with the channel and promotion channel of the
+    person's earliest and latest event before it (null without one).
+
+    Touches are reduced to one row per person and second first; of the same second the smallest channel,
+    then promotion channel, counts, null last. They are put in order within an hour, and hours are
+    linked by their last touch, so a bot's endless history is never sorted in one task.
+    """
+    nulls_last = F.min(F.struct(F.col("channel").isNull().alias("a"), "channel", F.col("promotion_ch").isNull().alias("b"), "promotion_ch"))
+    touches = (events.groupBy("guid", "timestamp").agg(nulls_last.alias("touch"))
+               .withColumn("bucket", F.floor(F.col("timestamp") / TOUCH_BUCKET)))
+    before = touches.withColumn("last", F.lag("touch").over(Window.partitionBy("guid", "bucket").orderBy("timestamp")))
+    buckets = touches.groupBy("guid", "bucket").agg(F.max_by("touch", "timestamp").alias("closing"), F.min_by("touch", "timestamp").alias("opening"))
+    history = Window.partitionBy("guid").orderBy("bucket")
+    buckets = buckets.select("guid", "bucket", F.lag("closing").over(history).alias("earlier"),
+                             F.first("opening").over(history).alias("first"))
+    orders = (events.where((F.col("eventid") == SUBMIT_ORDER) & F.col("event").getItem(product_key).isNotNull())
+              .select("guid", F.col("event").getItem(product_key).alias("skuid"), "timestamp").distinct())
+    reached = splittable_join(splittable_join(orders, before, ["guid", "timestamp"]), buckets, ["guid", "bucket"])
+    last = F.coalesce("last", "earlier")
+    first = F.when(last.isNotNull(), F.col("first"))  # else the order itself is the first event
+    return reached.select("guid", "skuid", F.col("timestamp").alias("order_ts"),
+                          first["channel"].alias("first_channel"), first["promotion_ch"].alias("first_promotion_ch"),
+                          last["channel"].alias("last_channel"), last["promotion_ch"].alias("last_promotion_ch"))

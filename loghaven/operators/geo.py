@@ -1,9 +1,8 @@
 """Geo dictionaries and area lookups by geohash cell.
 
-The dictionary is reference data (one row per geohash cell after reduction), so the
-lookup is a broadcast left join when its row count is under a checked bound and a
-shuffle join otherwise; events are never multiplied because the dictionary is reduced
-to one row per cell first. Both inputs must use the same datum; nothing is converted.
+The dictionary is reduced to one row per geohash cell before the lookup, so events are never
+multiplied. Callers store the reduced dictionary once; Spark then knows its size and sends it to
+every task only when it is small. Both inputs must use the same datum; nothing is converted.
 """
 
 from __future__ import annotations
@@ -14,24 +13,6 @@ from pyspark.sql import functions as F
 from loghaven.functions.geohash import with_geohash
 from loghaven.schemas import UNKNOWN
 
-# Largest dictionary that is shipped to every task instead of shuffling the events.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
-                      known_small: bool | None = None) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the
-    table is unexpectedly large; beyond the bound the join falls back to a shuffle.
-    A caller that has already checked the table passes ``known_small``.
-    """
-    if known_small is not None:
-        return F.broadcast(df) if known_small else df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def geo_dictionary(areas: DataFrame, precision: int = 5, lat: str = "bd09_lat",
                    lng: str = "bd09_lng", key: str = "area_id") -> DataFrame:
@@ -61,7 +42,7 @@ def dedupe_dictionary(dictionary: DataFrame, key: str = "geo",
 
 def enrich_geo(events: DataFrame, dictionary: DataFrame, precision: int = 5,
                unknown: str = UNKNOWN, lat: str = "latitude", lng: str = "longitude",
-               keep_geo: bool = False, known_small: bool | None = None) -> DataFrame:
+               keep_geo: bool = False) -> DataFrame:
     """Left lookup of province, city and district by the event's exact geohash cell.
 
     ``dictionary`` must hold one row per ``geo`` (see :func:`dedupe_dictionary`). A miss
@@ -69,7 +50,7 @@ def enrich_geo(events: DataFrame, dictionary: DataFrame, precision: int = 5,
     """
     cells = dictionary.select("geo", "province", "city", "district")
     with_geo = with_geohash(events, lat, lng, precision)
-    joined = with_geo.join(bounded_broadcast(cells, known_small=known_small), on="geo", how="left")
+    joined = with_geo.join(cells, on="geo", how="left")
     out = joined.select(*[c for c in with_geo.columns],
                         *[F.coalesce(F.col(c), F.lit(unknown)).alias(c)
                           for c in ("province", "city", "district")])
@@ -84,11 +65,11 @@ def trade_area_dictionary(areas: DataFrame, precision: int = 6, unknown: str = U
 
 
 def enrich_business_area(events: DataFrame, dictionary: DataFrame, precision: int = 6,
-                         unknown: str = UNKNOWN, known_small: bool | None = None) -> DataFrame:
+                         unknown: str = UNKNOWN) -> DataFrame:
     """Add ``geo6`` and the business district of that exact cell (``unknown`` on a miss)."""
     cells = dictionary.select(F.col("geo").alias("geo6"), "trade_area")
     with_geo = with_geohash(events, "latitude", "longitude", precision, "geo6")
-    joined = with_geo.join(bounded_broadcast(cells, known_small=known_small), on="geo6", how="left")
+    joined = with_geo.join(cells, on="geo6", how="left")
     return joined.select(*with_geo.columns,
                          F.coalesce(F.col("trade_area"), F.lit(unknown)).alias("trade_area"))
 
@@ -114,8 +95,3 @@ def geo_cell_conflicts(dictionary: DataFrame, unknown: str = UNKNOWN) -> DataFra
     return (per_triple.groupBy("geo")
             .agg(F.count(F.lit(1)).alias("areas"), F.sum("n").alias("points"))
             .where(F.col("areas") > 1))
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows

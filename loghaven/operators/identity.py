@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loghaven import schemas
 from loghaven.functions.hashing import HASH32, tag_id
 from loghaven.functions.text import tag_or_null
+from loghaven.operators.joins import splittable_join
 
 
 def mapping_to_graph(mapping: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def inherit_guid(components: DataFrame, previous: DataFrame) -> DataFrame:
     prev = previous.select(F.col("tag_id").alias("id"), F.col("guid"))
     old = (components.join(prev, "id")
            .groupBy("component").agg(F.min("guid").alias("old_guid")))
-    return (components.join(old, "component", "left")
+    return (splittable_join(components, old, "component", "left")
             .select(F.col("id").alias("tag_id"),
                     F.coalesce("old_guid", "component").alias("guid")))
 

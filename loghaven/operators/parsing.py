@@ -61,14 +61,12 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # common subexpressions); a filter on a generator's output stays above it, so each
     # line is parsed exactly once.
     parsed = lines.select("*", F.inline(F.array(F.struct(doc.alias(DOC)))))
-    corrupt = F.col(f"{DOC}.{schemas.CORRUPT_COLUMN}")
-    # A corrupt record is either invalid JSON or a section of the wrong type; only
-    # the rare corrupt rows pay for the second check.
-    valid_json = F.when(corrupt.isNull(), F.lit(True)).otherwise(
-        F.call_function("json_object_keys", F.col(line_col)).isNotNull())
+    # The parser stops after the first object of a line. Put in brackets, the line must be
+    # an array of exactly one element; that scan builds no values.
+    single = F.json_array_length(F.concat(F.lit("["), F.col(line_col), F.lit("]"))) == 1
     is_object = (F.col(DOC).isNotNull()
                  & F.coalesce(F.col(line_col).rlike(_OBJECT_SHAPE), F.lit(False))
-                 & valid_json)
+                 & F.coalesce(single, F.lit(False)))
     return parsed.withColumn("is_object", is_object)
 
 
@@ -76,9 +74,21 @@ def _d(path: str) -> Column:
     return F.col(f"{DOC}.{path}")
 
 
+def last_value_wins(event: Column) -> Column:
+    """A parsed JSON object as a map without repeated keys: of a key's values the last one stays,
+    whatever the session's setting for repeated map keys."""
+    entries = F.map_entries(event)
+    last = F.filter(entries, lambda x, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)),
+                                                    lambda y: y["key"] == x["key"]))
+    unique = F.size(F.array_distinct(F.map_keys(event))) == F.size(event)
+    return F.when(event.isNull() | unique, event).otherwise(F.map_from_entries(last))
+
+
 def field(name: str) -> Column:
     """The raw text leaf for a flat column name."""
-    if name in ("eventid", "timestamp", "event"):
+    if name == "event":
+        return last_value_wins(_d(name))
+    if name in ("eventid", "timestamp"):
         return _d(name)
     if name in ("uid", "sessionId"):
         return _d(f"user.{name}")
@@ -184,7 +194,7 @@ def extract_event_properties(lines: DataFrame) -> DataFrame:
     parsed = parse_lines(numbered)
     objects = parsed.where(F.col("is_object") & _d("event").isNotNull())
     return (objects.select("dt", "channel", "line_no",
-                           F.explode(_d("event")).alias("key", "value")))
+                           F.explode(field("event")).alias("key", "value")))
 
 
 def id_tags(fields=schemas.TAG_FIELDS, ignore: tuple[str, ...] = ("null",)) -> Column:

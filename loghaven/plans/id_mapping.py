@@ -64,6 +64,20 @@ def hub_ids(pairs: DataFrame, max_degree: int) -> DataFrame:
     return tag_degrees(pairs).where(F.col("degree") > max_degree).select("id")
 
 
+def strong_hubs(pairs: DataFrame, min_support: int, max_degree: int) -> DataFrame:
+    """Ids that at least ``min_support`` lines each link to more than ``max_degree`` other ids."""
+    links = pairs.where((F.col("kind") == 1) & (F.col("support") >= min_support))
+    return (links.select(F.col("a").alias("id")).unionByName(links.select(F.col("b").alias("id")))
+            .groupBy("id").count().where(F.col("count") > max_degree).select("id"))
+
+
+def without_links_of(pairs: DataFrame, hubs: DataFrame) -> DataFrame:
+    """A pair table without the links of ``hubs``; their vertex rows stay."""
+    links = (pairs.where(F.col("kind") == 1).join(hubs.select(F.col("id").alias("a")), "a", "left_anti")
+             .join(hubs.select(F.col("id").alias("b")), "b", "left_anti"))
+    return pairs.where(F.col("kind") == 0).unionByName(links.select(*pairs.columns))
+
+
 def graph_of(pairs: DataFrame, min_support: int = 3,
              max_degree: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Vertices ``(id, tag)`` and frequent edges ``(src, dst, support)`` of a pair table.

@@ -2,7 +2,7 @@
 
 Events are filtered first (rejects, then events with no guid) so the joins only see
 rows that survive. The guid lookup shuffles events at most once, by identifier tuple;
-the area lookup is a broadcast of the bounded geo dictionary. Steps run per day or,
+the area lookup joins the stored geo dictionary. Steps run per day or,
 with ``by=("dt",)``, over many days at once against each day's own snapshot.
 """
 
@@ -21,32 +21,30 @@ from loghaven.sources.sinks import write_day_partition
 
 
 def preprocess_events(lines: DataFrame, geo_dict: DataFrame, mapping: DataFrame,
-                      key: str = HASH32, by=(), precision: int = 5,
-                      dict_small: bool | None = None) -> DataFrame:
+                      key: str = HASH32, by=(), precision: int = 5) -> DataFrame:
     """Valid events with ``guid`` and area, unmapped events dropped.
 
     Keeps ``dt`` and ``channel`` in front of the event columns. ``mapping`` is one
     snapshot, or with ``by`` a table of snapshots keyed by those columns.
-    ``dict_small`` passes an earlier size check of ``geo_dict`` (see ``geo.is_small``).
     """
     events = valid_events(lines)
     with_guid = drop_unmapped(backfill_guid(events, mapping, key=key, by=by))
-    enriched = enrich_geo(with_guid, geo_dict, precision=precision, known_small=dict_small)
+    enriched = enrich_geo(with_guid, geo_dict, precision=precision)
     return enriched.select("dt", "channel", *schemas.EVENT_COLUMNS)
 
 
 def preprocess_app_log(lines: DataFrame, geo_dict: DataFrame, mapping: DataFrame,
-                       key: str = HASH32, by=(), dict_small: bool | None = None) -> DataFrame:
+                       key: str = HASH32, by=()) -> DataFrame:
     """The processed app events of ``lines`` (29 columns, plus ``dt``)."""
     app = lines.where(F.col("channel") == "app")
-    return preprocess_events(app, geo_dict, mapping, key, by, dict_small=dict_small).drop("channel")
+    return preprocess_events(app, geo_dict, mapping, key, by).drop("channel")
 
 
 def preprocess_all_channels(lines: DataFrame, geo_dict: DataFrame, mapping: DataFrame,
-                            key: str = HASH32, by=(), dict_small: bool | None = None) -> DataFrame:
+                            key: str = HASH32, by=()) -> DataFrame:
     """Processed events of every channel with one page key name (``pageid``) and
     timestamps in whole epoch seconds."""
-    events = preprocess_events(lines, geo_dict, mapping, key, by, dict_small=dict_small)
+    events = preprocess_events(lines, geo_dict, mapping, key, by)
     events = normalize_field_names(events).withColumn("timestamp", epoch_seconds())
     return events.select("dt", "guid", "channel", *schemas.EVENT_COLUMNS[1:])
 

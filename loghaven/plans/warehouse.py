@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from loghaven import schemas
 from loghaven.functions.hashing import HASH32
-from loghaven.operators.geo import dedupe_dictionary, geo_dictionary, is_small
+from loghaven.operators.geo import dedupe_dictionary, geo_dictionary
 from loghaven.operators.graph import checkpoint
 from loghaven.plans.id_mapping import mapping_from_pairs, pair_table, update_from_pairs
 from loghaven.plans.preprocess import preprocess_app_log
-from loghaven.sources.storage import fresh_path, path_exists, remove_path
+from loghaven.sources.storage import folder_names, fresh_path, path_exists, remove_path
 
 
 def _day_text(day) -> str:
@@ -59,26 +59,36 @@ def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return df.select(F.col("dt").cast("date").alias("dt"), "tag_id", "guid")
 
 
+def latest_stored_day(spark: SparkSession, root: str, before) -> str | None:
+    """The latest day before ``before`` whose mapping snapshot is complete."""
+    days = [name.removeprefix("dt=") for name in folder_names(spark, f"{root.rstrip('/')}/mapping") if name.startswith("dt=")]
+    return next((d for d in reversed(days) if d < _day_text(before) and is_complete(spark, day_folder(root, "mapping", d))), None)
+
+
 def _write_snapshot(spark: SparkSession, lines: DataFrame, root: str, days: list, i: int,
                     min_support: int, key: str, max_degree: int | None,
-                    pairs: DataFrame | None = None) -> bool:
-    """Write the snapshot of ``days[i]`` unless it is complete; True when written.
+                    pairs: DataFrame | None = None, replace: bool = False) -> bool:
+    """Write the snapshot of ``days[i]`` unless it is complete (or ``replace``); True when written.
+
+    It continues the snapshot of the day before in ``days``, the first one that of the latest
+    earlier day stored under ``root``, if any.
 
     ``pairs`` is a stored pair table of many days (``dt`` column); without it the
     day's pair table is built from ``lines``.
     """
     folder = day_folder(root, "mapping", days[i])
-    if is_complete(spark, folder):
+    if is_complete(spark, folder) and not replace:
         return False
+    before = days[i - 1] if i else latest_stored_day(spark, root, days[0])
     day = F.lit(_day_text(days[i])).cast("date")
     if pairs is None:
         day_pairs = pair_table(lines.where(F.col("dt") == day), key)
     else:
         day_pairs = pairs.where(F.col("dt") == day).drop("dt")
-    if i == 0:
+    if before is None:
         snapshot = mapping_from_pairs(day_pairs, min_support, max_degree=max_degree)
     else:
-        snapshot = update_from_pairs(day_pairs, read_snapshot(spark, root, days[i - 1]),
+        snapshot = update_from_pairs(day_pairs, read_snapshot(spark, root, before),
                                      min_support, max_degree=max_degree)
     snapshot.write.mode("overwrite").parquet(folder)
     return True
@@ -101,8 +111,8 @@ def run_mapping_days(spark: SparkSession, lines: DataFrame, root: str, days: Ite
                      max_degree: int | None = None) -> list:
     """Write one mapping snapshot per day, in order, skipping complete days.
 
-    The first day of ``days`` starts a new mapping; every later day merges into the
-    snapshot of the day before it. Returns the days written in this call.
+    Every day merges into the snapshot of the day before it, the first of ``days`` into the latest
+    stored one; without any it starts a new mapping. Returns the days written in this call.
     """
     days = list(days)
     return [day for i, day in enumerate(days)
@@ -111,13 +121,18 @@ def run_mapping_days(spark: SparkSession, lines: DataFrame, root: str, days: Ite
 
 def rebuild_warehouse_range(spark: SparkSession, lines: DataFrame, areas: DataFrame, root: str,
                             first=None, last=None, min_support: int = 3,
-                            key: str = HASH32, max_degree: int | None = None) -> DataFrame:
+                            key: str = HASH32, max_degree: int | None = None,
+                            replace: bool = False) -> DataFrame:
     """Build the geo dictionary, then for each day in order its mapping snapshot and its
     partition of processed app events; returns all written events with ``dt``.
 
     ``first`` and ``last`` default to the range of ``dt`` in ``lines``. ``max_degree``
     keeps each day's hub tags out of the mapping (see ``id_mapping.hub_ids``).
 
+    A range that starts after a stored day continues that day's snapshot, so the nightly run is
+    ``first=today``. ``replace`` redoes days that are already complete, for input that was delivered
+    again; later days build on them, so leave ``last`` open then.
+
     A day's events need only that day's snapshot, so they are written by one
     background worker while the next day's snapshot is built: snapshots and event
     partitions are each written strictly in day order, and the cluster works on two
@@ -129,21 +144,19 @@ def rebuild_warehouse_range(spark: SparkSession, lines: DataFrame, areas: DataFr
     dict_path = f"{root.rstrip('/')}/geo_dictionary"
     write_geo_dictionary(areas, dict_path)
     cells = checkpoint(dedupe_dictionary(spark.read.schema(schemas.GEO_DICTIONARY).parquet(dict_path)))
-    small = is_small(cells)
 
     def write_events(day) -> None:
         day_lines = lines.where(F.col("dt") == F.lit(_day_text(day)).cast("date"))
-        events = preprocess_app_log(day_lines, cells, read_snapshot(spark, root, day), key,
-                                    dict_small=small)
+        events = preprocess_app_log(day_lines, cells, read_snapshot(spark, root, day), key)
         events.drop("dt").write.mode("overwrite").parquet(day_folder(root, "events", day))
 
-    missing = [d for d in days if not is_complete(spark, day_folder(root, "mapping", d))]
+    missing = [d for d in days if replace or not is_complete(spark, day_folder(root, "mapping", d))]
     pairs, pairs_path = store_pair_tables(spark, lines, missing, key) if missing else (None, None)
     with ThreadPoolExecutor(max_workers=1) as writer:
         pending = []
         for i, day in enumerate(days):
-            _write_snapshot(spark, lines, root, days, i, min_support, key, max_degree, pairs)
-            if not is_complete(spark, day_folder(root, "events", day)):
+            _write_snapshot(spark, lines, root, days, i, min_support, key, max_degree, pairs, replace)
+            if replace or not is_complete(spark, day_folder(root, "events", day)):
                 pending.append(writer.submit(write_events, day))
         for job in pending:
             job.result()
@@ -163,5 +176,14 @@ def read_events(spark: SparkSession, root: str, days: Iterable | None = None) ->
     return df.select("dt", *schemas.EVENT_COLUMNS)
 
 
+def person_counts(spark: SparkSession, root: str, days: Iterable) -> DataFrame:
+    """``dt, guid, tags, events`` for each person of each day's snapshot: the number of tags, and of
+    event rows written that day."""
+    days = [F.lit(_day_text(d)).cast("date") for d in days]
+    tags = read_snapshots(spark, root).where(F.col("dt").isin(days)).groupBy("dt", "guid").agg(F.count("*").alias("tags"))
+    events = read_events(spark, root).where(F.col("dt").isin(days)).groupBy("dt", "guid").agg(F.count("*").alias("events"))
+    return tags.join(events, ["dt", "guid"], "left").select("dt", "guid", "tags", F.coalesce("events", F.lit(0)).alias("events"))
+
+
 def _as_date(d):
     return _dt.date.fromisoformat(d) if isinstance(d, str) else d

@@ -27,7 +27,8 @@ def read_dictionary(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 def write_day_partitions(df: DataFrame, root: str, partition_col: str = "dt") -> None:
     """Write rows under ``root/<partition_col>=<value>``, replacing only the partitions
-    present in ``df`` (dynamic partition overwrite); other days are untouched."""
+    present in ``df`` (dynamic partition overwrite); other days are untouched. To redo a
+    day that may have lost all its rows, use :func:`write_day_partition`."""
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
@@ -35,9 +36,10 @@ def write_day_partitions(df: DataFrame, root: str, partition_col: str = "dt") ->
 
 
 def write_day_partition(df: DataFrame, root: str, day) -> None:
-    """Write one day's rows as partition ``dt=day`` of ``root``, replacing that day only."""
-    rows = df.drop("dt") if "dt" in df.columns else df
-    write_day_partitions(rows.withColumn("dt", F.lit(day).cast("date")), root)
+    """Write one day's rows as partition ``dt=day`` of ``root``, replacing that day only; without rows
+    the day becomes empty."""
+    day = day if isinstance(day, str) else day.isoformat()
+    df.drop("dt").write.mode("overwrite").parquet(f"{root.rstrip('/')}/dt={day}")
 
 
 def read_day_partitions(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:

@@ -60,6 +60,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def table_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when files under ``path`` are added, removed or replaced."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary, newest, folders = fs.getContentSummary(hpath), 0, [hpath]
+    while folders:
+        for status in fs.listStatus(folders.pop()):
+            newest = max(newest, status.getModificationTime())
+            if status.isDirectory():
+                folders.append(status.getPath())
+    return f"{summary.getLength()}-{summary.getFileCount()}-{newest}"
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder, sorted; none when it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (used to record that a step completed)."""
     jvm = spark.sparkContext._jvm

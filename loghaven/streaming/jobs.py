@@ -5,8 +5,8 @@ landing in a folder per day. Every query keeps its progress and state in a check
 location, so a stopped query restarted from it neither loses nor repeats input.
 
 * :func:`start_preprocess` runs the batch preprocessing on each micro-batch
-  (``foreachBatch``) and writes each batch's rows under a folder keyed by the batch id,
-  replacing it on a replay, so a retried batch is written once.
+  (``foreachBatch``) and writes each batch's rows under its days, in folders keyed by the
+  batch id that a replay replaces, so a retried batch is written once.
 * :func:`start_reject_monitor` keeps running counts per day, channel and reason.
 * :func:`start_dedupe` drops repeated lines, keeping seen-line state for one day.
 * :func:`start_window_counts` counts valid events per event-time window and emits each
@@ -43,13 +43,16 @@ def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
 def start_preprocess(lines: DataFrame, geo_cells: DataFrame, snapshots: DataFrame, out: str,
                      checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Preprocess app lines continuously; ``snapshots`` is ``(dt, tag_id, guid)`` so each
-    line uses the mapping of its own day. Output rows go to ``out/batch=<id>/dt=<day>``."""
-    geo_cells = F.broadcast(geo_cells)
+    line uses the mapping of its own day. Output rows go to ``out/dt=<day>/batch=<id>``.
+
+    Both tables are read again for every batch, so they should be stored ones: then only
+    the snapshots of the batch's days are read, and Spark knows the dictionary's size."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        events = preprocess_app_log(batch, geo_cells, snapshots, by=("dt",), dict_small=True)
-        (events.write.mode("overwrite").partitionBy("dt")
-         .parquet(f"{out}/batch={batch_id}"))
+        days = [F.lit(r[0]) for r in batch.select("dt").distinct().collect()]
+        events = preprocess_app_log(batch, geo_cells, snapshots.where(F.col("dt").isin(days)), by=("dt",))
+        (events.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "batch").parquet(out))
 
     writer = (lines.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -78,10 +81,11 @@ def start_reject_monitor(lines: DataFrame, out: str, checkpoint: str,
 
 def start_dedupe(lines: DataFrame, out: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Append each distinct (dt, channel, line) once to Parquet under ``out``. The
-    watermark on the day drops a day's seen-line state once a later day arrives."""
+    """Append each distinct (dt, channel, line) once to Parquet under ``out``. A day
+    may arrive in any number of files: the watermark stays one day behind the newest, so a
+    day's lines are taken, and its seen-line state is kept, until the day after next arrives."""
     keyed = lines.withColumn("day_start", F.col("dt").cast("timestamp"))
-    distinct = (keyed.withWatermark("day_start", "0 seconds")
+    distinct = (keyed.withWatermark("day_start", "1 day")
                 .dropDuplicates(["day_start", "dt", "channel", "line"])
                 .select("dt", "channel", "line"))
     return (distinct.writeStream.format("parquet").outputMode("append")
