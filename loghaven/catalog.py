@@ -2,7 +2,7 @@
 
 Each function takes a ``SparkSession`` and the folder holding the input tables
 (``log_lines``, ``area_points``, ``trade_areas``, ``contact_lines``,
-``member_changes``, ``poi_places`` as ``<name>.parquet``) and returns a DataFrame.
+``member_changes``, ``poi_places``, ``order_events`` as ``<name>.parquet``) and returns a DataFrame.
 Jobs that need daily mapping snapshots share one resumable warehouse build per input
 folder, stored under the session's checkpoint folder, so the sequential part (one
 snapshot per day) runs once per application.
@@ -30,6 +30,7 @@ from loghaven.operators import recommend as REC
 from loghaven.operators import reports as R
 from loghaven.plans import id_mapping as M
 from loghaven.plans import preprocess as PP
+from loghaven.plans import topics as T
 from loghaven.plans import warehouse as W
 from loghaven.sources import sinks
 from loghaven.sources.areas import scan_area_table as _scan_areas
@@ -414,10 +415,9 @@ HUB_DEGREE = 25
 
 
 def giant_component_guard(spark: SparkSession, root: str, max_degree: int = HUB_DEGREE) -> DataFrame:
-    """Tags of the first day with their degree, hub flag, guid with hubs kept out of
-    the mapping, and guid without that guard."""
-    day = _days(spark, root)[0]
-    return M.hub_guard_report(_day_lines(spark, root, day), MIN_SUPPORT, max_degree)
+    """Tags of every day with their degree that day, hub flag, guid by that day's lines alone with
+    hubs kept out, and guid without that guard."""
+    return M.hub_guard_report(_lines(spark, root), MIN_SUPPORT, max_degree)
 
 
 def component_size_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -637,9 +637,34 @@ def page_recommendations(spark: SparkSession, root: str, k: int = 5) -> DataFram
     return REC.recommend_pages(_all_channel_events(spark, root), _final_mapping(spark, root), k)
 
 
+def product_interest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """One row per person and product with favourite, cart and order milestones from the logs."""
+    return FACTS.product_interest(_all_channel_events(spark, root), _final_mapping(spark, root))
+
+
+def _order_lines(spark: SparkSession, root: str) -> DataFrame:
+    return FACTS.order_lines(read_table(spark, root, "order_events"), _final_mapping(spark, root))
+
+
 def accumulating_order_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """One row per person and product with favourite, cart and order milestones."""
-    return FACTS.order_snapshot(_all_channel_events(spark, root), _final_mapping(spark, root))
+    """One row per order line with the time of every milestone from favourite to refund."""
+    return FACTS.accumulating_order_snapshot(_order_lines(spark, root), _all_channel_events(spark, root),
+                                             _final_mapping(spark, root))
+
+
+def person_topic_table(spark: SparkSession, root: str) -> DataFrame:
+    """The topic table of persons: built for the days before the last one, then updated with that day."""
+    days, out = _days(spark, root), fresh_path(spark, "topics")
+    events, orders = _all_channel_events(spark, root), _order_lines(spark, root)
+    for part in (days[:-1], days[-1:]):
+        if part:
+            table = T.update_person_topics(spark, out, events, _snapshot(spark, root, part[-1]), orders, part)
+    return table
+
+
+def operations_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Events, sessions and persons for every combination of day, channel, province and event type."""
+    return R.operations_cube(ID.current_guid(_all_channel_events(spark, root), _final_mapping(spark, root)))
 
 
 def sku_funnel_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,9 @@
-"""Accumulating-snapshot fact of order lines, built from shopping events.
+"""Facts of shopping: order lines, interest in products, a daily funnel and channel attribution.
 
-An order line is one person's interest in one product (``skuid``): it is opened by its
+An order line (one product of one order) comes from the shop's feed of order events and carries
+the time of every milestone reached so far, see :func:`order_lines`.
+
+A product interest is one person's history with one product (``skuid``): it is opened by its
 first ``favorite``, ``addCart`` or ``submitOrder`` event and completed by the first
 ``submitOrder`` at or after the first ``addCart`` (or by the first ``submitOrder`` when
 the product was never put in the cart). Each row carries the time and local day of every milestone reached so far,
@@ -16,8 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loghaven.functions.hashing import HASH32, tag_id
 from loghaven.functions.text import not_blank
-from loghaven.functions.timecols import local_day
+from loghaven.functions.timecols import local_day, local_wall_time
 from loghaven.operators.identity import current_guid
 from loghaven.operators.joins import splittable_join
 
@@ -44,7 +48,7 @@ def _count(kind: str):
     return F.count(F.when(F.col("eventid") == kind, 1))
 
 
-def order_snapshot(events: DataFrame, mapping: DataFrame, product_key: str = PRODUCT_KEY) -> DataFrame:
+def product_interest(events: DataFrame, mapping: DataFrame, product_key: str = PRODUCT_KEY) -> DataFrame:
     """One row per (current guid, skuid) with milestone times (epoch seconds), local
     days, counts, latest price, lags and ``status`` (ordered, in_cart or favorited)."""
     shop = current_guid(shopping_events(events, product_key), mapping)
@@ -73,6 +77,54 @@ def order_snapshot(events: DataFrame, mapping: DataFrame, product_key: str = PRO
         "favorites", "carts", "orders", "last_price", "last_event_ts")
 
 
+#: Statuses of an order line, in the order in which they are normally reached.
+ORDER_STATUSES = ("created", "paid", "shipped", "delivered", "cancelled", "refunded")
+
+
+def order_lines(order_events: DataFrame, mapping: DataFrame, key: str = HASH32) -> DataFrame:
+    """One row per order line ``(order_id, skuid)``: its member and that member's guid (null when the
+    member never logged in), the first time of each status, the status reached last and the amount.
+
+    Events may come in any order and more than once. Of two statuses reached at the same time the later
+    one in :data:`ORDER_STATUSES` counts.
+    """
+    step = F.array_position(F.array(*map(F.lit, ORDER_STATUSES)), F.col("status"))
+    lines = order_events.groupBy("order_id", "skuid").agg(
+        F.min("user_id").alias("user_id"), F.max("amount_fen").alias("amount_fen"),
+        F.max_by("status", F.struct("event_time", step)).alias("last_status"),
+        *(F.min(F.when(F.col("status") == s, F.col("event_time"))).alias(f"{s}_at") for s in ORDER_STATUSES))
+    tagged = lines.withColumn("tag_id", tag_id(F.concat(F.lit("u"), F.col("user_id").cast("string")), key))
+    return (tagged.join(mapping.select("tag_id", "guid"), "tag_id", "left")
+            .select("order_id", "skuid", "user_id", "guid", F.col("last_status").alias("status"), "amount_fen",
+                    *(f"{s}_at" for s in ORDER_STATUSES)))
+
+
+def accumulating_order_snapshot(orders: DataFrame, events: DataFrame, mapping: DataFrame,
+                                product_key: str = PRODUCT_KEY) -> DataFrame:
+    """The order lines of :func:`order_lines` with the steps that led to them, and the seconds from one
+    milestone to the next.
+
+    ``favorite_at`` and ``cart_at`` are the local times at which the person first favourited the product
+    and first put it in the cart; they are null when that happened after the order was opened.
+    """
+    steps = (current_guid(shopping_events(events, product_key), mapping).groupBy("guid", "skuid")
+             .agg(_first(FAVORITE).alias("favorite_ts"), _first(ADD_CART).alias("cart_ts")))
+    opened = F.least(*(f"{s}_at" for s in ORDER_STATUSES))
+
+    def before_order(seconds: str):
+        at = local_wall_time(F.col(seconds))
+        return F.when(at <= opened, at)
+
+    def lag(first: str, then: str):
+        return F.timestamp_diff("SECOND", F.col(f"{first}_at"), F.col(f"{then}_at")).alias(f"{first}_to_{then}_sec")
+
+    return splittable_join(orders, steps, ["guid", "skuid"], "left").select(
+        "order_id", "skuid", "user_id", "guid", "status", "amount_fen",
+        before_order("favorite_ts").alias("favorite_at"), before_order("cart_ts").alias("cart_at"),
+        *(f"{s}_at" for s in ORDER_STATUSES),
+        lag("created", "paid"), lag("paid", "shipped"), lag("shipped", "delivered"))
+
+
 def sku_funnel_daily(events: DataFrame, mapping: DataFrame, product_key: str = PRODUCT_KEY) -> DataFrame:
     """Periodic snapshot of the shopping funnel: per local event day and product, the
     distinct persons (current guids) who favourited, carted and ordered it that day,

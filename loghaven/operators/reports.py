@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loghaven.functions.hashing import HASH32, tag_id
 from loghaven.functions.text import not_blank
+from loghaven.operators.graph import checkpoint
 from loghaven.schemas import UNKNOWN
 
 
@@ -204,3 +205,21 @@ def component_sizes(mapping: DataFrame) -> DataFrame:
     """How many guids have exactly ``size`` tags."""
     sizes = mapping.groupBy("guid").agg(F.count(F.lit(1)).alias("size"))
     return sizes.groupBy("size").agg(F.count(F.lit(1)).alias("guids"))
+
+
+def operations_cube(events: DataFrame, dimensions=("dt", "channel", "province", "eventid")) -> DataFrame:
+    """Events, distinct sessions and distinct persons for every combination of values of every subset of
+    ``dimensions``; a dimension that a row does not tell apart is null.
+
+    Events are first reduced to one stored row per combination, session and person. Each measure then
+    expands only what it counts, and repeats within a task are merged before they move.
+    """
+    dimensions = list(dimensions)
+    cells = checkpoint(events.groupBy(*dimensions, "sessionId", "guid").agg(F.count(F.lit(1)).alias("n")), "cube-cells")
+    totals = cells.groupBy(*dimensions).agg(F.sum("n").alias("n")).cube(*dimensions).agg(F.sum("n").alias("events"))
+    sessions = cells.select(*dimensions, "sessionId").distinct().cube(*dimensions).agg(F.count_distinct("sessionId").alias("sessions"))
+    persons = cells.select(*dimensions, "guid").distinct().cube(*dimensions).agg(F.count_distinct("guid").alias("persons"))
+    measures = ("events", "sessions", "persons")
+    # Grouping treats nulls as equal, which a join on the dimensions would not.
+    merged = totals.unionByName(sessions, allowMissingColumns=True).unionByName(persons, allowMissingColumns=True)
+    return merged.groupBy(*dimensions).agg(*(F.max(m).alias(m) for m in measures))

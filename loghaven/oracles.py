@@ -427,26 +427,29 @@ SELECT texts.dt, texts.tag, deg.degree, texts.lines
 FROM texts JOIN deg ON texts.dt = deg.dt AND {_java_hash("texts.tag")} = deg.id
 """
 
-# The first day's tags with their raw degree (distinct tags shared a line with), a hub
-# flag above 25, the guid with hubs left out of the graph and the guid without that.
-FIRST_DAY_HUB_GUARD = _recursive(_FIRST_DAY_MAPPING + _FIRST_DAY_TAG_TEXTS + """
-, day_pairs AS (SELECT DISTINCT src, dst FROM pairs WHERE dt = (SELECT d FROM first_day)),
-raw_deg AS (
-  SELECT id, count(*) AS degree
-  FROM (SELECT src AS id FROM day_pairs UNION ALL SELECT dst FROM day_pairs) GROUP BY id
-), hubs AS (SELECT id FROM raw_deg WHERE degree > 25),
-kept_links AS (
-  SELECT src, dst FROM both_ways
-  WHERE src NOT IN (SELECT id FROM hubs) AND dst NOT IN (SELECT id FROM hubs)
-), guarded(id, r) AS (
-  SELECT id, id FROM vertices WHERE id NOT IN (SELECT id FROM hubs)
+# Every day's tags with their raw degree (distinct tags shared a line with), a hub flag above
+# 25, the guid with hubs left out of the day's graph and the guid without that.
+DAILY_HUB_GUARD = _recursive(_LINE_IDS + f"""
+, day_tags AS (
+  SELECT dt, {_java_hash("tag")} AS id, min(tag) AS tag FROM (SELECT dt, unnest(tags) AS tag FROM t) GROUP BY ALL
+), both_ways AS (
+  SELECT dt, src, dst, count(*) AS support FROM (SELECT * FROM pairs UNION ALL SELECT dt, dst, src FROM pairs) GROUP BY ALL
+), raw_deg AS (SELECT dt, src AS id, count(*) AS degree FROM both_ways GROUP BY ALL),
+hubs AS (SELECT dt, id FROM raw_deg WHERE degree > 25),
+links AS (SELECT dt, src, dst FROM both_ways WHERE support >= 3),
+kept_links AS (SELECT * FROM links WHERE (dt, src) NOT IN (FROM hubs) AND (dt, dst) NOT IN (FROM hubs)),
+plain(dt, id, r) AS (
+  SELECT dt, id, id FROM day_tags
   UNION
-  SELECT guarded.id, kept_links.dst FROM guarded JOIN kept_links ON guarded.r = kept_links.src
-), guarded_mapping AS (SELECT id, min(r) AS guid FROM guarded GROUP BY id)
-SELECT v.id AS tag_id, day_texts.tag, coalesce(raw_deg.degree, 0) AS degree,
-       coalesce(raw_deg.degree, 0) > 25 AS is_hub, guarded_mapping.guid, mapping.guid AS unguarded_guid
-FROM vertices v LEFT JOIN day_texts USING (id) LEFT JOIN raw_deg USING (id)
-     LEFT JOIN guarded_mapping USING (id) LEFT JOIN mapping ON mapping.tag_id = v.id
+  SELECT plain.dt, plain.id, links.dst FROM plain JOIN links ON plain.dt = links.dt AND plain.r = links.src
+), guarded(dt, id, r) AS (
+  SELECT dt, id, id FROM day_tags WHERE (dt, id) NOT IN (FROM hubs)
+  UNION
+  SELECT guarded.dt, guarded.id, kept_links.dst FROM guarded JOIN kept_links ON guarded.dt = kept_links.dt AND guarded.r = kept_links.src
+), guarded_guids AS (SELECT dt, id, min(r) AS guid FROM guarded GROUP BY ALL),
+plain_guids AS (SELECT dt, id, min(r) AS unguarded_guid FROM plain GROUP BY ALL)
+SELECT dt, id AS tag_id, tag, coalesce(degree, 0) AS degree, coalesce(degree, 0) > 25 AS is_hub, guid, unguarded_guid
+FROM day_tags LEFT JOIN raw_deg USING (dt, id) LEFT JOIN guarded_guids USING (dt, id) LEFT JOIN plain_guids USING (dt, id)
 """)
 
 _CONTACT_CHAIN = _CONTACT_FIELDS + f"""
@@ -629,7 +632,7 @@ ORACLE_SQL: dict[str, str] = {
     "mapping_to_graph": FIRST_DAY_STAR_EDGES,
     "build_graph": FIRST_DAY_GRAPH_VERTICES,
     "hub_identifier_report": HUB_TAGS_PER_DAY,
-    "giant_component_guard": FIRST_DAY_HUB_GUARD,
+    "giant_component_guard": DAILY_HUB_GUARD,
     "resolve_contact_records": CONTACT_RECORD_GROUPS,
     "label_records": CONTACT_RECORD_LABELS,
     "hash_collision_report": TAG_IDS_WITH_SEVERAL_TEXTS,

@@ -195,20 +195,22 @@ def update_from_pairs(pairs: DataFrame, previous: DataFrame, min_support: int =
 
 def hub_guard_report(lines: DataFrame, min_support: int = 3, max_degree: int = 25,
                      key: str = HASH32, ignore: tuple[str, ...] = ("null",)) -> DataFrame:
-    """Every tag of some lines with its degree, whether it is a hub, its guid with hubs
+    """Every tag of each day's lines with its degree, whether it is a hub, its guid with hubs
     kept out (null for a hub) and its guid without the guard (``unguarded_guid``).
 
     Tags whose ``unguarded_guid`` is shared but whose ``guid`` differs are strangers
-    that a hub would have merged. Both labellings come from one pair table.
+    that a hub would have merged. A day's lines are judged alone, without earlier mappings. So the
+    days are separate parts of one graph, whose ids hold the day, and all of them are labelled at once.
     """
-    pairs = pair_table(lines, key, ignore)
+    dated = lambda c: F.when(F.col(c).isNotNull(), F.struct("dt", F.col(c).alias("id"))).alias(c)
+    pairs = G.checkpoint(pair_table(lines, key, ignore, by=("dt",)).select("kind", dated("a"), dated("b"), "support", "tag"))
     plain = G.connected_components(*graph_of(pairs, min_support))
     guarded = G.connected_components(*graph_of(pairs, min_support, max_degree))
     degrees = tag_degrees(pairs)
     return (degrees
-            .join(guarded.select("id", F.col("component").alias("guid")), "id", "left")
-            .join(plain.select("id", F.col("component").alias("unguarded_guid")), "id", "left")
-            .select(F.col("id").alias("tag_id"), "tag", "degree",
+            .join(guarded.select("id", F.col("component.id").alias("guid")), "id", "left")
+            .join(plain.select("id", F.col("component.id").alias("unguarded_guid")), "id", "left")
+            .select("id.dt", F.col("id.id").alias("tag_id"), "tag", "degree",
                     (F.col("degree") > max_degree).alias("is_hub"), "guid", "unguarded_guid"))
 
 

@@ -127,7 +127,7 @@ def _ev(guid, eventid, ts, sku=None, price=None, channel="app", province="P", de
     return (guid, channel, eventid, event, session, ts, province, device, os_name, app_ver)
 
 
-def test_order_snapshot_milestones(spark):
+def test_product_interest_milestones(spark):
     day = 86400
     events = [
         _ev(1, "favorite", 10, "a", "5.0"), _ev(1, "addCart", 20, "a", "6.5"),
@@ -140,7 +140,7 @@ def test_order_snapshot_milestones(spark):
     ]
     mapping = spark.createDataFrame([(1, 1), (2, 1), (3, 3)], "tag_id bigint, guid bigint")
     got = {(r.guid, r.skuid): r for r in
-           FACTS.order_snapshot(spark.createDataFrame(events, EVENT_SCHEMA), mapping).collect()}
+           FACTS.product_interest(spark.createDataFrame(events, EVENT_SCHEMA), mapping).collect()}
     assert set(got) == {(1, "a"), (3, "b"), (3, "c"), (3, "d")}
     a = got[(1, "a")]
     assert (a.status, a.favorite_ts, a.cart_ts, a.order_ts) == ("ordered", 10, 20, 30 + day)

@@ -21,7 +21,7 @@ QUERIES = [
     "daily_active_guids", "session_summary", "guid_daily_summary", "top_active_guids",
     "province_daily_snapshot", "user_profile_tags", "page_recommendations",
     "accumulating_order_snapshot", "backfill_guid", "mapping_changes_between_days",
-    "sku_funnel_daily", "retention_cohorts", "giant_component_guard",
+    "product_interest_snapshot", "person_topic_table", "operations_cube", "sku_funnel_daily", "retention_cohorts", "giant_component_guard",
 ]
 
 
