@@ -112,10 +112,15 @@ def undirected(edges: DataFrame) -> DataFrame:
 # Connected components
 
 
+def _rows(*pairs: tuple, names: tuple[str, str]) -> Column:
+    """A generator of one row per pair of columns: the input is read once, not once per pair."""
+    return F.inline(F.array(*(F.struct(x.alias(names[0]), y.alias(names[1])) for x, y in pairs)))
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     """Connect every neighbour larger than a vertex to the smallest id around it."""
-    und = (e.select(F.col("a").alias("u"), F.col("b").alias("v"))
-           .unionByName(e.select(F.col("b").alias("u"), F.col("a").alias("v"))))
+    a, b = F.col("a"), F.col("b")
+    und = e.select(_rows((a, b), (b, a), names=("u", "v")))
     low = und.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     # Repeats are left for the small-star step, which removes them.
     return (splittable_join(und.where(F.col("v") > F.col("u")), low, "u")
@@ -125,20 +130,16 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     """Point a vertex and all its smaller neighbours at the smallest of them."""
     low = e.groupBy("a").agg(F.min("b").alias("m"))
-    joined = splittable_join(e, low, "a")
-    return (joined.select(F.col("a"), F.col("m").alias("b"))
-            .unionByName(joined.where(F.col("b") != F.col("m"))
-                         .select(F.col("b").alias("a"), F.col("m").alias("b")))
-            .distinct())
+    a, b, m = F.col("a"), F.col("b"), F.col("m")
+    return splittable_join(e, low, "a").select(_rows((a, m), (b, m), names=("a", "b"))).where(a != b).distinct()
 
 
 def _is_star_forest(e: DataFrame) -> bool:
     """True when every vertex has at most one edge to a smaller id and no edge points
     at a vertex that itself points further down."""
-    nodes = (e.select(F.col("a").alias("n"), F.lit(1).alias("out"), F.lit(0).alias("tgt"))
-             .unionByName(e.select(F.col("b").alias("n"), F.lit(0).alias("out"), F.lit(1).alias("tgt"))))
-    per = nodes.groupBy("n").agg(F.sum("out").alias("out"), F.max("tgt").alias("tgt"))
-    bad = per.where((F.col("out") > 1) | ((F.col("out") >= 1) & (F.col("tgt") == 1)))
+    ends = e.select(_rows((F.col("a"), F.lit(1)), (F.col("b"), F.lit(0)), names=("n", "out")))
+    per = ends.groupBy("n").agg(F.sum("out").alias("out"), F.min("out").alias("least"))
+    bad = per.where((F.col("out") > 1) | ((F.col("out") == 1) & (F.col("least") == 0)))
     return bad.limit(1).count() == 0
 
 
