@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,9 @@ WINDOW, SURGE = 3, 80
 #: Share of linked characters from which a line belongs to a menu.
 LINKED = 0.6
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A comment, a tag (slash, name, attributes, end) or a declaration. A tag ends at the first ``>`` outside
+#: quotes, or at the first of all where quotes do not match. Nothing is retried, so time grows with the page only.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?=>)|[^>]*+)(>?)|<[!?][^>]*+>?", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|itemprop)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 #: Elements whose content is not shown as text.
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "object", "xmp"}
@@ -61,6 +64,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
     """``(text, linked characters, furniture, in article)`` for each block of the page with text."""
     lines, parts, linked = [], [], 0
     stack: list[tuple[str, bool]] = []  # open elements, and whether each starts furniture
+    named: Counter[str] = Counter()  # how many of them have each name
     furniture = article = anchors = breaks = muted = 0
     at, end = 0, len(page)
 
@@ -72,15 +76,18 @@ def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
         parts.clear()
         linked = 0
 
-    def leave(name: str) -> None:
+    def leave() -> None:
         nonlocal furniture, article, muted
         opened, odd = stack.pop()
+        named[opened] -= 1
         furniture -= odd
         muted -= odd and opened in _INLINE
         article -= opened in ("article", "main")
 
     while at < end:
         token = _TOKEN.search(page, at)
+        if token and token[2] and not token[4]:
+            token = None  # no tag ends after this, so the rest is text
         text = page[at:token.start() if token else end]
         if text and not muted:  # an inline advert is left out of its line
             parts.append(text)
@@ -96,10 +103,10 @@ def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
                 anchors = max(anchors - 1, 0)
             if name not in _INLINE:
                 flush()
-            if any(x == name for x, _ in stack):
+            if named[name]:
                 while stack[-1][0] != name:
-                    leave(name)
-                leave(name)
+                    leave()
+                leave()
             continue
         if name in _RAW:
             if not token[3].endswith("/"):
@@ -119,12 +126,13 @@ def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
         elif name == "p":
             # A paragraph cannot hold another; the end tag is optional.
             while stack and stack[-1][0] in ("p", *_INLINE):
-                leave(stack[-1][0])
+                leave()
         elif name in ("li", "tr", "td", "th", "dt", "dd", "option") and stack and stack[-1][0] == name:
-            leave(name)
+            leave()
         if name not in _VOID and not token[3].endswith("/"):
             odd = _is_furniture(name, token[3], article > 0)
             stack.append((name, odd))
+            named[name] += 1
             muted += odd and name in _INLINE
             furniture += odd
             article += name in ("article", "main")

@@ -14,6 +14,7 @@ is a power of two, which need no padding.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -31,11 +32,16 @@ CUT_COST = 4
 #: Splits a text before the merges of a byte-level BPE tokenizer.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_loaded: dict[int, tiktoken.Encoding] = {}
+#: White space so long that the lookahead of ``_SPLIT`` would run out of stack on it.
+_LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{100000,}")
+_ANYTHING = r"(?s).+"
 
+_loaded: dict[int, tuple[tiktoken.Encoding, tiktoken.Encoding]] = {}
 
-def byte_bpe(model: str) -> tiktoken.Encoding:
-    """The encoder of a byte-level BPE tokenizer file (its JSON text), made once per worker.
+
+def byte_bpe(model: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """The encoder of a byte-level BPE tokenizer file (its JSON text), made once per worker, and one
+    that takes a whole text as a single word.
 
     Its merges must be listed in the order of their ids, as training leaves them; then an id is the
     rank of its bytes. Special tokens are left out: their strings in a text are ordinary text.
@@ -53,10 +59,23 @@ def byte_bpe(model: str) -> tiktoken.Encoding:
         if merged != sorted(merged):
             raise ValueError("the tokenizer's merges are not in the order of their ids")
         ranks = {bytes(map(byte.__getitem__, token)): i for token, i in ids.items() if i <= merged[-1]}
-        _loaded[key] = tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        _loaded[key] = tuple(tiktoken.Encoding("byte_bpe", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+                             for split in (_SPLIT, _ANYTHING))
     return _loaded[key]
 
 
+def token_ids(text: str, model: str) -> np.ndarray:
+    """The ids of a whole text. A long gap is a word of its own, but for its last character when
+    text follows: that belongs to the next word."""
+    words, single = byte_bpe(model)
+    parts, at = [], 0
+    for gap in _LONG_GAP.finditer(text):
+        end = gap.end() - (gap.end() < len(text))
+        parts += [words.encode_to_numpy(text[at:gap.start()]), single.encode_to_numpy(text[gap.start():end])]
+        at = end
+    return np.concatenate([*parts, words.encode_to_numpy(text[at:])])
+
+
 def harmonic_cuts(capacity: int) -> list[list[int]]:
     """For each length below ``capacity``, the lengths to cut it into: those with the least padding in
     their classes plus ``CUT_COST`` for each cut."""
@@ -127,7 +146,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 10
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, cuts = byte_bpe(model), harmonic_cuts(capacity)
+        cuts = harmonic_cuts(capacity)
         sequences = _Sequences(capacity, TaskContext.get().partitionId())
 
         def table(rows: list) -> pa.RecordBatch:
@@ -136,7 +155,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 10
         for block in blocks(batches):
             rows = []
             for doc, text in zip(*(block.column(c).to_pylist() for c in ("doc_id", "text")), strict=True):
-                own = np.append(tokenizer.encode_to_numpy(text or ""), np.uint32(end_id)).astype("<u4")
+                own = np.append(token_ids(text or "", model), np.uint32(end_id)).astype("<u4")
                 start, full = 0, len(own) // capacity
                 for length in [capacity] * full + cuts[len(own) % capacity]:
                     rows += sequences.add(doc, start, own[start:start + length], len(own))

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -60,7 +61,8 @@ def test_packing_holds_every_token_once(documents, prose):
     if not folder:
         pytest.skip("TOKENIZER_DIR names no tokenizers")
     path = os.path.join(folder, "byte_bpe_50k.json")
-    rows = [(i, prose(i * 3, i) + "  \n\n x1'll é　 😀") for i in range(300)] + [(300, None), (301, ""), (302, "a" * 5000), (303, prose(9000, 5))]
+    rows = [(i, prose(i * 3, i) + "  \n\n x1'll é　 😀") for i in range(300)] + [(300, None), (301, ""), (302, "a" * 5000), (303, prose(9000, 5)),
+             (304, "two \n" + " " * 1_200_000 + "far words" + "\t " * 60_000)]
     model = tokenizers.Tokenizer.from_file(path)
     ids = {i: np.array(model.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for i, t in rows}
     pieces = pack_documents(documents(rows).repartition(3), path).collect()
@@ -112,6 +114,13 @@ def test_main_text():
     assert main_text("") == main_text("<nav>x</nav>") == main_text("<script>x") == ""
 
 
+@pytest.mark.parametrize(("page", "length"), [("x<y " * 50_000, 199_999), ("<div><b>" * 50_000 + "x" + "</q>" * 50_000, 1), ("<!--" * 50_000, 0)])
+def test_main_text_of_broken_markup_takes_no_longer(page, length):
+    start = time.process_time()
+    assert len(main_text(page)) == length
+    assert time.process_time() - start < 5
+
+
 def test_every_page_has_a_row(spark):
     pages = spark.createDataFrame([(1, "u", None), (None, None, "<p>a<p>b"), (1, "u", "<")], "page_id long, url string, html string")
     assert sorted((r.n_chars, r.text) for r in extract_main_text(pages).collect())[-1] == (3, "a\nb")
