@@ -39,6 +39,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 MARGIN = 4.5
 #: Nodes of a bucket, or partners of a node, that one task compares at a time.
 BLOCK = 512
+#: Shingles of the nodes that make up a block, so that very long texts come in smaller blocks.
+BLOCK_SHINGLES = 1 << 21
 
 _SEEDS = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64))
 _FACTORS = (_SEEDS[:REGISTERS] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -183,10 +185,12 @@ def confirm_links(pairs: DataFrame, texts: DataFrame, threshold: float, width: i
 def _links_across(crowds: DataFrame, threshold: float, width: int) -> DataFrame:
     """Links ``(pivot, node)`` between nodes that share a bucket but no component.
 
-    A bucket of n nodes is cut into ``ceil(n / BLOCK)`` blocks and each pair of blocks is one
-    group, which holds the texts and compares them itself: of the links between the same two
-    components it returns one, so its output grows with the nodes, not with their pairs. A
-    pair that shares several bands is compared in the first of them only.
+    A bucket is cut into blocks of about ``BLOCK`` nodes and each pair of blocks is one group,
+    which holds the texts and compares them itself: of the links between the same two components it
+    returns one, so its output grows with the nodes, not with their pairs. The bucket's largest
+    component (``main``) has blocks of its own, which never meet each other: a large crowd of near copies
+    is only compared with the few nodes outside it. A pair that shares several bands is compared
+    in the first of them only.
     """
     floor, share = _floor(threshold), Fraction(str(threshold))
 
@@ -213,9 +217,11 @@ def _links_across(crowds: DataFrame, threshold: float, width: int) -> DataFrame:
                     component[component == component[k]] = component[i]
         return pd.DataFrame(found, columns=["pivot", "node"], dtype="int64")
 
-    cut = crowds.withColumn("cuts", F.ceil(F.col("n") / BLOCK)).withColumn(
-        "block", F.pmod(F.xxhash64("node"), "cuts"))
-    dealt = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("cuts") - 1)))
+    inside, place = F.col("component") == F.col("main.component"), F.xxhash64("node")
+    cut = crowds.withColumn("block", F.when(inside, F.pmod(place, "main.cuts")).otherwise(
+        F.col("main.cuts") + F.pmod(place, "cuts")))
+    dealt = cut.withColumn("other", F.explode(F.sequence(
+        F.when(inside, F.col("main.cuts")).otherwise(F.lit(0)), F.col("main.cuts") + F.col("cuts") - 1)))
     return (dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
             .select("band", "key", "low", "high", "block", "node", "component", "n_shingles", "registers", "text")
             .groupBy("band", "key", "low", "high").applyInPandas(compared, "pivot bigint, node bigint"))
@@ -241,7 +247,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int =
                        .select("node", "n_shingles", "registers").dropDuplicates(["node"]), "nodes")
 
     size = 2 * BAND_REGISTERS
-    keys = nodes.select("node", F.posexplode(F.array(*(
+    keys = nodes.select("node", "n_shingles", F.posexplode(F.array(*(
         F.xxhash64(F.substring("registers", size * band + 1, size)) for band in range(BANDS)))).alias("band", "key"))
     buckets = checkpoint(keys.groupBy("band", "key").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
                          .where("n > 1"), "buckets")
@@ -256,9 +262,13 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int =
     labels = _labels(links)
 
     crowded = met.where("n > 2").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_buckets = (crowded.groupBy("band", "key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-                    .where("least < most").select("band", "key"))
-    crowds = (splittable_join(crowded, open_buckets, ["band", "key"]).where("node > pivot")
+    cuts = lambda n, shingles: F.greatest(F.ceil(n / BLOCK), F.ceil(shingles / BLOCK_SHINGLES))
+    parts = crowded.groupBy("band", "key", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    largest = F.max(F.struct("n", "component", "shingles", cuts(F.col("n"), F.col("shingles")).alias("cuts")))
+    open_buckets = (parts.groupBy("band", "key").agg(largest.alias("main"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles"))
+                    .where("n > main.n")
+                    .select("band", "key", "main", cuts(F.col("n") - F.col("main.n"), F.col("shingles") - F.col("main.shingles")).alias("cuts")))
+    crowds = (splittable_join(crowded.drop("n_shingles"), open_buckets, ["band", "key"]).where("node > pivot")
               .join(nodes, "node").join(texts.withColumnRenamed("doc_id", "node"), "node"))
     more = checkpoint(_links_across(crowds, threshold, width), "links")
     if not more.isEmpty():

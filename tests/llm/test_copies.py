@@ -73,16 +73,43 @@ def _shingles(text) -> set:
     return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates(spark, documents, corpus, monkeypatch):
-    rows = [(i, _shingles(t)) for i, t in corpus if i is not None]
+def _near_groups(texts) -> set:
+    """``doc_id, n_shingles, component_id, kept`` by comparing every pair of documents."""
+    rows = [(i, _shingles(t)) for i, t in texts if i is not None]
     component = {i: i for i, _ in rows}
     links = [(a, b) for a, x in rows for b, y in rows if a < b and x and 100 * len(x & y) >= 75 * len(x | y)]
     for _ in rows:
         for a, b in links:
             component[a] = component[b] = min(component[a], component[b])
+    return {(i, len(s), component[i], component[i] == i) for i, s in rows}
+
+
+@pytest.mark.parametrize("limits", [{"BLOCK": 3}, {"BLOCK_SHINGLES": 400}])
+def test_near_duplicates_that_differ_from_the_first_of_their_bucket(documents, prose, monkeypatch, limits):
+    # All texts are versions of one, too far from it and each other to be near copies, but for a group
+    # with one changed word each and, with the largest ids, six pairs that differ in one word.
+    base, pick, fresh = prose(120, 1).split(), random.Random(6), iter(prose(900, 2).split())
+
+    def version(words, changes):
+        return [next(fresh) if k in changes else w for k, w in enumerate(words)]
+
+    alone = [version(base, pick.sample(range(4, 116, 6), 3)) for _ in range(60)]
+    group = [version(base, [pick.randrange(120)]) for _ in range(12)]
+    pairs = [version(base, pick.sample(range(4, 116, 6), 3)) for _ in range(6)]
+    first = alone + group
+    pick.shuffle(first)
+    rows = [(i, " ".join(words)) for i, words in enumerate(first + pairs + [version(x, [60]) for x in pairs])]
+    across, found = near_text._links_across, []
+    monkeypatch.setattr(near_text, "_links_across", lambda *a: found.append(across(*a)) or found[-1])
+    for name, value in limits.items():
+        monkeypatch.setattr(near_text, name, value)
+    assert {tuple(r) for r in near_text.near_duplicates(documents(rows)).collect()} == _near_groups(rows)
+    assert not found[0].isEmpty()
+
+
+def test_near_duplicates(spark, documents, corpus):
     found = near_text.near_duplicates(documents(corpus)).collect()
-    assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found if r.doc_id is not None} == {
-        (i, len(s), component[i], component[i] == i) for i, s in rows}
+    assert {tuple(r) for r in found if r.doc_id is not None} == _near_groups(corpus)
     assert [(r.component_id, r.kept) for r in found if r.doc_id is None] == [(None, True)] * 2
 
 
