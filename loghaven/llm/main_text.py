@@ -3,8 +3,10 @@
 A page is stripped of markup into lines, one per block element. Lines inside elements that by
 their name, role or class never hold an article (menus, footers, adverts, forms, comments) count as
 empty, and so do lines that are mostly links. Summed over a sliding window, the lengths of the
-others surge where the article starts and dive where it ends; every line between those two
-points that is not empty by these rules is kept, however short it is.
+others surge where the article starts and dive where it ends. A text may dive for a while inside the
+article, at a short list or an advert; only a menu between two different sections of the page
+ends it. Every line from the first surge to the last dive that is not empty by these rules
+is kept, however short it is.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
            "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
            "tt", "u", "var", "wbr"}
+#: Elements that divide a page into sections.
+_SECTIONS = {"article", "main", "section", "div", "td"}
 #: Words of a class, id or role that mark page furniture.
 _MARKED = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|comment-?list|disqus|cookies?|consent|"
@@ -60,25 +64,26 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
-    """``(text, linked characters, furniture, in article)`` for each block of the page with text."""
+def page_lines(page: str) -> list[tuple[str, int, bool, bool, int]]:
+    """``(text, linked characters, furniture, in article, section)`` for each block of the page with text. An
+    article is one section with all that it holds; elsewhere the innermost one counts."""
     lines, parts, linked = [], [], 0
-    stack: list[tuple[str, bool]] = []  # open elements, and whether each starts furniture
+    stack: list[tuple[str, bool, int]] = []  # open elements, whether each starts furniture, and the section around it
     named: Counter[str] = Counter()  # how many of them have each name
-    furniture = article = anchors = breaks = muted = 0
+    furniture = article = anchors = breaks = muted = section = sections = 0
     at, end = 0, len(page)
 
     def flush() -> None:
         nonlocal linked
         text = _SPACE.sub(" ", entities.unescape("".join(parts))).strip()
         if text:
-            lines.append((text, linked, furniture > 0, article > 0))
+            lines.append((text, linked, furniture > 0, article > 0, section))
         parts.clear()
         linked = 0
 
     def leave() -> None:
-        nonlocal furniture, article, muted
-        opened, odd = stack.pop()
+        nonlocal furniture, article, muted, section
+        opened, odd, section = stack.pop()
         named[opened] -= 1
         furniture -= odd
         muted -= odd and opened in _INLINE
@@ -131,7 +136,9 @@ def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
             leave()
         if name not in _VOID and not token[3].endswith("/"):
             odd = _is_furniture(name, token[3], article > 0)
-            stack.append((name, odd))
+            stack.append((name, odd, section))
+            if name in _SECTIONS and not article:
+                section = sections = sections + 1
             named[name] += 1
             muted += odd and name in _INLINE
             furniture += odd
@@ -140,22 +147,37 @@ def page_lines(page: str) -> list[tuple[str, int, bool, bool]]:
     return lines
 
 
+def _surges(weight: np.ndarray, menu: np.ndarray, section: np.ndarray) -> list[tuple[int, int]]:
+    """First and last line of each text that surges, joined across dives unless a menu parts two sections there."""
+    sums = np.convolve(weight, np.ones(WINDOW, dtype=np.int64))  # sums[i]: lines i - WINDOW + 1 to i
+    high = sums >= min(SURGE, sums.max())
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], high, [False]])))
+    spans, dive, before = [], 0, set()
+    for a, b in zip(edges[::2], edges[1::2], strict=True):
+        first, last = max(a - WINDOW + 1, 0), min(b - 1, len(weight) - 1)
+        here = set(section[first:last + 1][weight[first:last + 1] > 0].tolist())
+        if spans and (menu[max(dive - WINDOW + 1, 0):a].sum() < WINDOW or here & before):
+            spans[-1], before = (spans[-1][0], last), here | before
+        else:
+            spans.append((first, last))
+            before = here
+        dive = b
+    return spans
+
+
 def main_text(page: str) -> str:
     """The page's article, one line per block."""
     lines = page_lines(page)
-    marked = any(inside and not odd for _, _, odd, inside in lines)
-    weight = np.array([0 if odd or marked and not inside or linked > LINKED * len(text) and not inside else len(text)
-                       for text, linked, odd, inside in lines], dtype=np.int64)
+    marked = any(inside and not odd for _, _, odd, inside, _ in lines)
+    menu = np.array([not odd and not inside and linked > LINKED * len(text) for text, linked, odd, inside, _ in lines], dtype=bool)
+    weight = np.array([0 if odd or marked and not inside else len(text) for text, _, odd, inside, _ in lines], dtype=np.int64) * ~menu
     if not weight.any():
         return ""
-    sums = np.convolve(weight, np.ones(WINDOW, dtype=np.int64))  # sums[i]: lines i - WINDOW + 1 to i
     if marked:
         # The page itself says where its article is: all of it is one surge.
         first, last = 0, len(lines) - 1
     else:
-        high = sums >= min(SURGE, sums.max())
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], high, [False]])))
-        spans = [(max(a - WINDOW + 1, 0), min(b - 1, len(lines) - 1)) for a, b in zip(edges[::2], edges[1::2], strict=True)]
+        spans = _surges(weight, menu, np.array([line[4] for line in lines]))
         first, last = max(spans, key=lambda s: int(weight[s[0]:s[1] + 1].sum()))
     return "\n".join(lines[i][0] for i in range(first, last + 1) if weight[i])
 

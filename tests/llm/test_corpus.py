@@ -114,6 +114,16 @@ def test_main_text():
     assert main_text("") == main_text("<nav>x</nav>") == main_text("<script>x") == ""
 
 
+def test_main_text_goes_on_after_a_dive():
+    long = "<p>" + "A sentence of the article that goes on for a while. " * 6 + "</p>"
+    points = "<ul><li>one<li>two<li>three<li>four</ul>"
+    advert = "<div class='ad'><p>Buy this now.</p><p>It is cheap.</p><p>Only today.</p><p>Click.</p></div>"
+    links = "<ul>" + "<li><a href=x>Another page</a>" * 4 + "</ul>"
+    found = main_text(PAGE % f"<div><h1>T</h1>{long}{points}{long}{advert}{long}{links}{long}</div>")
+    assert found.count("A sentence") == 24 and "\none\ntwo\nthree\nfour\n" in found and "Buy" not in found
+    assert main_text(f"<div>{long}{long}</div><div>{links}</div><div>{long}</div>").count("A sentence") == 12
+
+
 @pytest.mark.parametrize(("page", "length"), [("x<y " * 50_000, 199_999), ("<div><b>" * 50_000 + "x" + "</q>" * 50_000, 1), ("<!--" * 50_000, 0)])
 def test_main_text_of_broken_markup_takes_no_longer(page, length):
     start = time.process_time()
