@@ -31,7 +31,8 @@ LINKED = 0.6
 #: A comment, a tag (slash, name, attributes, end) or a declaration. A tag ends at the first ``>`` outside
 #: quotes, or at the first of all where quotes do not match. Nothing is retried, so time grows with the page only.
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?=>)|[^>]*+)(>?)|<[!?][^>]*+>?", re.S)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden|itemprop)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+#: Name and value of an attribute; the value is in one of three groups.
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
 #: Elements whose content is not shown as text.
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "object", "xmp"}
 #: Elements that hold page furniture. A header counts only outside an article.
@@ -42,11 +43,19 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data",
            "tt", "u", "var", "wbr"}
 #: Elements that divide a page into sections.
 _SECTIONS = {"article", "main", "section", "div", "td"}
-#: Words of a class, id or role that mark page furniture.
-_MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|comment-?list|disqus|cookies?|consent|"
-    r"copyright|footer|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|modal|promo|promoted|related|replies|"
-    r"share|sharing|sidebar|social|sponsored?|subscribe|toolbar|widget|complementary|contentinfo|search|site-?header|alert)(?=$|[\s_-])", re.I)
+#: Classes, ids and roles that mark page furniture, with "-" for "_". Only the whole name counts: "related" marks
+#: a list of other pages, but "related-work" may be a chapter.
+_MARKED = set("""
+    ad ads advert adverts advertisement advertisements advertising ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle
+    banner site-banner breadcrumb breadcrumbs comment comments comment-list commentlist comments-area comment-section comment-respond
+    disqus disqus-thread cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice consent consent-banner copyright
+    footer site-footer page-footer footer-nav footer-menu footer-links masthead site-header page-header menu main-menu menu-bar menubar
+    nav-menu nav navbar nav-bar navigation main-nav site-nav main-navigation site-navigation post-navigation newsletter newsletter-signup
+    notice popup modal promo promoted promotion related related-articles related-posts related-stories related-links replies
+    share sharing share-bar share-buttons share-links social-share sharedaddy sidebar side-bar left-sidebar right-sidebar sidebar-left
+    sidebar-right social social-buttons social-icons social-links social-media sponsor sponsored sponsored-content subscribe
+    subscribe-form toolbar widget widget-area complementary contentinfo search search-bar search-box search-form alert
+""".split())
 _SPACE = re.compile(r"\s+")
 
 
@@ -55,13 +64,12 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or name in ("html", "body", "article", "main"):
         return False
-    for key, value in _ATTRIBUTE.findall(attributes):
-        key, value = key.lower(), value.strip("\"'")
-        if key == "hidden" or key == "aria-hidden" and value == "true":
-            return True
-        if key in ("class", "id", "role", "itemprop") and _MARKED.search(value):
-            return True
-    return False
+    # The first of repeated attributes counts.
+    values = {key.lower(): a or b or c for key, a, b, c in reversed(_ATTRIBUTE.findall(attributes))}
+    if "hidden" in values or values.get("aria-hidden", "").lower() == "true":
+        return True
+    return any(word in _MARKED for key in ("class", "id", "role") if key in values
+               for word in values[key].lower().replace("_", "-").split())
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool, bool, int]]:

@@ -124,6 +124,17 @@ def test_main_text_goes_on_after_a_dive():
     assert main_text(f"<div>{long}{long}</div><div>{links}</div><div>{long}</div>").count("A sentence") == 12
 
 
+@pytest.mark.parametrize("tag", ['div style="overflow:hidden"', 'a href="/hidden-gems"', 'h2 id="related-work"', 'section id="social-effects"',
+                                 'div class="no-sidebar"', "p title='class=ad'", "div data-id=ad", 'div data-x="a" class="post has-comments"'])
+def test_only_whole_names_mark_furniture(tag):
+    assert main_text(f"<article><p>One.</p><{tag}>Two.</{tag.split()[0]}></article>").split() == ["One.", "Two."]
+
+
+@pytest.mark.parametrize("tag", ["div hidden", "div class='x AD y'", "div id=comments", 'p data-x="class" role="navigation"', "div class=cookie_notice", "div aria-hidden=true"])
+def test_whole_names_mark_furniture(tag):
+    assert main_text(f"<article><p>One.</p><{tag}>Two.</{tag.split()[0]}></article>") == "One."
+
+
 @pytest.mark.parametrize(("page", "length"), [("x<y " * 50_000, 199_999), ("<div><b>" * 50_000 + "x" + "</q>" * 50_000, 1), ("<!--" * 50_000, 0)])
 def test_main_text_of_broken_markup_takes_no_longer(page, length):
     start = time.process_time()
