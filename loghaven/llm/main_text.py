@@ -7,6 +7,9 @@ others surge where the article starts and dive where it ends. A text may dive fo
 article, at a short list or an advert; only a menu between two different sections of the page
 ends it. Every line from the first surge to the last dive that is not empty by these rules
 is kept, however short it is.
+
+Lines in an ``<article>`` or ``<main>`` weigh more, but do not decide alone: such elements may also mark
+teasers beside the text. A section that surges is kept to its ends.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from loghaven.llm.wordhash import blocks
 WINDOW, SURGE = 3, 80
 #: Share of linked characters from which a line belongs to a menu.
 LINKED = 0.6
+#: Weight of a character in an article or main element; elsewhere it is 1.
+MARKED_WEIGHT = 2
 
 #: A comment, a tag (slash, name, attributes, end) or a declaration. A tag ends at the first ``>`` outside
 #: quotes, or at the first of all where quotes do not match. Nothing is retried, so time grows with the page only.
@@ -176,18 +181,33 @@ def _surges(weight: np.ndarray, menu: np.ndarray, section: np.ndarray) -> list[t
 def main_text(page: str) -> str:
     """The page's article, one line per block."""
     lines = page_lines(page)
-    marked = any(inside and not odd for _, _, odd, inside, _ in lines)
-    menu = np.array([not odd and not inside and linked > LINKED * len(text) for text, linked, odd, inside, _ in lines], dtype=bool)
-    weight = np.array([0 if odd or marked and not inside else len(text) for text, _, odd, inside, _ in lines], dtype=np.int64) * ~menu
-    if not weight.any():
+    if not lines:
+        return ""
+    texts, linked, odd, inside, section = zip(*lines, strict=True)
+    odd, inside, section = np.array(odd), np.array(inside), np.array(section)
+    length, linked = np.where(odd, 0, [len(t) for t in texts]), np.where(odd, 0, linked)
+    # In an article that is text as a whole, linked lines are text too.
+    prose = np.bincount(section, linked) <= LINKED * np.bincount(section, length)
+    menu = (linked > LINKED * length) & ~(inside & prose[section])
+    if not length[~menu].any():
+        menu &= ~inside  # nothing but links: those of an article are its text
+    length[menu] = 0
+    if not length.any():
         return ""
-    if marked:
-        # The page itself says where its article is: all of it is one surge.
-        first, last = 0, len(lines) - 1
-    else:
-        spans = _surges(weight, menu, np.array([line[4] for line in lines]))
-        first, last = max(spans, key=lambda s: int(weight[s[0]:s[1] + 1].sum()))
-    return "\n".join(lines[i][0] for i in range(first, last + 1) if weight[i])
+    weight = length * np.where(inside, MARKED_WEIGHT, 1)
+    first, last = max(_surges(weight, menu, section), key=lambda s: int(weight[s[0]:s[1] + 1].sum()))
+    # A window reaches over the border of an article; a little text beyond it belongs to something else.
+    span = np.arange(first, last + 1)
+    span = span[length[span] > 0]
+    ours = span[inside[span] == (weight[span][inside[span]].sum() * 2 >= weight[span].sum())]
+    if length[span[span < ours[0]]].sum() < SURGE:
+        span = span[span >= ours[0]]
+    if length[span[span > ours[-1]]].sum() < SURGE:
+        span = span[span <= ours[-1]]
+    amount = np.bincount(section[span], length[span])
+    whole = np.isin(section, np.flatnonzero(amount >= min(SURGE, amount.max()))) & (section > 0)
+    span = np.append(span, np.flatnonzero(whole))
+    return "\n".join(texts[i] for i in range(span.min(), span.max() + 1) if length[i])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

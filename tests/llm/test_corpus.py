@@ -124,6 +124,17 @@ def test_main_text_goes_on_after_a_dive():
     assert main_text(f"<div>{long}{long}</div><div>{links}</div><div>{long}</div>").count("A sentence") == 12
 
 
+def test_article_elements_do_not_decide_alone():
+    long = "<p>" + "A sentence of the article that goes on for a while. " * 6 + "</p>"
+    linked = "".join(f"<article><a href={i}><h3>Story {i}</h3><p>What happened in story {i}.</p></a></article>" for i in range(9))
+    plain = "".join(f"<article><h3>Story {i}</h3><p>{'What happened then. ' * 3}</p></article>" for i in range(4))
+    assert main_text(PAGE % f"<div>{long * 3}</div>{linked}") == main_text(f"<div>{long * 3}</div>")
+    assert main_text(PAGE % f"{plain}<div>{long * 3}</div>").count("A sentence") == 18
+    # Where they mark the article, it is whole, up to its short last lines.
+    article = f"<article><h1>T</h1>{long}{'<p>x</p>' * 9}</article>"
+    assert main_text(PAGE % f"<p>Home</p>{article}<p>Bye</p>") == main_text(article) and main_text(article).count("x") == 9
+
+
 @pytest.mark.parametrize("tag", ['div style="overflow:hidden"', 'a href="/hidden-gems"', 'h2 id="related-work"', 'section id="social-effects"',
                                  'div class="no-sidebar"', "p title='class=ad'", "div data-id=ad", 'div data-x="a" class="post has-comments"'])
 def test_only_whole_names_mark_furniture(tag):
