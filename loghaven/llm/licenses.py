@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +44,8 @@ TEMPLATES = {
 }
 #: Names of files whose licence covers their directory.
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
+#: Word counts that a task holds before it passes them on.
+HELD = 1 << 20
 #: Punctuation reads as space, so "License," and "License" are one word; line ends stay.
 _PLAIN = np.array([b if b > 127 or chr(b).isalnum() or b == 10 else 32 for b in range(256)], dtype=np.uint8)
 
@@ -74,45 +77,87 @@ def _find(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(terms[at] == hashes, at, -1)
 
 
+def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``word, n``: the number of texts that have each word, in parts to be summed; without a word, that of all texts."""
+    held, size, rows = [], 0, 0
+
+    def summed() -> pa.RecordBatch:
+        values, at = np.unique(np.concatenate([h for h, _ in held]), return_inverse=True)
+        n = np.bincount(at, np.concatenate([n for _, n in held]), len(values)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], names=["word", "n"])
+
+    for block in blocks(batches):
+        words, text = _lines(block.column("text"))
+        order = np.argsort(words.hash, kind="stable")  # equal words stay in the order of their texts
+        value, owner = words.hash[order], np.repeat(text, words.counts())[order]
+        new = np.ones(len(value), dtype=bool)
+        new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
+        held.append(np.unique(value[new], return_counts=True))
+        size, rows = size + len(held[-1][0]), rows + block.num_rows
+        if size > HELD:
+            yield summed()
+            held, size = [], 0
+    if held:
+        yield summed()
+    yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([rows])], names=["word", "n"])
+
+
 def detect_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES, threshold: float = 0.7) -> DataFrame:
     """``path, license, similarity`` per row of ``files`` (``path, text``): the licence whose template is most
     like some passage of the whole text, null below ``threshold``. Document frequencies come from all rows."""
     terms, names, counts = _vocabulary(templates)
+    known = F.lit(terms.view(np.int64).tolist())
     rows = files.select(F.col("path").cast("string").alias("path"), F.col("text").cast("string").alias("text"))
+    frequencies = checkpoint(rows.mapInArrow(_text_counts, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "frequencies")
+    found = {r["word"]: r["n"] for r in frequencies.where(F.col("word").isNull() | F.array_contains(known, F.col("word"))).collect()}
+    total = found.get(None, 0)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, n = np.zeros(len(terms), dtype=np.int64), 0
-        for block in blocks(batches):
-            words, text = _lines(block.column("text"))
-            at = _find(terms, words.hash)
-            known = at >= 0
-            pairs = np.unique(np.repeat(text, words.counts())[known] * len(terms) + at[known])
-            total += np.bincount(pairs % len(terms), minlength=len(terms))
-            n += block.num_rows
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(terms) + 1)), pa.array(np.append(total, n))], names=["term", "n"])
-
-    found = {r["term"]: r["n"] for r in rows.mapInArrow(counted, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    total = found.get(len(terms), 0)
-    idf = np.log((total + 1) / (np.array([found.get(i, 0) for i in range(len(terms))]) + 1)) + 1
-    unknown = np.log(total + 1) + 1  # the weight of a word that no template has
+    def rarity(n: np.ndarray) -> np.ndarray:
+        return np.log((total + 1) / (n + 1)) + 1
+
+    idf = rarity(np.array([found.get(t, 0) for t in terms.view(np.int64).tolist()]))
     weighted = counts * idf
     models = weighted / np.linalg.norm(weighted, axis=1, keepdims=True)
 
-    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words, and their lines, of the lines that are notices if their other words weigh the least, which is 1."""
+        key = TaskContext.get().partitionId() << 40
         for block in blocks(batches):
             words, text = _lines(block.column("text"))
             at, line = _find(terms, words.hash), np.repeat(np.arange(len(text)), words.counts())
-            weight = np.where(at >= 0, idf[at], unknown)
+            kept = (np.bincount(line, np.where(at >= 0, idf[at], 0), len(text)) > np.bincount(line, at < 0, len(text)))[line]
+            offsets = pa.array(np.searchsorted(text[line[kept]], np.arange(block.num_rows + 1)), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(key, key + block.num_rows)), block.column("path"), pa.ListArray.from_arrays(offsets, pa.array(words.hash[kept].view(np.int64))),
+                 pa.ListArray.from_arrays(offsets, pa.array(line[kept]))], names=["row", "path", "words", "lines"])
+            key += block.num_rows
+
+    def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A few rows at a time, since each may hold a long licence.
+        for block in (batch.slice(i, 256) for batch in batches for i in range(0, batch.num_rows, 256)):
+            flat = {c: block.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("words", "lines", "others", "n")}
+            others, where = np.unique(flat["others"].astype(np.int64), return_index=True)
+            hashes = flat["words"].astype(np.int64)
+            at = _find(terms, hashes.view(np.uint64))
+            weight = idf[at]
+            weight[at < 0] = rarity(flat["n"][where].astype(np.float64))[np.searchsorted(others, hashes[at < 0])]
+            owner = np.repeat(np.arange(block.num_rows), block.column("words").value_lengths().to_numpy(zero_copy_only=False))
+            number = flat["lines"].astype(np.int64)
+            starts = np.ones(len(number), dtype=bool)
+            starts[1:] = (number[1:] != number[:-1]) | (owner[1:] != owner[:-1])
+            line, text, number = np.cumsum(starts) - 1, owner[starts], number[starts]
             own = np.bincount(line, np.where(at >= 0, weight, 0), len(text))
             notice = own > np.bincount(line, weight, len(text)) / 2
-            opens = notice & ~(np.append(False, notice[:-1]) & (np.append(-1, text[:-1]) == text))
+            follows = np.zeros(len(text), dtype=bool)
+            follows[1:] = notice[:-1] & (text[1:] == text[:-1]) & (number[1:] == number[:-1] + 1)
+            opens = notice & ~follows
             passage = np.where(notice, np.cumsum(opens) - 1, -1)[line]
             inside, n = passage >= 0, int(opens.sum())
             best, name = np.zeros(block.num_rows), np.full(block.num_rows, -1)
             for first in range(0, n, 4096):
                 here = inside & (passage >= first) & (passage < first + 4096)
                 vectors = np.zeros((min(4096, n - first), len(terms) + 1))
-                np.add.at(vectors, (passage[here] - first, at[here]), weight[here])  # the last column takes unknown words
+                np.add.at(vectors, (passage[here] - first, at[here]), weight[here])  # the last column takes other words
                 cosine = vectors[:, :-1] @ models.T / np.linalg.norm(vectors, axis=1, keepdims=True)
                 for owner, k, value in zip(text[opens][first:first + 4096], cosine.argmax(axis=1), cosine.max(axis=1), strict=True):
                     if value > best[owner]:
@@ -121,7 +166,12 @@ def detect_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATE
                 [block.column("path"), pa.array([names[k] if v >= threshold else None for k, v in zip(name, best, strict=True)], pa.string()), pa.array(best)],
                 names=["path", "license", "similarity"])
 
-    return rows.mapInArrow(matched, "path string, license string, similarity double")
+    notices = checkpoint(rows.mapInArrow(likely, "row bigint, path string, words array<bigint>, lines array<bigint>"), "notices")
+    others = notices.select("row", F.explode(F.array_except("words", known)).alias("word"))
+    counted = (splittable_join(others, frequencies.where("word is not null"), "word").groupBy("row")
+               .agg(F.collect_list("word").alias("others"), F.collect_list("n").alias("n")))
+    return notices.join(counted, "row", "left").select("path", "words", "lines", "others", "n").mapInArrow(
+        matched, "path string, license string, similarity double")
 
 
 def scan_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES, threshold: float = 0.7) -> DataFrame:

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loghaven.llm import archives
-from loghaven.llm.licenses import scan_licenses
+from loghaven.llm.licenses import detect_licenses, scan_licenses
 from loghaven.llm.main_text import extract_main_text, main_text
 from loghaven.llm.mixing import mix_sources, source_targets
 from loghaven.llm.packing import pack_documents
@@ -167,3 +167,11 @@ def test_licences_come_from_the_nearest_folder(spark, prose):
     assert len(found) == len(files)
     assert found["a/x.py"] == (None, "Apache-2.0", "/") and found["a/b/c/d/y.py"] == (None, "MIT", "/a/b/")
     assert found["a/b/z.py"] == ("Apache-2.0", "Apache-2.0", "a/b/z.py") and found[None] == (None, None, None)
+
+
+def test_a_common_notice_is_found_in_a_tree_of_any_size(spark):
+    notice = "Licensed under the Apache License, Version 2.0, see NOTICE."
+    for n in (10, 2000):
+        files = spark.range(n).selectExpr("string(id) path", f"if(id % 2 = 0, '{notice}', 'x y') text")
+        found = detect_licenses(files).where("path % 2 = 0").distinct().collect()
+        assert {r.license for r in found} == {"Apache-2.0"} and all(0.87 < r.similarity < 0.91 for r in found), found[:2]
