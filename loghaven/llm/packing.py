@@ -36,19 +36,23 @@ _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 _LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{100000,}")
 _ANYTHING = r"(?s).+"
 
-_loaded: dict[int, tuple[tiktoken.Encoding, tiktoken.Encoding]] = {}
+_loaded: dict[int, tuple[tiktoken.Encoding, tiktoken.Encoding, re.Pattern, dict[str, int]]] = {}
 
 
-def byte_bpe(model: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
-    """The encoder of a byte-level BPE tokenizer file (its JSON text), made once per worker, and one
-    that takes a whole text as a single word.
+def byte_bpe(model: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding, re.Pattern, dict[str, int]]:
+    """The encoder of a byte-level BPE tokenizer file (its JSON text), made once per worker; one that takes
+    a whole text as a single word; a pattern that finds the file's added tokens, and their ids.
 
     Its merges must be listed in the order of their ids, as training leaves them; then an id is the
-    rank of its bytes. Special tokens are left out: their strings in a text are ordinary text.
+    rank of its bytes. Added tokens that also take the white space around them, or stand only
+    between other characters than letters, are refused.
     """
     key = hash(model)
     if key not in _loaded:
-        bpe = json.loads(model)["model"]
+        file = json.loads(model)
+        bpe, added = file["model"], file.get("added_tokens") or []
+        if any(token.get(flag) for token in added for flag in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("the tokenizer has added tokens that depend on the text around them")
         # Such files write byte values as visible characters: the printable ones of Latin-1 as
         # themselves, the others in order from U+0100 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -59,21 +63,34 @@ def byte_bpe(model: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
         if merged != sorted(merged):
             raise ValueError("the tokenizer's merges are not in the order of their ids")
         ranks = {bytes(map(byte.__getitem__, token)): i for token, i in ids.items() if i <= merged[-1]}
-        _loaded[key] = tuple(tiktoken.Encoding("byte_bpe", pat_str=split, mergeable_ranks=ranks, special_tokens={})
-                             for split in (_SPLIT, _ANYTHING))
+        words, single = (tiktoken.Encoding("byte_bpe", pat_str=split, mergeable_ranks=ranks, special_tokens={}) for split in (_SPLIT, _ANYTHING))
+        own = {token["content"]: token["id"] for token in added if token["content"]}
+        # The longest of those that start at the same place counts; without any, the pattern finds nothing.
+        found = re.compile("|".join(map(re.escape, sorted(own, key=len, reverse=True))) or r"(?!)")
+        _loaded[key] = words, single, found, own
     return _loaded[key]
 
 
 def token_ids(text: str, model: str) -> np.ndarray:
-    """The ids of a whole text. A long gap is a word of its own, but for its last character when
-    text follows: that belongs to the next word."""
-    words, single = byte_bpe(model)
+    """The ids of a whole text. An added token has its own id and parts the text. A long gap is a word of
+    its own, but for its last character when text follows: that belongs to the next word."""
+    words, single, added, ids = byte_bpe(model)
     parts, at = [], 0
-    for gap in _LONG_GAP.finditer(text):
-        end = gap.end() - (gap.end() < len(text))
-        parts += [words.encode_to_numpy(text[at:gap.start()]), single.encode_to_numpy(text[gap.start():end])]
-        at = end
-    return np.concatenate([*parts, words.encode_to_numpy(text[at:])])
+
+    def encode(text: str) -> None:
+        at = 0
+        for gap in _LONG_GAP.finditer(text):
+            end = gap.end() - (gap.end() < len(text))
+            parts.extend([words.encode_to_numpy(text[at:gap.start()]), single.encode_to_numpy(text[gap.start():end])])
+            at = end
+        parts.append(words.encode_to_numpy(text[at:]))
+
+    for token in added.finditer(text):
+        encode(text[at:token.start()])
+        parts.append(np.array([ids[token[0]]], dtype=np.uint32))
+        at = token.end()
+    encode(text[at:])
+    return np.concatenate(parts)
 
 
 def harmonic_cuts(capacity: int) -> list[list[int]]:

@@ -62,7 +62,8 @@ def test_packing_holds_every_token_once(documents, prose):
         pytest.skip("TOKENIZER_DIR names no tokenizers")
     path = os.path.join(folder, "byte_bpe_50k.json")
     rows = [(i, prose(i * 3, i) + "  \n\n x1'll é　 😀") for i in range(300)] + [(300, None), (301, ""), (302, "a" * 5000), (303, prose(9000, 5)),
-             (304, "two \n" + " " * 1_200_000 + "far words" + "\t " * 60_000)]
+             (304, "two \n" + " " * 1_200_000 + "far words" + "\t " * 60_000),
+             (305, "<|endoftext|>one  <|endoftext|> two<|endoftext|><|endoftext|>\n<|endoftext" + " " * 150_000 + "<|endoftext|>" + " " * 150_000 + "x")]
     model = tokenizers.Tokenizer.from_file(path)
     ids = {i: np.array(model.encode(t or "", add_special_tokens=False).ids + [0], "<u4") for i, t in rows}
     pieces = pack_documents(documents(rows).repartition(3), path).collect()
