@@ -20,6 +20,16 @@ from loghaven.llm.wordhash import Words, blocks, utf8
 from loghaven.operators.graph import checkpoint
 from loghaven.operators.joins import splittable_join
 
+
+
+def _gnu(kind: str, version: str) -> list[str]:
+    """The notices of a GNU licence; they differ only in its name and version."""
+    return [f"Licensed under the GNU {kind} Public License, version {version}.",
+            f"This work is licensed under the GNU {kind} Public License, version {version}.",
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published by the "
+            f"Free Software Foundation, either version {version} of the License, or (at your option) any later version."]
+
+
 #: Notices of common licences, by SPDX id: the short statement, and the header or grant.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
@@ -34,9 +44,12 @@ TEMPLATES = {
     "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license.",
                      "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met. "
                      "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
-                "Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
+    "GPL-2.0": _gnu("General", "2"),
+    "GPL-3.0": _gnu("General", "3"),
+    "LGPL-2.0": _gnu("Library General", "2"),
+    "LGPL-2.1": _gnu("Lesser General", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General", "3"),
+    "AGPL-3.0": _gnu("Affero General", "3"),
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under the Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License."],

@@ -176,3 +176,22 @@ def test_a_common_notice_is_found_in_a_tree_of_any_size(spark):
         files = spark.range(n).selectExpr("string(id) path", f"if(id % 2 = 0, '{notice}', 'x y') text")
         found = detect_licenses(files).where("path % 2 = 0").distinct().collect()
         assert {r.license for r in found} == {"Apache-2.0"} and all(0.87 < r.similarity < 0.91 for r in found), found[:2]
+
+
+def test_each_gnu_licence_is_told_apart(spark):
+    kinds = {"GPL-2.0": ("program", "General", "2"), "GPL-3.0": ("program", "General", "3"), "LGPL-2.0": ("library", "Library General", "2"),
+             "LGPL-2.1": ("library", "Lesser General", "2.1"), "LGPL-3.0": ("library", "Lesser General", "3"), "AGPL-3.0": ("program", "Affero General", "3")}
+    notice = """/* This {0} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {1} Public License
+ * as published by the Free Software Foundation; either version {2}
+ * of the License, or (at your option) any later version.
+ *
+ * This {0} is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU {1} Public License for more details. */
+int x;"""
+    files = [(f"{name}/header", notice.format(*words)) for name, words in kinds.items()]
+    files += [(f"{name}/short", f"Licensed under the GNU {kind} Public License, version {version}.") for name, (_, kind, version) in kinds.items()]
+    found = detect_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    assert [(r.path, r.license, r.similarity) for r in found if r.license != r.path.split("/")[0]] == []
