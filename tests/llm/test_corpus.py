@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loghaven.llm import archives
 from loghaven.llm.licenses import detect_licenses, scan_licenses
 from loghaven.llm.main_text import extract_main_text, main_text
@@ -195,3 +196,15 @@ int x;"""
     files += [(f"{name}/short", f"Licensed under the GNU {kind} Public License, version {version}.") for name, (_, kind, version) in kinds.items()]
     found = detect_licenses(spark.createDataFrame(files, "path string, text string")).collect()
     assert [(r.path, r.license, r.similarity) for r in found if r.license != r.path.split("/")[0]] == []
+
+
+def test_stages_tell_texts_with_one_id_or_none_apart(spark, documents, prose):
+    a, b, c, d = (prose(200, i) for i in range(4))
+    docs = documents([(1, a, "s"), (1, b, "s"), (2, a, "s"), (3, c, "s"), (None, c, "s"), (None, d, "s"), (None, d, "s"), (None, d + " more", "s")])
+    exact = corpus_pipeline.drop_exact_duplicates(spark, docs, "").localCheckpoint()
+    assert exact.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text) for r in exact.collect()) == sorted([("1", b), ("2", a), ("3", c), ("None", d), ("None", d + " more")])
+    near = corpus_pipeline.drop_near_duplicates(spark, exact, "").localCheckpoint()
+    assert near.count() == 4 and {r.text for r in near.collect()} >= {a, b, c}
+    mixed = corpus_pipeline.mix_to_weights(spark, near, "").collect()
+    assert {r.text for r in mixed} <= {r.text for r in near.collect()} and len(mixed) > 4
