@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loghaven.llm.archives import capture_history, capture_runs, write_archives
+from loghaven.llm.best_fit import pack_whole_documents
 from loghaven.llm.exact_text import exact_duplicates
 from loghaven.llm.main_text import extract_main_text
 from loghaven.llm.mixing import mix_sources
@@ -19,7 +20,9 @@ from loghaven.llm.near_text import near_duplicates
 from loghaven.llm.near_vectors import near_duplicate_vectors
 from loghaven.llm.packing import pack_documents
 from loghaven.llm.quality import score_quality
+from loghaven.llm.search import rank_documents
 from loghaven.llm.substrings import remove_repeated_passages
+from loghaven.llm.vector_codes import compress_vectors
 from loghaven.sources.packaging import ship_package
 from loghaven.sources.storage import fresh_path
 
@@ -86,3 +89,18 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate component of every document, at 75% of shared five-word shingles."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as a code of 16 bytes, with its error and that of its label."""
+    return compress_vectors(table(spark, folder, "embeddings"))
+
+
+def packed_whole_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into few training sequences of 1024 tokens, only longer ones cut."""
+    return pack_whole_documents(table(spark, folder, "documents"), tokenizer_file())
+
+
+def best_documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find where its text may have leaked."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

@@ -95,12 +95,12 @@ class Words:
     """The words of a block of texts.
 
     ``hash`` has one value per word, ``start`` and ``end`` its bytes, and text ``i`` owns
-    the words ``first[i]`` to ``first[i + 1]``.
+    the words ``first[i]`` to ``first[i + 1]``. ``gap`` tells which bytes separate words.
     """
 
-    def __init__(self, column, lower: bool = False, hashes: bool = True) -> None:
+    def __init__(self, column, lower: bool = False, hashes: bool = True, gap=is_gap) -> None:
         self.data, self.offsets = data, offsets = utf8(column)
-        gap = is_gap(data)
+        gap = gap(data)
         before = np.ones(len(data) + 1, dtype=bool)  # a word may start here
         before[1:] = gap
         before[offsets] = True
