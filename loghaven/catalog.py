@@ -23,6 +23,7 @@ from loghaven.operators import facts as FACTS
 from loghaven.operators import geo as GEO
 from loghaven.operators import graph as G
 from loghaven.operators import identity as ID
+from loghaven.operators import nearest as NEAR
 from loghaven.operators import normalize as N
 from loghaven.operators import parsing as P
 from loghaven.operators import profiles as PROF
@@ -31,12 +32,13 @@ from loghaven.operators import reports as R
 from loghaven.plans import id_mapping as M
 from loghaven.plans import preprocess as PP
 from loghaven.plans import topics as T
+from loghaven.plans import unlinking as UN
 from loghaven.plans import warehouse as W
 from loghaven.sources import sinks
 from loghaven.sources.areas import scan_area_table as _scan_areas
 from loghaven.sources.contacts import split_records
 from loghaven.sources.logs import scan_log_lines as _scan_lines
-from loghaven.sources.storage import derived_path, fresh_path, table_version
+from loghaven.sources.storage import derived_path, fresh_path, remove_path, table_version
 from loghaven.sources.tables import read_table, table_path
 
 MIN_SUPPORT = 3
@@ -311,6 +313,22 @@ def nearby_places_by_prefix(spark: SparkSession, root: str, prefix_len: int = 5)
     return GEO.nearby_by_prefix(_scan_areas(spark, root), read_table(spark, root, "poi_places"), prefix_len)
 
 
+def nearest_places(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` places nearest to each area point by real distance."""
+    return NEAR.nearest_places(_scan_areas(spark, root), read_table(spark, root, "poi_places"), k)
+
+
+def align_area_datum(spark: SparkSession, root: str) -> DataFrame:
+    """Valid events of all channels with their area before and after the area table's BD-09 coordinates are
+    converted to those of the logs. The converted dictionary is stored beside the plain one."""
+    out = f"{_derived(spark, root, 'gps')}/geo_dictionary"
+    W.write_geo_dictionary(GEO.areas_in_gps(_scan_areas(spark, root)), out)
+    converted = GEO.dedupe_dictionary(sinks.read_dictionary(spark, out, schemas.GEO_DICTIONARY))
+    moved = GEO.moved_areas(P.valid_events(_lines(spark, root)), _geo_cells(spark, root), G.checkpoint(converted, "gps-cells"))
+    return moved.select("dt", "channel", "eventid", "sessionId", "timestamp", "geo", "old_province", "old_city", "old_district",
+                        "province", "city", "district", "changed")
+
+
 # ---------------------------------------------------------------------------
 # identity graph
 
@@ -590,6 +608,22 @@ def guarded_mapping_daily(spark: SparkSession, root: str, max_degree: int = 50)
             .select("dt", "tag_id", "guid", "unguarded_guid", F.coalesce("hub", F.lit(False)).alias("hub")))
 
 
+def split_false_merges(spark: SparkSession, root: str, day=None, keep_days: int = 3) -> DataFrame:
+    """The snapshot of ``day`` (default: the last) with persons taken apart along links whose tags have gone on
+    without each other for ``keep_days``. The links and the mended snapshot are stored apart from the warehouse."""
+    days = _days(spark, root)
+    day = day or days[-1]
+    pairs, stored = W.store_pair_tables(spark, _lines(spark, root), [d for d in days if d <= day])
+    out = f"{_derived(spark, root, 'unlinked')}-{keep_days}"
+    UN.link_history(pairs, MIN_SUPPORT).write.mode("overwrite").parquet(W.day_folder(out, "links", day))
+    UN.tag_history(pairs).write.mode("overwrite").parquet(W.day_folder(out, "tags", day))
+    remove_path(spark, stored)
+    links, tags = (spark.read.parquet(W.day_folder(out, t, day)) for t in ("links", "tags"))
+    mended = UN.split_by_links(_snapshot(spark, root, day), UN.mark_expired(links, tags, keep_days))
+    mended.write.mode("overwrite").parquet(W.day_folder(out, "mapping", day))
+    return spark.read.parquet(W.day_folder(out, "mapping", day))
+
+
 def daily_active_guids(spark: SparkSession, root: str) -> DataFrame:
     """Distinct persons and events per day and channel (and over all channels)."""
     return R.daily_active_guids(_all_channel_events(spark, root))

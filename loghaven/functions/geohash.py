@@ -46,7 +46,7 @@ def _check(precision: int) -> tuple[int, int]:
     return (total + 1) // 2, total // 2
 
 
-def _encodable(lat: Column, lng: Column) -> Column:
+def encodable(lat: Column, lng: Column) -> Column:
     return (lat.isNotNull() & lng.isNotNull() & ~F.isnan(lat) & ~F.isnan(lng)
             & lat.between(-90.0, 90.0) & lng.between(-180.0, 180.0))
 
@@ -56,7 +56,7 @@ def cell_indices(lat, lng, precision: int = 5) -> tuple[Column, Column]:
     when the point cannot be encoded."""
     lng_bits, lat_bits = _check(precision)
     lat, lng = _col(lat).cast("double"), _col(lng).cast("double")
-    valid = _encodable(lat, lng)
+    valid = encodable(lat, lng)
     return (F.when(valid, _cell_index(lng, -180.0, 360.0, lng_bits)),
             F.when(valid, _cell_index(lat, -90.0, 180.0, lat_bits)))
 

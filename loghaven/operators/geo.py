@@ -2,7 +2,8 @@
 
 The dictionary is reduced to one row per geohash cell before the lookup, so events are never
 multiplied. Callers store the reduced dictionary once; Spark then knows its size and sends it to
-every task only when it is small. Both inputs must use the same datum; nothing is converted.
+every task only when it is small. Lookups convert nothing: both inputs must use the same datum, and
+:func:`areas_in_gps` brings an area table to that of the logs.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loghaven.functions.datum import bd09_to_gps
 from loghaven.functions.geohash import with_geohash
 from loghaven.schemas import UNKNOWN
 
@@ -20,6 +22,22 @@ def geo_dictionary(areas: DataFrame, precision: int = 5, lat: str = "bd09_lat",
     return with_geohash(areas, lat, lng, precision).select(key, "geo", "province", "city", "district")
 
 
+def areas_in_gps(areas: DataFrame, lat: str = "bd09_lat", lng: str = "bd09_lng") -> DataFrame:
+    """The area table with its BD-09 coordinates replaced by GPS ones, under the same names."""
+    place = areas.withColumn("_gps", bd09_to_gps(F.col(lng), F.col(lat)))
+    return place.withColumns({lng: F.col("_gps.lng"), lat: F.col("_gps.lat")}).drop("_gps")
+
+
+def moved_areas(events: DataFrame, before: DataFrame, after: DataFrame, unknown: str = UNKNOWN) -> DataFrame:
+    """Events with their cell, the area that each of two dictionaries (one row per ``geo``) gives them, ``old_...``
+    and plain, and whether the two differ (``changed``). One lookup serves both."""
+    names = ("province", "city", "district")
+    both = before.select("geo", *(F.col(c).alias(f"old_{c}") for c in names)).join(after.select("geo", *names), "geo", "full")
+    found = with_geohash(events.drop(*names), "latitude", "longitude").join(both, "geo", "left")
+    found = found.withColumns({c: F.coalesce(c, F.lit(unknown)) for n in names for c in (f"old_{n}", n)})
+    return found.withColumn("changed", F.struct(*(f"old_{c}" for c in names)) != F.struct(*names))
+
+
 def _named(c: str, unknown: str) -> F.Column:
     return F.coalesce(F.col(c), F.lit(unknown)).alias(c)
 

@@ -594,6 +594,19 @@ WHERE ev.member IS NOT NULL
 """
 
 
+NEAREST_PLACES_OF_AREA_POINTS = """
+WITH located AS (
+  SELECT area_id, place_id,
+         pow(sin(radians(p.lat - a.bd09_lat) / 2), 2)
+           + cos(radians(a.bd09_lat)) * cos(radians(p.lat)) * pow(sin(radians(p.lng - a.bd09_lng) / 2), 2) AS half
+  FROM area_points a CROSS JOIN poi_places p
+  WHERE a.bd09_lat BETWEEN -90 AND 90 AND a.bd09_lng BETWEEN -180 AND 180
+    AND p.lat BETWEEN -90 AND 90 AND p.lng BETWEEN -180 AND 180)
+SELECT area_id, row_number() OVER (PARTITION BY area_id ORDER BY half, place_id) AS rank, place_id
+FROM located QUALIFY rank <= 5
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "scan_log_lines": ALL_LOG_LINES,
     "scan_area_table": ALL_AREA_POINTS,
@@ -620,6 +633,7 @@ ORACLE_SQL: dict[str, str] = {
     "page_views_by_page": PAGE_VIEWS_PER_DAY_AND_PAGE,
     "extract_id_tags": TAGS_PER_LINE,
     "nearby_places_by_prefix": PLACES_SHARING_A_CELL,
+    "nearest_places": NEAREST_PLACES_OF_AREA_POINTS,
     "flatten_app_log": FLATTENED_EVENT_LEAVES,
     "require_any_id": EVENTS_WITH_AN_IDENTIFIER,
     "require_key_fields": EVENTS_WITH_KEY_FIELDS,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from loghaven.functions.hashing import HASH32, tag_id
 from loghaven.operators import graph as G
+from loghaven.operators.joins import splittable_join
 from loghaven.operators.parsing import extract_id_tags
 
 
@@ -148,14 +149,14 @@ def update_from_pairs(pairs: DataFrame, previous: DataFrame, min_support: int =
     vertices, edges = graph_of(pairs, min_support, max_degree)
     prev = previous.select("tag_id", "guid")
 
-    # Representative of each of today's vertices: its old guid, or itself when new.
-    reps = (vertices.select(F.col("id").alias("tag_id"))
-            .join(prev, "tag_id", "left")
-            .select("tag_id", F.coalesce("guid", "tag_id").alias("rep"),
-                    F.col("guid").isNotNull().alias("is_old")))
+    # Representative of each of today's vertices: its old guid, or itself when new. Stored, so that the
+    # previous snapshot is joined once; the joins below can be split at a hub or a giant person.
+    reps = G.checkpoint(splittable_join(vertices.select(F.col("id").alias("tag_id")), prev, "tag_id", "left")
+                        .select("tag_id", F.coalesce("guid", "tag_id").alias("rep"),
+                                F.col("guid").isNotNull().alias("is_old")), "representatives")
     rep_src = reps.select(F.col("tag_id").alias("src"), F.col("rep").alias("rsrc"))
     rep_dst = reps.select(F.col("tag_id").alias("dst"), F.col("rep").alias("rdst"))
-    rep_edges = (edges.select("src", "dst").join(rep_src, "src").join(rep_dst, "dst")
+    rep_edges = (splittable_join(splittable_join(edges.select("src", "dst"), rep_src, "src"), rep_dst, "dst")
                  .select(F.col("rsrc").alias("src"), F.col("rdst").alias("dst")))
     rep_nodes = reps.groupBy(F.col("rep").alias("id")).agg(F.max("is_old").alias("is_old"))
 
@@ -164,14 +165,15 @@ def update_from_pairs(pairs: DataFrame, previous: DataFrame, min_support: int =
         node_value = rep_nodes.select("id", F.when(F.col("is_old"), F.col("id")).alias("old"))
         labelled = comps.join(node_value, "id")
         per_comp = labelled.groupBy("component").agg(F.min("old").alias("old_guid"))
-        rep_guid = (labelled.join(per_comp, "component")
+        rep_guid = (splittable_join(labelled, per_comp, "component")
                     .select("id", F.coalesce("old_guid", "component").alias("new_guid")))
     else:
         smallest = prev.groupBy(F.col("guid").alias("id")).agg(F.min("tag_id").alias("low"))
         valued = comps.join(smallest, "id", "left").select(
             "id", "component", F.coalesce(F.least("low", "id"), F.col("id")).alias("value"))
         per_comp = valued.groupBy("component").agg(F.min("value").alias("label"))
-        rep_guid = valued.join(per_comp, "component").select("id", F.col("label").alias("new_guid"))
+        rep_guid = splittable_join(valued, per_comp, "component").select("id", F.col("label").alias("new_guid"))
+    rep_guid = G.checkpoint(rep_guid, "new-guids")
 
     # Old guids whose person merged into another guid today.
     changes = (rep_guid.join(rep_nodes.where("is_old").select("id"), "id")
@@ -185,10 +187,9 @@ def update_from_pairs(pairs: DataFrame, previous: DataFrame, min_support: int =
         changes = changes.unionByName(untouched)
     # The change table holds only today's merged guids; AQE broadcasts it at run time
     # when its measured size allows and shuffles it otherwise.
-    old_rows = (prev.join(changes, "guid", "left")
+    old_rows = (splittable_join(prev, changes, "guid", "left")
                 .select("tag_id", F.coalesce("new_guid", "guid").alias("guid")))
-    new_rows = (reps.where(~F.col("is_old"))
-                .join(rep_guid.select(F.col("id").alias("rep"), "new_guid"), "rep")
+    new_rows = (splittable_join(reps.where(~F.col("is_old")), rep_guid.select(F.col("id").alias("rep"), "new_guid"), "rep")
                 .select("tag_id", F.col("new_guid").alias("guid")))
     return old_rows.unionByName(new_rows)
 
