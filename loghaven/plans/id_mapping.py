@@ -173,7 +173,6 @@ def update_from_pairs(pairs: DataFrame, previous: DataFrame, min_support: int =
             "id", "component", F.coalesce(F.least("low", "id"), F.col("id")).alias("value"))
         per_comp = valued.groupBy("component").agg(F.min("value").alias("label"))
         rep_guid = splittable_join(valued, per_comp, "component").select("id", F.col("label").alias("new_guid"))
-    rep_guid = G.checkpoint(rep_guid, "new-guids")
 
     # Old guids whose person merged into another guid today.
     changes = (rep_guid.join(rep_nodes.where("is_old").select("id"), "id")
