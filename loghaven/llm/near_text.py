@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loghaven.llm.arrow_groups import sorted_groups
 from loghaven.llm.wordhash import Words, blocks, mix
 from loghaven.operators.graph import checkpoint, connected_components
 from loghaven.operators.joins import splittable_join
@@ -35,6 +36,8 @@ BASE, RATE, LARGEST = 1.001, 20.0, 65535
 #: 32 bands of 4: of pairs at similarity 0.75, about 5 in a million share no band.
 BANDS, BAND_REGISTERS = 32, 4
 REGISTERS = BANDS * BAND_REGISTERS
+#: Bins of the second sketch, a power of two: each holds one byte of the smallest shingle hash that falls into it.
+BINS = 512
 #: Standard errors of the estimate below the threshold at which a pair is given up.
 MARGIN = 4.5
 #: Nodes of a bucket, or partners of a node, that one task compares at a time.
@@ -64,6 +67,22 @@ def registers(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def smallest_in_bins(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One row of ``BINS`` bytes per set, 0 where no hash falls into the bin. ``values`` are sorted within a set."""
+    owner, bin_ = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), values // np.uint64(2 ** 64 // BINS)
+    first = np.ones(len(values), dtype=bool)
+    first[1:] = (owner[1:] != owner[:-1]) | (bin_[1:] != bin_[:-1])
+    out = np.zeros((len(offsets) - 1, BINS), dtype=np.uint8)
+    out[owner[first], bin_[first].astype(np.int64)] = values[first] % np.uint64(255) + np.uint64(1)
+    return out
+
+
+def bins_allow(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether the share of equal bins among those filled leaves ``threshold`` possible, for each pair of rows."""
+    filled = ((a | b) > 0).sum(axis=1)
+    return ((a == b) & (a > 0)).sum(axis=1) >= threshold * filled - MARGIN * np.sqrt(threshold * (1 - threshold) * filled)
+
+
 def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Most likely similarity of each pair of sets, given both sketches and set sizes.
 
@@ -100,8 +119,8 @@ def _matrix(column) -> np.ndarray:
 
 
 def sketch_documents(documents: DataFrame, width: int = 5) -> DataFrame:
-    """``doc_id, n_shingles, set_a, set_b, registers`` per row: the size of the shingle set,
-    two 64-bit hashes that are equal for equal sets, and the sketch."""
+    """``doc_id, n_shingles, set_a, set_b, registers, bins`` per row: the size of the shingle set,
+    two 64-bit hashes that are equal for equal sets, and two sketches."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -114,11 +133,11 @@ def sketch_documents(documents: DataFrame, width: int = 5) -> DataFrame:
             rows = registers(values, offsets)
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array(size), pa.array(sums[0].view(np.int64)),
-                 pa.array(sums[1].view(np.int64)), pa.array([r.tobytes() for r in rows], pa.binary())],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "registers"])
+                 pa.array(sums[1].view(np.int64)), *(pa.array([r.tobytes() for r in x], pa.binary()) for x in (rows, smallest_in_bins(values, offsets)))],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "registers", "bins"])
 
     return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        sketched, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, registers binary")
+        sketched, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, registers binary, bins binary")
 
 
 def _likely(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
@@ -182,17 +201,40 @@ def confirm_links(pairs: DataFrame, texts: DataFrame, threshold: float, width: i
             .mapInArrow(confirmed, "pivot bigint, node bigint"))
 
 
-def _links_across(crowds: DataFrame, threshold: float, width: int) -> DataFrame:
+def _links_across(crowds: DataFrame, nodes: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
     """Links ``(pivot, node)`` between nodes that share a bucket but no component.
 
-    A bucket is cut into blocks of about ``BLOCK`` nodes and each pair of blocks is one group,
-    which holds the texts and compares them itself: of the links between the same two components it
+    A bucket is cut into blocks of about ``BLOCK`` nodes and each pair of blocks is one group. First each group
+    sees sketches only and keeps the nodes that may have a link there. Documents that share a page frame
+    fill buckets without being near copies; nearly all of them go at this step, before any text is moved.
+    Then a group compares the texts of the nodes left: of the links between the same two components it
     returns one, so its output grows with the nodes, not with their pairs. The bucket's largest
     component (``main``) has blocks of its own, which never meet each other: a large crowd of near copies
     is only compared with the few nodes outside it. A pair that shares several bands is compared
     in the first of them only.
     """
-    floor, share = _floor(threshold), Fraction(str(threshold))
+    floor, share, place = _floor(threshold), Fraction(str(threshold)), ["band", "key", "low", "high"]
+
+    def likely_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, place):
+            regs = _matrix(group.column("registers").to_pylist())
+            bins = np.frombuffer(b"".join(group.column("bins").to_pylist()), dtype=np.uint8).reshape(-1, BINS)
+            size, component, block = (group.column(c).to_numpy() for c in ("n_shingles", "component", "block"))
+            band, one = group.column("band")[0].as_py(), group.column("low")[0] == group.column("high")[0]
+            bands, by_register = regs.view(np.uint64), np.ascontiguousarray(regs.T)
+            some = np.zeros(len(regs), dtype=bool)
+            for i in range(len(regs) - 1):
+                # A count of REGISTERS fits a byte.
+                equal = np.add.reduce((by_register[:, i + 1:] == by_register[:, i:i + 1]).view(np.uint8), axis=0, dtype=np.uint8)
+                j = i + 1 + np.flatnonzero(equal >= floor * REGISTERS)
+                j = j[(component[j] != component[i]) & (one | (block[j] != block[i])) & ~(some[j] & some[i])]
+                j = j[bins_allow(bins[j], bins[i], threshold)]
+                j = j[~(bands[j, :band] == bands[i, :band]).any(axis=1)]
+                if len(j):
+                    likely = estimate(regs[j], np.broadcast_to(regs[i], (len(j), REGISTERS)), size[j], size[i]) >= floor
+                    some[j[likely]] = True
+                    some[i] |= likely.any()
+            yield from group.drop_columns(["bins"]).filter(pa.array(some)).to_batches()
 
     def compared(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("node").reset_index(drop=True)
@@ -217,14 +259,15 @@ def _links_across(crowds: DataFrame, threshold: float, width: int) -> DataFrame:
                     component[component == component[k]] = component[i]
         return pd.DataFrame(found, columns=["pivot", "node"], dtype="int64")
 
-    inside, place = F.col("component") == F.col("main.component"), F.xxhash64("node")
-    cut = crowds.withColumn("block", F.when(inside, F.pmod(place, "main.cuts")).otherwise(
-        F.col("main.cuts") + F.pmod(place, "cuts")))
+    inside, spread = F.col("component") == F.col("main.component"), F.xxhash64("node")
+    cut = crowds.withColumn("block", F.when(inside, F.pmod(spread, "main.cuts")).otherwise(
+        F.col("main.cuts") + F.pmod(spread, "cuts")))
     dealt = cut.withColumn("other", F.explode(F.sequence(
         F.when(inside, F.col("main.cuts")).otherwise(F.lit(0)), F.col("main.cuts") + F.col("cuts") - 1)))
-    return (dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .select("band", "key", "low", "high", "block", "node", "component", "n_shingles", "registers", "text")
-            .groupBy("band", "key", "low", "high").applyInPandas(compared, "pivot bigint, node bigint"))
+    groups = (dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+              .select(*place, "block", "node", "component").join(nodes, "node"))
+    left = checkpoint(groups.repartition(*place).sortWithinPartitions(*place).mapInArrow(likely_nodes, groups.drop("bins").schema), "likely")
+    return left.join(texts.withColumnRenamed("doc_id", "node"), "node").groupBy(*place).applyInPandas(compared, "pivot bigint, node bigint")
 
 
 def near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
@@ -244,7 +287,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int =
     same = checkpoint(linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node")), "sets")
     nodes = checkpoint(linkable.join(same, (linkable["doc_id"] == same["node"]) & (linkable["set_a"] == same["set_a"])
                                      & (linkable["set_b"] == same["set_b"]))
-                       .select("node", "n_shingles", "registers").dropDuplicates(["node"]), "nodes")
+                       .select("node", "n_shingles", "registers", "bins").dropDuplicates(["node"]), "nodes")
 
     size = 2 * BAND_REGISTERS
     keys = nodes.select("node", "n_shingles", F.posexplode(F.array(*(
@@ -268,9 +311,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int =
     open_buckets = (parts.groupBy("band", "key").agg(largest.alias("main"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles"))
                     .where("n > main.n")
                     .select("band", "key", "main", cuts(F.col("n") - F.col("main.n"), F.col("shingles") - F.col("main.shingles")).alias("cuts")))
-    crowds = (splittable_join(crowded.drop("n_shingles"), open_buckets, ["band", "key"]).where("node > pivot")
-              .join(nodes, "node").join(texts.withColumnRenamed("doc_id", "node"), "node"))
-    more = checkpoint(_links_across(crowds, threshold, width), "links")
+    crowds = splittable_join(crowded.drop("n_shingles"), open_buckets, ["band", "key"]).where("node > pivot")
+    more = checkpoint(_links_across(crowds, nodes, texts, threshold, width), "links")
     if not more.isEmpty():
         labels = _labels(links.unionByName(more))
 

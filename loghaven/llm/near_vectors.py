@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loghaven.llm.arrow_groups import sorted_groups
 from loghaven.llm.wordhash import mix
 from loghaven.operators.graph import checkpoint, connected_components
 from loghaven.operators.joins import splittable_join
@@ -160,28 +161,6 @@ def _compared(group: pa.Table, threshold: float, projections: int, tables: int)
         names=["node", "root", "links"])
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Tables of the rows with equal keys, from batches that are sorted by them."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        change = np.zeros(batch.num_rows + 1, dtype=bool)
-        change[[0, -1]] = True
-        for key in keys:
-            values = batch.column(key).to_numpy()
-            change[1:-1] |= values[1:] != values[:-1]
-        edges = np.flatnonzero(change)
-        for a, b in zip(edges[:-1], edges[1:], strict=True):
-            piece = batch.slice(a, b - a)
-            if waiting and any(piece.column(k)[0] != waiting[0].column(k)[0] for k in keys):
-                yield pa.Table.from_batches(waiting)
-                waiting = []
-            waiting.append(piece)
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``vectors`` (``vec_id, embedding, label``).
 
@@ -228,7 +207,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     keys = ["group", "low", "high"]
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, keys):
+        for group in sorted_groups(batches, keys):
             if group.num_rows > 1:
                 yield _compared(group, threshold, projections, tables)
 

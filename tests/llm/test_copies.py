@@ -166,3 +166,21 @@ def test_near_duplicate_vectors(spark):
 @pytest.mark.parametrize("job", [exact_text.exact_duplicates, near_text.near_duplicates, remove_repeated_passages])
 def test_no_documents(documents, job):
     assert job(documents([(1, "x")]).limit(0)).count() == 0
+
+
+def test_bins_rule_out_only_texts_that_differ_much(prose):
+    base = [prose(400, 7 + i) for i in range(40)]
+    near, half = [_edited(t, 9, i) for i, t in enumerate(base)], [f"{t} {prose(400, 99 + i)}" for i, t in enumerate(base)]
+    sets = [Words(pa.array(t), lower=True).shingle_sets(5) for t in (base, near, half)]
+    own, close, far = (near_text.smallest_in_bins(*s) for s in sets)
+    assert near_text.bins_allow(own, close, 0.75).all() and not near_text.bins_allow(own, far, 0.75).any()
+    assert near_text.bins_allow(own, own, 1.0).all()
+
+
+def test_documents_with_a_shared_frame(spark, documents, prose, monkeypatch):
+    """Half of each text is a page frame; some are near copies all the same."""
+    monkeypatch.setattr(near_text, "BLOCK", 32)
+    rows = [(i, f"{prose(200, 1)} {prose(110, 10 + i)}") for i in range(150)]
+    rows += [(500 + i, _edited(rows[i][1], 5, i)) for i in range(0, 150, 7)]
+    found = near_text.near_duplicates(documents(rows)).collect()
+    assert {tuple(r) for r in found} == _near_groups(rows)
