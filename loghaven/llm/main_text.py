@@ -8,6 +8,9 @@ article, at a short list or an advert; only a menu between two different section
 ends it. Every line from the first surge to the last dive that is not empty by these rules
 is kept, however short it is.
 
+A mark is only a hint. A form or a marked box that holds all the prose of a page is its frame, and
+a box whose name only contains such a word, as "promo-box" does, counts if it is short or holds comments.
+
 Lines in an ``<article>`` or ``<main>`` weigh more, but do not decide alone: such elements may also mark
 teasers beside the text. A section that surges is kept to its ends.
 """
@@ -61,45 +64,81 @@ _MARKED = set("""
     sidebar-right social social-buttons social-icons social-links social-media sponsor sponsored sponsored-content subscribe
     subscribe-form toolbar widget widget-area complementary contentinfo search search-bar search-box search-form alert
 """.split())
+#: Parts of names that mark comments, and those that mark a notice or an advert if the box is short.
+_COMMENTS = {"comment", "comments", "respond", "replies", "disqus"}
+_NOTICES = {"ad", "ads", "advert", "adverts", "consent", "cookie", "cookies", "gdpr", "newsletter", "popup", "promo", "sponsor", "sponsored"}
+#: Parts that turn a name into a statement about something else, as in "has-comments".
+_STATES = {"closed", "has", "hide", "is", "no", "non", "not", "open", "show", "with", "without"}
+_BOXES = {"div", "section", "ul", "ol", "li", "table"}
+#: Characters up to which a box is short, those that make a line a sentence, and those of a page's prose.
+NOTICE, SENTENCE, PROSE = 400, 40, 240
+#: What the mark of an element means: always furniture, furniture unless it frames the page, or furniture if short.
+_ALWAYS, _UNLESS_FRAME, _IF_SHORT = 1, 2, 3
 _SPACE = re.compile(r"\s+")
 
 
-def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
+def _mark(name: str, attributes: str, in_article: bool) -> int:
+    """What marks an element as furniture, 0 for nothing."""
     if name in _FURNITURE or name == "header" and not in_article:
-        return True
+        return _UNLESS_FRAME if name == "form" else _ALWAYS
     if not attributes or name in ("html", "body", "article", "main"):
-        return False
+        return 0
     # The first of repeated attributes counts.
     values = {key.lower(): a or b or c for key, a, b, c in reversed(_ATTRIBUTE.findall(attributes))}
     if "hidden" in values or values.get("aria-hidden", "").lower() == "true":
-        return True
-    return any(word in _MARKED for key in ("class", "id", "role") if key in values
-               for word in values[key].lower().replace("_", "-").split())
+        return _ALWAYS
+    mark = 0
+    for word in (word for key in ("class", "id", "role") if key in values for word in values[key].lower().replace("_", "-").split()):
+        parts = set(word.split("-"))
+        if word in _MARKED:
+            return _ALWAYS if parts & (_COMMENTS | _NOTICES) else _UNLESS_FRAME
+        if name in _BOXES and not parts & _STATES:
+            if parts & _COMMENTS:
+                return _ALWAYS
+            mark = _IF_SHORT if parts & _NOTICES else mark
+    return mark
+
+
+def _furniture(lines: list[tuple], marks: list[tuple[int, int]]) -> list[bool]:
+    """Whether each mark holds. ``marks`` has the meaning and the surrounding mark of each, outer ones first."""
+    own, total = [0] * len(marks), [0] * len(marks)
+    for text, linked, mark, _, _ in lines:
+        total[mark] += len(text)
+        own[mark] += len(text) if len(text) >= SENTENCE and linked <= LINKED * len(text) else 0
+    for mark in range(len(marks) - 1, 0, -1):
+        total[marks[mark][1]] += total[mark]
+    holds, prose = [False], own[0]
+    for mark, (meaning, around) in enumerate(marks[1:], 1):
+        frame = meaning == _UNLESS_FRAME and prose < SURGE and own[mark] >= PROSE
+        free = not holds[around] and (frame or meaning == _IF_SHORT and total[mark] > NOTICE)
+        prose += own[mark] if free else 0
+        holds.append(not free)
+    return holds
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool, bool, int]]:
     """``(text, linked characters, furniture, in article, section)`` for each block of the page with text. An
     article is one section with all that it holds; elsewhere the innermost one counts."""
     lines, parts, linked = [], [], 0
-    stack: list[tuple[str, bool, int]] = []  # open elements, whether each starts furniture, and the section around it
+    stack: list[tuple[str, int, int, int]] = []  # open elements, what marks each, and the mark and section around it
+    marks = [(0, 0)]  # each with the one around it
     named: Counter[str] = Counter()  # how many of them have each name
-    furniture = article = anchors = breaks = muted = section = sections = 0
+    mark = article = anchors = breaks = muted = section = sections = 0
     at, end = 0, len(page)
 
     def flush() -> None:
         nonlocal linked
         text = _SPACE.sub(" ", entities.unescape("".join(parts))).strip()
         if text:
-            lines.append((text, linked, furniture > 0, article > 0, section))
+            lines.append((text, linked, mark, article > 0, section))
         parts.clear()
         linked = 0
 
     def leave() -> None:
-        nonlocal furniture, article, muted, section
-        opened, odd, section = stack.pop()
+        nonlocal mark, article, muted, section
+        opened, odd, mark, section = stack.pop()
         named[opened] -= 1
-        furniture -= odd
-        muted -= odd and opened in _INLINE
+        muted -= odd > 0 and opened in _INLINE
         article -= opened in ("article", "main")
 
     while at < end:
@@ -148,16 +187,19 @@ def page_lines(page: str) -> list[tuple[str, int, bool, bool, int]]:
         elif name in ("li", "tr", "td", "th", "dt", "dd", "option") and stack and stack[-1][0] == name:
             leave()
         if name not in _VOID and not token[3].endswith("/"):
-            odd = _is_furniture(name, token[3], article > 0)
-            stack.append((name, odd, section))
+            odd = _mark(name, token[3], article > 0)
+            stack.append((name, odd, mark, section))
             if name in _SECTIONS and not article:
                 section = sections = sections + 1
             named[name] += 1
-            muted += odd and name in _INLINE
-            furniture += odd
+            muted += odd > 0 and name in _INLINE
+            if odd:
+                marks.append((odd, mark))
+                mark = len(marks) - 1
             article += name in ("article", "main")
     flush()
-    return lines
+    holds = _furniture(lines, marks)
+    return [(text, linked, holds[mark], inside, section) for text, linked, mark, inside, section in lines]
 
 
 def _surges(weight: np.ndarray, menu: np.ndarray, section: np.ndarray) -> list[tuple[int, int]]:
@@ -169,7 +211,7 @@ def _surges(weight: np.ndarray, menu: np.ndarray, section: np.ndarray) -> list[t
     for a, b in zip(edges[::2], edges[1::2], strict=True):
         first, last = max(a - WINDOW + 1, 0), min(b - 1, len(weight) - 1)
         here = set(section[first:last + 1][weight[first:last + 1] > 0].tolist())
-        if spans and (menu[max(dive - WINDOW + 1, 0):a].sum() < WINDOW or here & before):
+        if spans and (menu[max(dive - WINDOW + 1, 0):a].sum() <= WINDOW or here & before):
             spans[-1], before = (spans[-1][0], last), here | before
         else:
             spans.append((first, last))

@@ -137,6 +137,25 @@ def test_article_elements_do_not_decide_alone():
     assert main_text(PAGE % f"<p>Home</p>{article}<p>Bye</p>") == main_text(article) and main_text(article).count("x") == 9
 
 
+def test_frames_comments_and_notices():
+    sentence = "A sentence of the article that goes on for a while. "
+    long = "<p>" + sentence * 4 + "</p>"
+    said = "<p>" + "I have been saying this for many years and nobody listens. " * 9 + "</p>"
+    want = main_text(f"<div>{long}{long}</div>")
+    for tag in ("form id='aspnetForm' action='x'", "div class=widget", "div id=modal"):  # a frame around the whole page
+        assert main_text(f"<{tag}><nav><a href=x>Home</a></nav><div>{long}{long}</div><div class=sidebar>{said}</div></{tag.split()[0]}>") == want
+    for name in ("comment-body", "reader-comments", "user-comments", "comments__list", "respond"):
+        assert main_text(f"<div>{long}{long}</div><div class='x {name}'>{said}{said}</div>") == want
+    for name in ("gdpr-notice", "ad-box", "promo-box"):
+        assert main_text(f"<div>{long}<div class={name}><p>{'Buy this or agree to it now. ' * 4}</p></div>{long}</div>") == want
+    # A chapter on such things is text, and so is a heading.
+    assert main_text(f"<div>{long}<section id='ad-hoc-queries'><h2 id='cookie-cutter'>On cookies</h2>{long * 3}</section></div>").count("A sentence") == 16
+    # Two sections of the text with a short list of links between them.
+    links = "<ul>" + "<li><a href=x>Another page</a>" * 3 + "</ul>"
+    assert main_text(f"<div>{long}{long}</div>{links}<div>{long}</div>").count("A sentence") == 12
+    assert main_text(f"<form><p>{'Name and address, please. ' * 5}</p></form>") == ""
+
+
 @pytest.mark.parametrize("tag", ['div style="overflow:hidden"', 'a href="/hidden-gems"', 'h2 id="related-work"', 'section id="social-effects"',
                                  'div class="no-sidebar"', "p title='class=ad'", "div data-id=ad", 'div data-x="a" class="post has-comments"'])
 def test_only_whole_names_mark_furniture(tag):
