@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 from collections.abc import Iterator
 from urllib.parse import urlsplit
@@ -25,8 +26,12 @@ from loghaven.operators.graph import checkpoint
 from loghaven.operators.joins import splittable_join
 
 _END = "\r\n\r\n"
-#: Records of an archive file; a file is read as one piece.
-RECORDS = 4096
+#: Bytes up to which an archive file may grow, beyond which it holds one record; a file is read as one piece.
+ARCHIVE_BYTES = 64 << 20
+#: Payload sizes that part the pages into classes. The pages of a class share files of as many records as surely fit.
+CLASSES = (16 << 10, 512 << 10, 16 << 20)
+#: Index entries that one task merges, and those that it returns at a time.
+MERGED, BATCH = 200_000, 4096
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 INDEX = ("url_key string, captured_at string, page_id bigint, record_type string, refers_to bigint, "
          "payload_bytes bigint, payload_digest string, archive string, offset bigint")
@@ -58,29 +63,34 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column, least: int
 
     The payload is the html in UTF-8 (null: empty). Of records with equal payloads of at least ``least``
     bytes the one with the largest ``page_id`` is a response and the others revisit it; rows that
-    share that id are all responses. Control characters in a URL are dropped.
+    share that id are all responses. Control characters in a URL are dropped. Small, large and very large pages
+    are written to files of their own, so that no file outgrows ``ARCHIVE_BYTES`` but one that holds a single page.
     """
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.regexp_replace(F.col("url").cast("string"), r"[\x00-\x1F]", "").alias("url"),
                         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
                         F.date_format(captured_at, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("time")).withColumns(
         {"length": F.octet_length("html"), "same": F.sha2("html", 256)})
+    size = F.size(F.filter(F.lit(list(CLASSES)), lambda c: F.col("length") > c))
+    found = [r[0] for r in rows.select(size.alias("class")).distinct().collect()]
     holders = checkpoint(rows.where(F.col("length") >= least).groupBy("same").agg(
         F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1"), "payloads")
     revisit = F.coalesce(F.col("page_id") != F.col("holder"), F.col("page_id").isNull() & F.col("holder").isNotNull())
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("length").cast("string"), F.lit(_END))
     line = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
-    (rows.join(holders, "same", "left").withColumns({"revisit": revisit, "http": http})
-     .select(F.concat(
-         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(F.col("revisit"), "revisit").otherwise("response"), F.lit("\r\n"),
-         line("WARC-Record-ID", urn("page_id")), line("WARC-Date", F.col("time")), line("WARC-Target-URI", F.col("url")),
-         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_sha1(F.col("html")))),
-         F.when(F.col("revisit"), F.concat(line("WARC-Refers-To", urn("holder")), F.lit(
-             "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n"))).otherwise(""),
-         F.lit("Content-Type: application/http;msgtype=response\r\nContent-Length: "),
-         (F.octet_length("http") + F.when(F.col("revisit"), 0).otherwise(F.col("length"))).cast("string"), F.lit(_END),
-         F.col("http"), F.when(F.col("revisit"), "").otherwise(F.col("html"))).alias("value"))
-     .write.option("lineSep", _END).option("maxRecordsPerFile", RECORDS).text(path))
+    records = rows.withColumn("class", size).join(holders, "same", "left").withColumns({"revisit": revisit, "http": http}).select("class", F.concat(
+        F.lit("WARC/1.1\r\nWARC-Type: "), F.when(F.col("revisit"), "revisit").otherwise("response"), F.lit("\r\n"),
+        line("WARC-Record-ID", urn("page_id")), line("WARC-Date", F.col("time")), line("WARC-Target-URI", F.col("url")),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_sha1(F.col("html")))),
+        F.when(F.col("revisit"), F.concat(line("WARC-Refers-To", urn("holder")), F.lit(
+            "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n"))).otherwise(""),
+        F.lit("Content-Type: application/http;msgtype=response\r\nContent-Length: "),
+        (F.octet_length("http") + F.when(F.col("revisit"), 0).otherwise(F.col("length"))).cast("string"), F.lit(_END),
+        F.col("http"), F.when(F.col("revisit"), "").otherwise(F.col("html"))).alias("value"))
+    for number in found or [0]:
+        most = ARCHIVE_BYTES // CLASSES[number] if number < len(CLASSES) else 1
+        (records.where(F.col("class") == number).select("value")
+         .write.mode("append").option("lineSep", _END).option("maxRecordsPerFile", most).text(path))
 
 
 def read_records(data) -> Iterator[tuple[int, dict[str, str], dict[str, str], memoryview]]:
@@ -167,8 +177,10 @@ def merge_runs(runs: list[list], key=_order) -> Iterator:
 
 
 def capture_history(runs: DataFrame) -> DataFrame:
-    """All index entries in the order of URL key, time and page, from sorted runs."""
+    """All index entries in the order of URL key, time and page, from sorted runs. There are as many ranges as
+    it takes for each to hold about ``MERGED`` entries, since a task holds those of its range."""
     runs = checkpoint(runs, "runs")
+    ranges = max(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(runs.count() / MERGED))
     schema = runs.schema
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,13 +196,13 @@ def capture_history(runs: DataFrame) -> DataFrame:
         rows = []
         for row in merge_runs(parts):
             rows.append(row)
-            if len(rows) == RECORDS:
+            if len(rows) == BATCH:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), form, strict=True)], schema=form)
                 rows = []
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), form, strict=True)], schema=form)
 
-    return runs.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(merged, schema)
+    return runs.repartitionByRange(ranges, "url_key", "captured_at", "page_id").mapInArrow(merged, schema)
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:

@@ -87,6 +87,19 @@ def test_runs_merge_in_order():
         assert list(archives.merge_runs(runs, lambda x: x)) == sorted(x for r in runs for x in r)
 
 
+def test_archives_are_bounded_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(archives, "ARCHIVE_BYTES", 64_000)
+    monkeypatch.setattr(archives, "CLASSES", (100, 8000))
+    path = fresh_path(spark, "archives")
+    pages = spark.range(120).selectExpr("id as page_id", "'http://a.org/' || id as url",
+                                        "repeat(cast(id as string), case when id % 40 = 0 then 50000 when id % 2 = 0 then 2000 else 9 end) as html")
+    archives.write_archives(pages.coalesce(2), path, F.timestamp_seconds("page_id"))
+    files = spark.read.format("binaryFile").load(path).select("length").collect()
+    assert sum(r.length > 70_000 for r in files) <= 2 and len(files) > 5  # only single pages are longer
+    want = {r.page_id: r.html for r in pages.collect()}
+    assert {r.page_id: r.html for r in archives.read_pages(spark, path).collect()} == want
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://www.b.example/x#top", "<p>é\r\n\r\nx"), (2, None, None), (3, "https://a.example/", "<p>é\r\n\r\nx"), (4, "no url\r\nX: y", ""), (5, "http://a.example/?q", "z"), (5, "http://a.example/?q", "z")]
     path = fresh_path(spark, "archives")
