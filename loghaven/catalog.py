@@ -556,34 +556,6 @@ def run_daily_batch(spark: SparkSession, root: str, day=None) -> DataFrame:
     return W.person_counts(spark, out, [day]).drop("dt")
 
 
-def redo_redelivered_days(spark: SparkSession, root: str) -> DataFrame:
-    """Tags and events of every person and day, from the first day of which a log folder was delivered
-    again. Those folders replace the first delivery; the work is done on a copy of the earlier days."""
-    again = read_table(spark, root, "log_redeliveries").select("dt", "channel", "line")
-    first = again.agg(F.min("dt")).first()[0]
-    if first is None:
-        return W.person_counts(spark, warehouse_root(spark, root), []).limit(0)
-    lines = (_lines(spark, root).join(again.select("dt", "channel").distinct(), ["dt", "channel"], "left_anti")
-             .unionByName(again))
-    days = [r[0] for r in lines.select("dt").distinct().orderBy("dt").collect()]
-    out, earlier = fresh_path(spark, "redone-warehouse"), [d for d in days if d < first]
-    if earlier:
-        stored = warehouse_root(spark, root, earlier[-1])
-        for table in ("mapping", "events"):
-            for day in earlier:
-                spark.read.parquet(W.day_folder(stored, table, day)).write.parquet(W.day_folder(out, table, day))
-    W.rebuild_warehouse_range(spark, lines, _scan_areas(spark, root), out, first, min_support=MIN_SUPPORT, replace=True)
-    return W.person_counts(spark, out, [d for d in days if d >= first])
-
-
-def restate_event_guids(spark: SparkSession, root: str) -> DataFrame:
-    """Events of every channel and day with the guid their person has now, rewritten by day."""
-    events = _all_channel_events(spark, root).withColumn("written_guid", F.col("guid"))
-    out = fresh_path(spark, "restated-events")
-    sinks.write_day_partitions(ID.current_guid(events, _final_mapping(spark, root)), out)
-    return sinks.read_day_partitions(spark, out).select("dt", "channel", "written_guid", "guid", *schemas.EVENT_COLUMNS[1:])
-
-
 def channel_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Channels of the first and the last event before each order line."""
     return FACTS.channel_attribution(ID.current_guid(_all_channel_events(spark, root), _final_mapping(spark, root)))

@@ -25,8 +25,10 @@ from loghaven import schemas
 from loghaven.functions.hashing import HASH32
 from loghaven.operators.geo import dedupe_dictionary, geo_dictionary
 from loghaven.operators.graph import checkpoint
+from loghaven.operators.identity import current_guid
 from loghaven.plans.id_mapping import mapping_from_pairs, pair_table, update_from_pairs
 from loghaven.plans.preprocess import preprocess_app_log
+from loghaven.sources.sinks import write_day_partitions
 from loghaven.sources.storage import folder_names, fresh_path, path_exists, remove_path
 
 
@@ -185,5 +187,48 @@ def person_counts(spark: SparkSession, root: str, days: Iterable) -> DataFrame:
     return tags.join(events, ["dt", "guid"], "left").select("dt", "guid", "tags", F.coalesce("events", F.lit(0)).alias("events"))
 
 
+def redo_redelivered_days(spark: SparkSession, lines: DataFrame, again: DataFrame, areas: DataFrame, root: str,
+                          min_support: int = 3) -> list[_dt.date]:
+    """Redo, in the warehouse stored at ``root``, the days that folders delivered ``again`` change; returns those days.
+
+    A folder is all lines of one day and channel. It replaces the one in ``lines`` or is added to them. Mappings build on
+    each other, so the first such day and all later ones are redone, from the stored snapshot of the day
+    before. Earlier days are neither read nor written. Without folders nothing happens; a second run ends the same.
+    """
+    again = again.select("dt", "channel", "line")
+    first = again.agg(F.min("dt")).first()[0]
+    if first is None:
+        return []
+    whole = (lines.where(F.col("dt") >= F.lit(first)).join(again.select("dt", "channel").distinct(), ["dt", "channel"], "left_anti")
+             .unionByName(again))
+    rebuild_warehouse_range(spark, whole, areas, root, first, min_support=min_support, replace=True)
+    return [r[0] for r in whole.select("dt").distinct().orderBy("dt").collect()]
+
+
+def read_restated_events(spark: SparkSession, path: str) -> DataFrame:
+    """Events stored by day at ``path``, with ``written_guid``: the guid a row had when it was first written."""
+    stored = spark.read.parquet(path).schema
+    if "written_guid" not in stored.names:
+        stored = stored.add("written_guid", "long")
+    # Days that were never restated lack the column.
+    events = spark.read.schema(stored).option("basePath", path).parquet(path)
+    return events.withColumns({"dt": F.col("dt").cast("date"), "written_guid": F.coalesce("written_guid", "guid")})
+
+
+def restate_events(spark: SparkSession, path: str, mapping: DataFrame) -> list[_dt.date]:
+    """Bring the events stored by day at ``path`` up to the persons of ``mapping``, in place; returns the days rewritten.
+
+    Only days with a person who has merged since are rewritten, each from a stored copy, so a run that
+    stops half-way can be repeated. Running it again rewrites nothing.
+    """
+    events = read_restated_events(spark, path)
+    persons = checkpoint(events.select("dt", "guid", F.col("guid").alias("now")).distinct(), "persons")
+    days = [r[0] for r in current_guid(persons, mapping, "now").where("guid <> now").select("dt").distinct().orderBy("dt").collect()]
+    if days:
+        restated = checkpoint(current_guid(events.where(F.col("dt").isin(days)), mapping), "restated")
+        write_day_partitions(restated, path)
+    return days
+
+
 def _as_date(d):
     return _dt.date.fromisoformat(d) if isinstance(d, str) else d
