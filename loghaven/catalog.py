@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from loghaven import schemas
 from loghaven.functions.hashing import tag_id
 from loghaven.functions.timecols import local_day
+from loghaven.operators import audience as AUD
 from loghaven.operators import dimensions as D
 from loghaven.operators import facts as FACTS
 from loghaven.operators import geo as GEO
@@ -687,6 +688,13 @@ def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
 # approximate reports
 
 
+def distinct_persons_any_range(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated persons of every range of days, and those of both its ends, from stored daily summaries."""
+    out = fresh_path(spark, "daily-persons")
+    AUD.daily_summaries(ID.current_guid(_all_channel_events(spark, root), _final_mapping(spark, root))).write.parquet(out)
+    return AUD.persons_in_ranges(spark.read.parquet(out))
+
+
 def approx_daily_active_guids(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct persons per day (relative error 1%)."""
     events = W.read_events(spark, warehouse_root(spark, root))

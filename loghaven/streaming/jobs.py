@@ -12,6 +12,7 @@ location, so a stopped query restarted from it neither loses nor repeats input.
 * :func:`start_window_counts` counts valid events per event-time window and emits each
   window once the watermark has passed it.
 * :func:`start_hourly_active` counts distinct persons per hour from enriched events.
+* :func:`start_sessions` follows each person's sessions by inactivity.
 """
 
 from __future__ import annotations
@@ -82,8 +83,8 @@ def start_reject_monitor(lines: DataFrame, out: str, checkpoint: str,
 def start_dedupe(lines: DataFrame, out: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Append each distinct (dt, channel, line) once to Parquet under ``out``. A day
-    may arrive in any number of files: the watermark stays one day behind the newest, so a
-    day's lines are taken, and its seen-line state is kept, until the day after next arrives."""
+    may arrive in any number of files, as long as days come in order: the watermark stays one day behind the newest,
+    so a day's lines are dropped, and its seen-line state with them, once lines of the next day have been read."""
     keyed = lines.withColumn("day_start", F.col("dt").cast("timestamp"))
     distinct = (keyed.withWatermark("day_start", "1 day")
                 .dropDuplicates(["day_start", "dt", "channel", "line"])
@@ -126,3 +127,20 @@ def start_hourly_active(events: DataFrame, out: str, checkpoint: str, lateness:
     return (out_cols.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).option("path", out)
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def start_sessions(events: DataFrame, out: str, checkpoint: str, gap_minutes: int = 30, lateness: str = "3 days",
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Sessions of each person, from a stream of enriched events with ``timestamp`` in milliseconds: a row belongs
+    to the session before it if it comes at most ``gap_minutes`` later. Late rows can lengthen a session or
+    join two. A session is appended once final: ``guid, start_ts, end_ts, events``."""
+    stamped = events.select("guid", "timestamp", F.timestamp_millis("timestamp").alias("event_time"))
+    # Half a millisecond more, so that a row exactly at the limit still belongs.
+    gap = f"{gap_minutes * 60_000_000 + 500} microseconds"
+    sessions = (stamped.withWatermark("event_time", lateness)
+                .groupBy("guid", F.session_window("event_time", gap))
+                .agg(F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"), F.count(F.lit(1)).alias("events"))
+                .select("guid", "start_ts", "end_ts", "events"))
+    return (sessions.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint).option("path", out)
+            .trigger(**(trigger or {"availableNow": True})).start())
