@@ -27,6 +27,7 @@ from loghaven.operators import identity as ID
 from loghaven.operators import nearest as NEAR
 from loghaven.operators import normalize as N
 from loghaven.operators import parsing as P
+from loghaven.operators import paths as PATHS
 from loghaven.operators import profiles as PROF
 from loghaven.operators import recommend as REC
 from loghaven.operators import reports as R
@@ -644,6 +645,12 @@ def page_recommendations(spark: SparkSession, root: str, k: int = 5) -> DataFram
     return REC.recommend_pages(_all_channel_events(spark, root), _final_mapping(spark, root), k)
 
 
+def frequent_page_paths(spark: SparkSession, root: str, min_sessions: int = 5) -> DataFrame:
+    """Page paths that at least ``min_sessions`` sessions share, over all channels and days."""
+    events = ID.current_guid(_all_channel_events(spark, root), _final_mapping(spark, root))
+    return PATHS.frequent_paths(REC.page_views(events), min_sessions)
+
+
 def product_interest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """One row per person and product with favourite, cart and order milestones from the logs."""
     return FACTS.product_interest(_all_channel_events(spark, root), _final_mapping(spark, root))
