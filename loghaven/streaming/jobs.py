@@ -13,6 +13,7 @@ location, so a stopped query restarted from it neither loses nor repeats input.
   window once the watermark has passed it.
 * :func:`start_hourly_active` counts distinct persons per hour from enriched events.
 * :func:`start_sessions` follows each person's sessions by inactivity.
+* :func:`start_order_events` attaches to each new order the member's log events for the product.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loghaven import schemas
-from loghaven.functions.timecols import local_wall_time, to_epoch_seconds
+from loghaven.functions.timecols import LOCAL_OFFSET_SECONDS, floor_div, local_wall_time, to_epoch_seconds
 from loghaven.operators import parsing as P
 from loghaven.operators.normalize import epoch_seconds
 from loghaven.operators.reports import reject_reason_counts
@@ -144,3 +145,30 @@ def start_sessions(events: DataFrame, out: str, checkpoint: str, gap_minutes: in
     return (sessions.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).option("path", out)
             .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def start_order_events(lines: DataFrame, order_events: DataFrame, out: str, checkpoint: str, before_seconds: int = 172_800,
+                       lateness: str = "5 days", trigger: dict | None = None) -> StreamingQuery:
+    """Join two streams: each created order line with the member's log events for that product in the
+    ``before_seconds`` before it, appended to Parquet as ``order_id, skuid, user_id, order_ts, channel, eventid,
+    sessionId, event_ts`` (epoch seconds). An order without any gets one row with nulls, once none can come any more.
+
+    Orders and events may come in any batches and more than once; equal rows count once. Both streams wait
+    ``lateness`` for late rows: three days for late log lines, one since a day's lines come in any order, and one
+    of slack. Orders and events that can no longer match leave the state.
+    """
+    opened = order_events.where("status = 'created'")
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("event_time"))
+    orders = (opened.select("order_id", "skuid", "user_id", (floor_div(micros, 1_000_000) - LOCAL_OFFSET_SECONDS).alias("order_ts"))
+              .withColumn("order_time", F.timestamp_seconds("order_ts")).withWatermark("order_time", lateness).dropDuplicates())
+    events = (P.valid_events(lines)
+              .select(F.col("uid").alias("member"), F.col("event").getItem("skuid").alias("product"), "channel", "eventid", "sessionId",
+                      epoch_seconds().alias("event_ts")).where("member is not null and product is not null")
+              .withColumn("log_time", F.timestamp_seconds("event_ts")).withWatermark("log_time", lateness).dropDuplicates())
+    matches = F.expr(f"""member = concat('u', cast(user_id as string)) and product = skuid
+                         and log_time <= order_time and log_time >= order_time - interval {before_seconds} seconds""")
+    joined = orders.join(events, matches, "left").select(
+        "order_id", "skuid", "user_id", "order_ts", "channel", "eventid", "sessionId", "event_ts")
+    return (joined.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint).option("path", out)
+            .trigger(**(trigger or {"availableNow": True})).start())

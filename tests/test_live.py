@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from conftest import rows
 from loghaven.operators.audience import daily_summaries, persons_in_ranges
+from loghaven.schemas import RAW_LOG
 from loghaven.sources.storage import fresh_path
-from loghaven.streaming.jobs import start_sessions
+from loghaven.streaming.jobs import read_line_stream, start_order_events, start_sessions
 
 MINUTE = 60_000
 
@@ -38,3 +40,33 @@ def test_persons_of_any_range(spark):
         first, last = set(persons[r.first_dt]), set(persons[r.last_dt])
         assert abs(r.persons_est - len(every)) <= 0.06 * len(every)
         assert abs(r.returning_est - len(first & last)) <= max(1, 0.06 * len(first | last))
+
+
+def _line(uid, sku, seconds, session="s"):
+    """An app line, made up for the test."""
+    return json.dumps({"eventid": "addCart", "event": {"skuid": sku}, "timestamp": str(seconds * 1000), "user": {
+        "uid": uid, "sessionId": session, "phone": {"imei": "i"}, "app": {}, "loc": {"longitude": 1, "latitude": 1}}})
+
+
+def test_orders_meet_late_and_repeated_events_also_after_a_restart(spark):
+    start = 1_709_251_200  # 2024-03-01 00:00 UTC, 08:00 in the logs' zone
+    day = 86_400
+    at = lambda seconds: dt.datetime(2024, 3, 1, 8) + dt.timedelta(seconds=seconds)
+    order = lambda n, user, sku, seconds, status="created": (n, user, sku, status, at(seconds))
+    log_batches = [[("u7", "a", 0), ("u7", "a", 0), ("u7", "b", 10), ("u07", "a", 5), ("u7", "a", -1)],
+                   [("u7", "a", 2 * day + 1)],
+                   [("u7", "a", 2 * day), ("u8", "a", 3 * day)],    # the first comes a day late
+                   [("u0", "x", 40 * day)]]                          # time moves on
+    order_batches = [[order(1, 7, "a", 2 * day), order(2, 9, "a", 50)], [order(1, 7, "a", 2 * day + 0.9), order(3, 7, "b", 9)],
+                     [order(4, 8, "a", 3 * day, "paid")], [order(0, 0, "end", 40 * day)]]
+    landing, shop, out, progress = (fresh_path(spark, n) for n in ("landing", "shop", "orders", "progress"))
+    schema = "order_id long, user_id long, skuid string, status string, event_time timestamp_ntz"
+    for i, (logs, orders) in enumerate(zip(log_batches, order_batches, strict=True)):
+        lines = [(dt.date(2024, 3, 1 + i), "app", _line(u, sku, start + s)) for u, sku, s in logs]
+        spark.createDataFrame(lines, RAW_LOG).coalesce(1).write.parquet(f"{landing}/{i}")
+        spark.createDataFrame(orders, schema).coalesce(1).write.parquet(f"{shop}/{i}")
+        if i % 2:  # stopped and started again with two new folders each
+            feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{shop}/*")
+            start_order_events(read_line_stream(spark, f"{landing}/*"), feed, out, progress).awaitTermination()
+    found = [(r.order_id, r.skuid, r.order_ts - start, None if r.event_ts is None else r.event_ts - start) for r in spark.read.parquet(out).collect()]
+    assert sorted(found, key=str) == [(1, "a", 2 * day, 0), (1, "a", 2 * day, 2 * day), (2, "a", 50, None), (3, "b", 9, None)]
