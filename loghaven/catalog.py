@@ -33,6 +33,7 @@ from loghaven.operators import recommend as REC
 from loghaven.operators import reports as R
 from loghaven.plans import id_mapping as M
 from loghaven.plans import preprocess as PP
+from loghaven.plans import propensity as BUY
 from loghaven.plans import topics as T
 from loghaven.plans import unlinking as UN
 from loghaven.plans import warehouse as W
@@ -681,6 +682,14 @@ def operations_cube(spark: SparkSession, root: str) -> DataFrame:
     return R.operations_cube(ID.current_guid(_all_channel_events(spark, root), _final_mapping(spark, root)))
 
 
+def purchase_propensity(spark: SparkSession, root: str, day=None, horizon: int = 3) -> DataFrame:
+    """How likely each person is to order in the ``horizon`` days after ``day`` (default: that many before the last)."""
+    day = day or _days(spark, root)[-1] - _dt.timedelta(horizon)
+    mapping = _snapshot(spark, root, day)
+    events = ID.current_guid(_all_channel_events(spark, root).where(F.col("dt") <= F.lit(day)), mapping)
+    return BUY.purchase_propensity(events, read_table(spark, root, "order_events"), mapping, day, fresh_path(spark, "purchase-model"), horizon)
+
+
 def sku_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per day and product: persons who favourited, carted and ordered, and conversion."""
     return FACTS.sku_funnel_daily(_all_channel_events(spark, root), _final_mapping(spark, root))
