@@ -2,12 +2,15 @@
 
 A passage of a text (neighbouring lines that mostly use words of licence notices) is compared with
 licence templates by the cosine of sparse TF-IDF vectors; a word weighs more the fewer texts
-have it. A licence file covers its directory: a file without a notice of its own takes the
+have it. A text that is a full licence is compared as a whole with the full texts of known licences, since
+licences mention each other. A licence file covers its directory: a file without a notice of its own takes the
 licence of the nearest directory above it that has one, found by joining paths.
 """
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,6 +58,8 @@ TEMPLATES = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License."],
 }
+#: Full texts of licences, one file each, named by SPDX id.
+TEXTS_FOLDER = os.path.join(os.path.dirname(os.path.abspath(__file__)), "licence_texts")
 #: Names of files whose licence covers their directory.
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
 #: Word counts that a task holds before it passes them on.
@@ -63,6 +68,17 @@ HELD = 1 << 20
 _PLAIN = np.array([b if b > 127 or chr(b).isalnum() or b == 10 else 32 for b in range(256)], dtype=np.uint8)
 
 
+def licence_texts() -> dict[str, str]:
+    """The full texts of :data:`TEXTS_FOLDER` by SPDX id. AGPL-3.0 is GPL-3.0 under its own name, which is
+    nearer to it than any other text is."""
+    texts = {}
+    for name in sorted(os.listdir(TEXTS_FOLDER)):
+        with open(os.path.join(TEXTS_FOLDER, name), encoding="utf-8") as file:
+            texts[name.removesuffix(".txt")] = file.read()
+    texts["AGPL-3.0"] = re.sub("(?i)gnu general", "GNU Affero General", texts["GPL-3.0"])
+    return texts
+
+
 def _lines(column) -> tuple[Words, np.ndarray]:
     """The plain words of each line, and the text that each line belongs to."""
     data, offsets = utf8(column)
@@ -90,6 +106,39 @@ def _find(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(terms[at] == hashes, at, -1)
 
 
+class FullTexts:
+    """Tells which licence a whole text is. A word weighs more the fewer licences use it; one that none uses weighs most."""
+
+    def __init__(self, texts: dict[str, str]):
+        self.terms, names, counts = _vocabulary({name: [text] for name, text in texts.items()})
+        self.shortest = counts.sum(axis=1).min()
+        self.names = np.array([*names, None], dtype=object)
+        self.idf = np.log((len(names) + 1) / np.append((counts > 0).sum(axis=0), 1))
+        weighted = counts * self.idf[:-1]
+        self.models = weighted / np.linalg.norm(weighted, axis=1, keepdims=True)
+
+    def match(self, hashes: np.ndarray, owner: np.ndarray, rows: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """The licence of each of ``rows`` texts and its cosine. It is None below ``threshold``, and unless the text is twice
+        as near to it as to any other. The cosine is 0 for texts that mostly use words of no licence, and for unclear
+        ones shorter than any full licence, which are notices."""
+        at, words = _find(self.terms, hashes), np.bincount(owner, minlength=rows)
+        likely = np.bincount(owner, at >= 0, rows) * 2 > words
+        inside = likely[owner]
+        hashes, owner, at = hashes[inside], owner[inside], at[inside]
+        order = np.lexsort((hashes, owner))
+        hashes, owner, at = hashes[order], owner[order], at[order]
+        first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[:len(hashes)])
+        weight = np.diff(np.append(first, len(hashes))) * self.idf[at[first]]  # -1 is the weight of words that no licence uses
+        owner, at = owner[first], at[first]
+        norm = np.sqrt(np.bincount(owner, weight * weight, rows))
+        known = at >= 0
+        owner, at, weight = owner[known], at[known], weight[known]
+        cosine = np.stack([np.bincount(owner, weight * model[at], rows) for model in self.models]) / np.where(norm > 0, norm, 1)
+        second, best = np.sort(cosine, axis=0)[-2:]
+        clear = (best >= threshold) & (2 * (1 - best) <= 1 - second)
+        return self.names[np.where(clear, cosine.argmax(axis=0), -1)], np.where(clear | (words >= self.shortest), best, 0)
+
+
 def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``word, n``: the number of texts that have each word, in parts to be summed; without a word, that of all texts."""
     held, size, rows = [], 0, 0
@@ -115,9 +164,16 @@ def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([rows])], names=["word", "n"])
 
 
-def detect_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES, threshold: float = 0.7) -> DataFrame:
-    """``path, license, similarity`` per row of ``files`` (``path, text``): the licence whose template is most
-    like some passage of the whole text, null below ``threshold``. Document frequencies come from all rows."""
+def detect_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES, threshold: float = 0.7,
+                    texts: dict[str, str] | None = None) -> DataFrame:
+    """``path, license, similarity`` per row of ``files`` (``path, text``): the licence that the whole text is, or else the
+    one whose template is most like some passage of it; null below ``threshold``. Document frequencies of passages come from
+    all rows. ``texts`` are at least two full licences by name, by default :func:`licence_texts`.
+
+    A licence file that is at least half as near to a full licence as ``threshold`` asks, but clearly none of them, gets null: its passages
+    may speak of other licences. A version that is not among ``texts`` can be taken for the version nearest to it.
+    """
+    full = FullTexts(texts or licence_texts())
     terms, names, counts = _vocabulary(templates)
     known = F.lit(terms.view(np.int64).tolist())
     rows = files.select(F.col("path").cast("string").alias("path"), F.col("text").cast("string").alias("text"))
@@ -138,11 +194,14 @@ def detect_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATE
         for block in blocks(batches):
             words, text = _lines(block.column("text"))
             at, line = _find(terms, words.hash), np.repeat(np.arange(len(text)), words.counts())
+            whole, likeness = full.match(words.hash, text[line], block.num_rows, threshold)
             kept = (np.bincount(line, np.where(at >= 0, idf[at], 0), len(text)) > np.bincount(line, at < 0, len(text)))[line]
+            kept &= np.equal(whole, None)[text[line]]
             offsets = pa.array(np.searchsorted(text[line[kept]], np.arange(block.num_rows + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(key, key + block.num_rows)), block.column("path"), pa.ListArray.from_arrays(offsets, pa.array(words.hash[kept].view(np.int64))),
-                 pa.ListArray.from_arrays(offsets, pa.array(line[kept]))], names=["row", "path", "words", "lines"])
+                 pa.ListArray.from_arrays(offsets, pa.array(line[kept])), pa.array(whole, pa.string()), pa.array(likeness)],
+                names=["row", "path", "words", "lines", "whole", "likeness"])
             key += block.num_rows
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,15 +235,19 @@ def detect_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATE
                     if value > best[owner]:
                         best[owner], name[owner] = value, k
             yield pa.RecordBatch.from_arrays(
-                [block.column("path"), pa.array([names[k] if v >= threshold else None for k, v in zip(name, best, strict=True)], pa.string()), pa.array(best)],
-                names=["path", "license", "similarity"])
+                [block.column("path"), pa.array([names[k] if v >= threshold else None for k, v in zip(name, best, strict=True)], pa.string()), pa.array(best),
+                 block.column("whole"), block.column("likeness")], names=["path", "license", "similarity", "whole", "likeness"])
 
-    notices = checkpoint(rows.mapInArrow(likely, "row bigint, path string, words array<bigint>, lines array<bigint>"), "notices")
+    notices = checkpoint(rows.mapInArrow(likely, "row bigint, path string, words array<bigint>, lines array<bigint>, whole string, likeness double"), "notices")
     others = notices.select("row", F.explode(F.array_except("words", known)).alias("word"))
     counted = (splittable_join(others, frequencies.where("word is not null"), "word").groupBy("row")
                .agg(F.collect_list("word").alias("others"), F.collect_list("n").alias("n")))
-    return notices.join(counted, "row", "left").select("path", "words", "lines", "others", "n").mapInArrow(
-        matched, "path string, license string, similarity double")
+    found = notices.join(counted, "row", "left").select("path", "words", "lines", "others", "n", "whole", "likeness").mapInArrow(
+        matched, "path string, license string, similarity double, whole string, likeness double")
+    unclear = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False)) & (F.col("likeness") >= threshold / 2)
+    as_whole = F.col("whole").isNotNull() | unclear
+    return found.select("path", F.when(as_whole, F.col("whole")).otherwise(F.col("license")).alias("license"),
+                        F.when(as_whole, F.col("likeness")).otherwise(F.col("similarity")).alias("similarity"))
 
 
 def scan_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES, threshold: float = 0.7) -> DataFrame:

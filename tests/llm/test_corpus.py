@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loghaven.llm import archives
-from loghaven.llm.licenses import detect_licenses, scan_licenses
+from loghaven.llm.licenses import detect_licenses, licence_texts, scan_licenses
 from loghaven.llm.main_text import extract_main_text, main_text
 from loghaven.llm.mixing import mix_sources, source_targets
 from loghaven.llm.packing import pack_documents
@@ -240,3 +240,23 @@ def test_stages_tell_texts_with_one_id_or_none_apart(spark, documents, prose):
     assert near.count() == 4 and {r.text for r in near.collect()} >= {a, b, c}
     mixed = corpus_pipeline.mix_to_weights(spark, near, "").collect()
     assert {r.text for r in mixed} <= {r.text for r in near.collect()} and len(mixed) > 4
+
+
+def test_full_licences_are_compared_as_a_whole(spark, prose):
+    texts = licence_texts()
+    holder = "Copyright (c) 2019 A. N. Author and the contributors of the example project"  # made up for the test
+    changed = {name: " ".join(text.split()) + "\n" + holder for name, text in texts.items()}
+    changed["MIT"] = texts["MIT"].replace("Copyright (c) <year> <copyright holders>", holder)
+    changed["Apache-2.0"] = texts["Apache-2.0"].split("APPENDIX")[0]
+    files = [(f"{kind}/{name}/LICENSE", text) for kind, group in (("given", texts), ("changed", changed)) for name, text in group.items()]
+    found = {r.path: r.license for r in detect_licenses(spark.createDataFrame([*files, ("notes.txt", prose(300, 1)), ("none", None)], "path string, text string")).collect()}
+    assert found.pop("notes.txt") is None and found.pop("none") is None
+    assert {p: v for p, v in found.items() if v != p.split("/")[1]} == {}
+
+
+def test_an_unknown_licence_is_not_taken_for_another(spark):
+    texts = licence_texts()
+    for name in ("MPL-1.1", "Apache-2.0", "Artistic-1.0-Perl", "CC0-1.0"):
+        others = {n: t for n, t in texts.items() if n != name}
+        found = detect_licenses(spark.createDataFrame([("COPYING", texts[name])], "path string, text string"), texts=others).first()
+        assert found.license in (None, name), (name, found)  # a notice at its end may still name it
