@@ -30,14 +30,21 @@ from loghaven.operators.reports import reject_reason_counts
 from loghaven.plans.preprocess import preprocess_app_log
 
 
-def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1,
+                     max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream Parquet files of raw lines ``(dt, channel, line)`` from ``folder``, oldest
-    file first, ``max_files_per_trigger`` files per micro-batch.
+    file first, ``max_files_per_trigger`` files per micro-batch, or with
+    ``max_bytes_per_trigger`` as many files as that size holds.
+
+    Each file is parsed by few tasks and each micro-batch has a fixed cost, so a large
+    backlog in many files is read faster by size.
 
     The file source lists only the files directly in ``folder``; when files land in
     sub-folders (one per delivery), pass a glob such as ``landing/*``."""
     reader = spark.readStream.schema(schemas.RAW_LOG).option("latestFirst", "false")
-    if max_files_per_trigger:
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    elif max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 

@@ -70,3 +70,18 @@ def test_orders_meet_late_and_repeated_events_also_after_a_restart(spark):
             start_order_events(read_line_stream(spark, f"{landing}/*"), feed, out, progress).awaitTermination()
     found = [(r.order_id, r.skuid, r.order_ts - start, None if r.event_ts is None else r.event_ts - start) for r in spark.read.parquet(out).collect()]
     assert sorted(found, key=str) == [(1, "a", 2 * day, 0), (1, "a", 2 * day, 2 * day), (2, "a", 50, None), (3, "b", 9, None)]
+
+
+def test_a_backlog_of_files_is_read_by_size(spark):
+    folder = fresh_path(spark, "landing")
+    for i in range(4):
+        spark.createDataFrame([(dt.date(2024, 3, 1 + i), "app", f"line {i}")], RAW_LOG).coalesce(1).write.parquet(f"{folder}/{i}")
+
+    def batches(**limit):
+        seen = []
+        (read_line_stream(spark, f"{folder}/*", **limit).writeStream.foreachBatch(lambda batch, n: seen.append(batch.count()))
+         .option("checkpointLocation", fresh_path(spark, "progress")).trigger(availableNow=True).start().awaitTermination())
+        return seen
+
+    assert batches() == [1, 1, 1, 1]
+    assert batches(max_bytes_per_trigger=1 << 30) == [4]
