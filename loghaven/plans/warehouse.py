@@ -67,26 +67,22 @@ def latest_stored_day(spark: SparkSession, root: str, before) -> str | None:
     return next((d for d in reversed(days) if d < _day_text(before) and is_complete(spark, day_folder(root, "mapping", d))), None)
 
 
-def _write_snapshot(spark: SparkSession, lines: DataFrame, root: str, days: list, i: int,
-                    min_support: int, key: str, max_degree: int | None,
-                    pairs: DataFrame | None = None, replace: bool = False) -> bool:
+def _write_snapshot(spark: SparkSession, root: str, days: list, i: int,
+                    min_support: int, max_degree: int | None,
+                    pairs: DataFrame | None, replace: bool = False) -> bool:
     """Write the snapshot of ``days[i]`` unless it is complete (or ``replace``); True when written.
 
     It continues the snapshot of the day before in ``days``, the first one that of the latest
     earlier day stored under ``root``, if any.
 
-    ``pairs`` is a stored pair table of many days (``dt`` column); without it the
-    day's pair table is built from ``lines``.
+    ``pairs`` is the stored pair table of all days that are to be written (``dt`` column).
     """
     folder = day_folder(root, "mapping", days[i])
     if is_complete(spark, folder) and not replace:
         return False
     before = days[i - 1] if i else latest_stored_day(spark, root, days[0])
     day = F.lit(_day_text(days[i])).cast("date")
-    if pairs is None:
-        day_pairs = pair_table(lines.where(F.col("dt") == day), key)
-    else:
-        day_pairs = pairs.where(F.col("dt") == day).drop("dt")
+    day_pairs = pairs.where(F.col("dt") == day).drop("dt")
     if before is None:
         snapshot = mapping_from_pairs(day_pairs, min_support, max_degree=max_degree)
     else:
@@ -115,10 +111,19 @@ def run_mapping_days(spark: SparkSession, lines: DataFrame, root: str, days: Ite
 
     Every day merges into the snapshot of the day before it, the first of ``days`` into the latest
     stored one; without any it starts a new mapping. Returns the days written in this call.
+
+    The lines of all days are parsed in one job, by as many tasks as the table allows: one
+    day alone often lies in a single block of its file, which only one task can read.
     """
     days = list(days)
-    return [day for i, day in enumerate(days)
-            if _write_snapshot(spark, lines, root, days, i, min_support, key, max_degree)]
+    missing = [d for d in days if not is_complete(spark, day_folder(root, "mapping", d))]
+    if not missing:
+        return []
+    pairs, pairs_path = store_pair_tables(spark, lines, missing, key)
+    written = [day for i, day in enumerate(days)
+               if _write_snapshot(spark, root, days, i, min_support, max_degree, pairs)]
+    remove_path(spark, pairs_path)
+    return written
 
 
 def rebuild_warehouse_range(spark: SparkSession, lines: DataFrame, areas: DataFrame, root: str,
@@ -157,7 +162,7 @@ def rebuild_warehouse_range(spark: SparkSession, lines: DataFrame, areas: DataFr
     with ThreadPoolExecutor(max_workers=1) as writer:
         pending = []
         for i, day in enumerate(days):
-            _write_snapshot(spark, lines, root, days, i, min_support, key, max_degree, pairs, replace)
+            _write_snapshot(spark, root, days, i, min_support, max_degree, pairs, replace)
             if replace or not is_complete(spark, day_folder(root, "events", day)):
                 pending.append(writer.submit(write_events, day))
         for job in pending:

@@ -60,3 +60,14 @@ def test_guarded_rebuild_leaves_hub_tags_out(spark, small, scratch):
     assert not hubs & snapshot
     report = M.hub_guard_report(first, max_degree=3).where("is_hub").collect()
     assert {r.tag_id for r in report} == hubs and all(r.guid is None for r in report)
+
+
+def test_the_lines_of_all_missing_days_are_parsed_together(spark, small, scratch, monkeypatch):
+    days, lines = log_days(scan_log_lines(spark, small))[:3], scan_log_lines(spark, small)
+    parsed, build = [], W.pair_table
+    monkeypatch.setattr(W, "pair_table", lambda *args, **kwargs: parsed.append(args) or build(*args, **kwargs))
+    root = os.path.join(scratch, "mapping-days")
+    assert W.run_mapping_days(spark, lines, root, days[:1]) == days[:1]
+    assert W.run_mapping_days(spark, lines, root, days) == days[1:]
+    assert W.run_mapping_days(spark, lines, root, days) == []
+    assert len(parsed) == 2
