@@ -28,22 +28,20 @@ def pair_table(lines: DataFrame, key: str = HASH32, ignore: tuple[str, ...] = ("
     """Vertex rows (``kind`` 0: ``a`` id, ``tag``) and pair rows (``kind`` 1: ``a < b``)
     of some lines, each with the number of line occurrences (``support``).
 
-    Lines that are not JSON objects are skipped. The lines are parsed once: vertex rows
-    and pair rows come out of one aggregation (with map-side combining, so a device
-    repeated in millions of lines costs one row per task), checkpointed before reuse.
+    Lines that are not JSON objects are skipped. Lines with the same identifiers are counted
+    first, so each list of identifiers is paired once however many lines repeat it. Both kinds of
+    row read those counts, and pairs hold numbers only, which Spark adds up without sorting.
     """
     by = list(by)
-    tagged = extract_id_tags(lines, ignore=ignore).where(F.size("tags") > 0)
-    with_ids = tagged.select(*by, "tags", F.transform("tags", lambda t: tag_id(t, key)).alias("all_ids"))
-    rows = with_ids.select(*by, F.inline(F.concat(
-        F.transform(F.arrays_zip("all_ids", "tags"),
-                    lambda z: F.struct(F.lit(0).alias("kind"), z["all_ids"].alias("a"),
-                                       F.lit(None).cast("bigint").alias("b"), z["tags"].alias("tag"))),
-        F.transform(G.pairs(F.array_distinct("all_ids")),
-                    lambda p: F.struct(F.lit(1).alias("kind"), p["src"].alias("a"), p["dst"].alias("b"),
-                                       F.lit(None).cast("string").alias("tag"))))))
-    grouped = rows.groupBy(*by, "kind", "a", "b").agg(F.count(F.lit(1)).alias("support"),
-                                                      F.min("tag").alias("tag"))
+    counted = extract_id_tags(lines, ignore=ignore).groupBy(*by, "tags").agg(F.count(F.lit(1)).alias("n")).where(F.size("tags") > 0)
+    tagged = counted.select(*by, "n", F.explode("tags").alias("tag")).select(*by, "n", "tag", tag_id(F.col("tag"), key).alias("a"))
+    vertices = (tagged.groupBy(*by, "a").agg(F.sum("n").alias("support"), F.min("tag").alias("tag"))
+                .select(*by, F.lit(0).alias("kind"), "a", F.lit(None).cast("bigint").alias("b"), "support", "tag"))
+    with_ids = counted.select(*by, "n", G.tag_ids(F.col("tags"), key).alias("ids"))
+    links = (with_ids.select(*by, "n", F.inline(G.pairs(F.col("ids")))).groupBy(*by, "src", "dst").agg(F.sum("n").alias("support"))
+             .select(*by, F.lit(1).alias("kind"), F.col("src").alias("a"), F.col("dst").alias("b"), "support",
+                     F.lit(None).cast("string").alias("tag")))
+    grouped = vertices.unionByName(links)
     return grouped if by else G.checkpoint(grouped)
 
 

@@ -76,3 +76,11 @@ def test_global_window_is_detected(spark):
     keyed = df.select(F.row_number().over(Window.partitionBy("k").orderBy("id")).alias("r"))
     assert len(_global_windows(ranked)) == 1
     assert _global_windows(keyed) == []
+
+
+def test_identifier_pairs_are_counted_without_sorting(spark, small):
+    from loghaven.plans.id_mapping import pair_table
+    from loghaven.sources.logs import scan_log_lines
+    plan = _plan(pair_table(scan_log_lines(spark, small), by=("dt",)))
+    keys = [line.split("key=[")[1].split("]")[0] for line in plan.splitlines() if "SortAggregate" in line]
+    assert "HashAggregate" in plan and not [k for k in keys if " b#" in k or "dst#" in k]
