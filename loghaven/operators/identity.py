@@ -55,26 +55,21 @@ def backfill_guid(events: DataFrame, mapping: DataFrame, priority=schemas.GUID_P
     """Add ``guid``: the guid of the first identifier in ``priority`` order that is usable
     and present in ``mapping``; null when none is. Rows are neither added nor dropped.
 
-    Identifiers are looked up once per distinct identifier tuple rather than per event;
-    the events are then joined back on the tuple (null-safe), so they are shuffled at
-    most once, and not at all when the tuple table is small enough to broadcast.
+    Identifiers are looked up once per distinct list of tag ids rather than per event;
+    the events are then joined back on that list, so they are shuffled at most once, and
+    not at all when the looked-up lists are few enough to broadcast. ``events`` is read twice:
+    store it first when it is costly to compute.
     With ``by`` (for example ``("dt",)``) each group uses the mapping rows with the same
     ``by`` values, so many days can be processed in one job with their own snapshots.
     """
     by = list(by)
-    keys = [f"_k{i}" for i in range(len(priority))]
-    with_keys = events.select("*", *[tag_or_null(F.col(c), ignore).alias(k)
-                                     for c, k in zip(priority, keys)])
-    tuples = with_keys.select(*by, *keys).distinct()
-    candidates = (tuples.select(*by, *keys, F.posexplode(F.array(*keys)).alias("pos", "tag"))
-                  .where(F.col("tag").isNotNull())
-                  .select(*by, *keys, "pos", tag_id(F.col("tag"), key).alias("tag_id")))
-    hit_keys = [f"_h{i}" for i in range(len(by) + len(priority))]
+    ids = F.array(*[tag_id(tag_or_null(F.col(c), ignore), key) for c in priority])
+    with_ids = events.select("*", ids.alias("_ids"))
+    candidates = (with_ids.select(*by, "_ids").distinct()
+                  .select(*by, "_ids", F.posexplode("_ids").alias("pos", "tag_id")).where(F.col("tag_id").isNotNull()))
     hits = (candidates.join(mapping.select(*by, "tag_id", "guid"), [*by, "tag_id"])
-            .groupBy(*by, *keys).agg(F.min_by("guid", "pos").alias("_guid"))
-            .select(*[F.col(k).alias(h) for k, h in zip(by + keys, hit_keys)], "_guid"))
-    cond = [F.col(k).eqNullSafe(F.col(h)) for k, h in zip(by + keys, hit_keys)]
-    joined = with_keys.join(hits, cond, "left")
+            .groupBy(*by, "_ids").agg(F.min_by("guid", "pos").alias("_guid")))
+    joined = splittable_join(with_ids, hits, [*by, "_ids"], "left")
     return joined.select(*events.columns, F.col("_guid").alias("guid"))
 
 

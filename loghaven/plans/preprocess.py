@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loghaven import schemas
 from loghaven.functions.hashing import HASH32
 from loghaven.operators.geo import enrich_geo
+from loghaven.operators.graph import checkpoint
 from loghaven.operators.identity import backfill_guid, drop_unmapped
 from loghaven.operators.normalize import epoch_seconds, normalize_field_names
 from loghaven.operators.parsing import valid_events
@@ -25,9 +26,10 @@ def preprocess_events(lines: DataFrame, geo_dict: DataFrame, mapping: DataFrame,
     """Valid events with ``guid`` and area, unmapped events dropped.
 
     Keeps ``dt`` and ``channel`` in front of the event columns. ``mapping`` is one
-    snapshot, or with ``by`` a table of snapshots keyed by those columns.
+    snapshot, or with ``by`` a table of snapshots keyed by those columns. The guid lookup reads
+    the events twice, so they are stored first and each line is parsed once.
     """
-    events = valid_events(lines)
+    events = checkpoint(valid_events(lines), "valid-events")
     with_guid = drop_unmapped(backfill_guid(events, mapping, key=key, by=by))
     enriched = enrich_geo(with_guid, geo_dict, precision=precision)
     return enriched.select("dt", "channel", *schemas.EVENT_COLUMNS)

@@ -84,3 +84,12 @@ def test_identifier_pairs_are_counted_without_sorting(spark, small):
     plan = _plan(pair_table(scan_log_lines(spark, small), by=("dt",)))
     keys = [line.split("key=[")[1].split("]")[0] for line in plan.splitlines() if "SortAggregate" in line]
     assert "HashAggregate" in plan and not [k for k in keys if " b#" in k or "dst#" in k]
+
+
+def test_lines_are_parsed_once_for_enriched_events(spark, small):
+    from loghaven.plans.preprocess import preprocess_all_channels
+    from loghaven.sources.logs import scan_log_lines
+    cells = spark.createDataFrame([], "geo string, province string, city string, district string")
+    mapping = spark.createDataFrame([], "tag_id bigint, guid bigint")
+    # The returned plan reads stored events, which the guid lookup needs twice.
+    assert "from_json" not in _plan(preprocess_all_channels(scan_log_lines(spark, small), cells, mapping))
