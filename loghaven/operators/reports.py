@@ -207,18 +207,30 @@ def component_sizes(mapping: DataFrame) -> DataFrame:
     return sizes.groupBy("size").agg(F.count(F.lit(1)).alias("guids"))
 
 
+def _distinct_per_combination(cells: DataFrame, dimensions: list[str], item: str, name: str) -> DataFrame:
+    """Distinct values of ``item`` for every combination of values of every subset of ``dimensions``.
+
+    All rows of an item are brought together before they are spread over the subsets, so repeats meet
+    within a task and only the counts move after that.
+    """
+    subsets = [F.struct(F.lit(i).alias("_subset"), *(F.when(F.lit(bool(i >> k & 1)), F.col(d)).alias(d) for k, d in enumerate(dimensions)))
+               for i in range(2 ** len(dimensions))]
+    together = cells.select(*dimensions, item).distinct().repartition(item)
+    spread = together.select(item, F.inline(F.array(*subsets))).distinct()
+    return spread.groupBy("_subset", *dimensions).agg(F.count(item).alias(name)).drop("_subset")
+
+
 def operations_cube(events: DataFrame, dimensions=("dt", "channel", "province", "eventid")) -> DataFrame:
     """Events, distinct sessions and distinct persons for every combination of values of every subset of
     ``dimensions``; a dimension that a row does not tell apart is null.
 
-    Events are first reduced to one stored row per combination, session and person. Each measure then
-    expands only what it counts, and repeats within a task are merged before they move.
+    Events are first reduced to one stored row per combination, session and person.
     """
     dimensions = list(dimensions)
     cells = checkpoint(events.groupBy(*dimensions, "sessionId", "guid").agg(F.count(F.lit(1)).alias("n")), "cube-cells")
     totals = cells.groupBy(*dimensions).agg(F.sum("n").alias("n")).cube(*dimensions).agg(F.sum("n").alias("events"))
-    sessions = cells.select(*dimensions, "sessionId").distinct().cube(*dimensions).agg(F.count_distinct("sessionId").alias("sessions"))
-    persons = cells.select(*dimensions, "guid").distinct().cube(*dimensions).agg(F.count_distinct("guid").alias("persons"))
+    sessions = _distinct_per_combination(cells, dimensions, "sessionId", "sessions")
+    persons = _distinct_per_combination(cells, dimensions, "guid", "persons")
     measures = ("events", "sessions", "persons")
     # Grouping treats nulls as equal, which a join on the dimensions would not.
     merged = totals.unionByName(sessions, allowMissingColumns=True).unionByName(persons, allowMissingColumns=True)

@@ -93,3 +93,15 @@ def test_lines_are_parsed_once_for_enriched_events(spark, small):
     mapping = spark.createDataFrame([], "tag_id bigint, guid bigint")
     # The returned plan reads stored events, which the guid lookup needs twice.
     assert "from_json" not in _plan(preprocess_all_channels(scan_log_lines(spark, small), cells, mapping))
+
+
+def test_the_operations_cube_moves_no_row_per_subset_of_dimensions(spark):
+    from loghaven.operators.reports import operations_cube
+    events = spark.createDataFrame([("a", "x", "p", "e", "s1", 1), ("a", "y", None, "e", "s1", 1), ("b", "x", "p", "f", "s2", 1)],
+                                   "dt string, channel string, province string, eventid string, sessionId string, guid bigint")
+    cube = operations_cube(events)
+    assert "distinct count" not in _plan(cube) and "count(distinct" not in _plan(cube)
+    exchanges = [line for line in _plan(cube).splitlines() if "Exchange" in line and ("sessionId" in line or "guid" in line)]
+    assert exchanges and not [line for line in exchanges if "_subset" in line or "spark_grouping_id" in line]
+    whole = cube.where("dt is null and channel is null and province is null and eventid is null").first()
+    assert (whole.events, whole.sessions, whole.persons) == (3, 2, 1)
