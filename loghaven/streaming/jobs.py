@@ -92,10 +92,11 @@ def start_dedupe(lines: DataFrame, out: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Append each distinct (dt, channel, line) once to Parquet under ``out``. A day
     may arrive in any number of files, as long as days come in order: the watermark stays one day behind the newest,
-    so a day's lines are dropped, and its seen-line state with them, once lines of the next day have been read."""
-    keyed = lines.withColumn("day_start", F.col("dt").cast("timestamp"))
+    so a day's lines are dropped, and its seen-line state with them, once lines of the next day have been read.
+    The state keeps the SHA-256 digest of each line, not its text."""
+    keyed = lines.withColumns({"day_start": F.col("dt").cast("timestamp"), "digest": F.unhex(F.sha2("line", 256))})
     distinct = (keyed.withWatermark("day_start", "1 day")
-                .dropDuplicates(["day_start", "dt", "channel", "line"])
+                .dropDuplicates(["day_start", "dt", "channel", "digest"])
                 .select("dt", "channel", "line"))
     return (distinct.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).option("path", out)

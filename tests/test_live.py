@@ -9,7 +9,7 @@ from conftest import rows
 from loghaven.operators.audience import daily_summaries, persons_in_ranges
 from loghaven.schemas import RAW_LOG
 from loghaven.sources.storage import fresh_path
-from loghaven.streaming.jobs import read_line_stream, start_order_events, start_sessions
+from loghaven.streaming.jobs import read_line_stream, start_dedupe, start_order_events, start_sessions
 
 MINUTE = 60_000
 
@@ -85,3 +85,16 @@ def test_a_backlog_of_files_is_read_by_size(spark):
 
     assert batches() == [1, 1, 1, 1]
     assert batches(max_bytes_per_trigger=1 << 30) == [4]
+
+
+def test_seen_lines_are_remembered_by_their_digest(spark):
+    folder = fresh_path(spark, "landing")
+    # 200 long lines, made up for the test; each comes twice
+    lines = spark.range(400).selectExpr("date '2024-03-01' as dt", "'app' as channel", "repeat(cast(id % 200 as string), 30000) as line")
+    lines.coalesce(1).write.parquet(f"{folder}/0")
+    out = fresh_path(spark, "distinct")
+    query = start_dedupe(read_line_stream(spark, f"{folder}/*"), out, fresh_path(spark, "progress"))
+    query.awaitTermination()
+    assert spark.read.parquet(out).count() == spark.read.parquet(out).distinct().count() == 200
+    held = max(p["stateOperators"][0]["memoryUsedBytes"] for p in query.recentProgress if p["stateOperators"])
+    assert held < 2_000_000
