@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loghaven import schemas
 from loghaven.functions.timecols import LOCAL_OFFSET_SECONDS, floor_div, local_wall_time, to_epoch_seconds
@@ -49,6 +49,22 @@ def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     return reader.parquet(folder)
 
 
+def _start_stateful(writer: DataStreamWriter, spark: SparkSession, trigger: dict | None) -> StreamingQuery:
+    """Start a query that keeps state, with two state partitions a core at most.
+
+    Every partition writes its own state files in each micro-batch, however few rows it holds, so the session's
+    number of shuffle partitions, chosen for batch jobs, can cost more than the rows. A query that
+    restarts from its checkpoint keeps the number it began with.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
+    finally:
+        spark.conf.set(setting, before)
+
+
 def start_preprocess(lines: DataFrame, geo_cells: DataFrame, snapshots: DataFrame, out: str,
                      checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Preprocess app lines continuously; ``snapshots`` is ``(dt, tag_id, guid)`` so each
@@ -83,9 +99,9 @@ def start_reject_monitor(lines: DataFrame, out: str, checkpoint: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
-    return (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
+              .option("checkpointLocation", checkpoint))
+    return _start_stateful(writer, lines.sparkSession, trigger)
 
 
 def start_dedupe(lines: DataFrame, out: str, checkpoint: str,
@@ -98,9 +114,9 @@ def start_dedupe(lines: DataFrame, out: str, checkpoint: str,
     distinct = (keyed.withWatermark("day_start", "1 day")
                 .dropDuplicates(["day_start", "dt", "channel", "digest"])
                 .select("dt", "channel", "line"))
-    return (distinct.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).option("path", out)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    writer = (distinct.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", out))
+    return _start_stateful(writer, lines.sparkSession, trigger)
 
 
 def start_window_counts(lines: DataFrame, out: str, checkpoint: str, width: str = "10 minutes",
@@ -113,9 +129,9 @@ def start_window_counts(lines: DataFrame, out: str, checkpoint: str, width: str
               .groupBy(F.window("event_time", width).alias("w"), "channel")
               .agg(F.count(F.lit(1)).alias("events"))
               .select(F.col("w.start").alias("window_start"), "channel", "events"))
-    return (counts.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).option("path", out)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    writer = (counts.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", out))
+    return _start_stateful(writer, lines.sparkSession, trigger)
 
 
 def start_hourly_active(events: DataFrame, out: str, checkpoint: str, lateness: str = "3 days",
@@ -133,9 +149,9 @@ def start_hourly_active(events: DataFrame, out: str, checkpoint: str, lateness:
     out_cols = per_hour.select(
         local_wall_time(F.unix_seconds("hour_time")).alias("hour_start"),
         "active_guids", F.col("events").cast("bigint").alias("events"))
-    return (out_cols.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).option("path", out)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    writer = (out_cols.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", out))
+    return _start_stateful(writer, events.sparkSession, trigger)
 
 
 def start_sessions(events: DataFrame, out: str, checkpoint: str, gap_minutes: int = 30, lateness: str = "3 days",
@@ -150,9 +166,9 @@ def start_sessions(events: DataFrame, out: str, checkpoint: str, gap_minutes: in
                 .groupBy("guid", F.session_window("event_time", gap))
                 .agg(F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"), F.count(F.lit(1)).alias("events"))
                 .select("guid", "start_ts", "end_ts", "events"))
-    return (sessions.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).option("path", out)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    writer = (sessions.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", out))
+    return _start_stateful(writer, events.sparkSession, trigger)
 
 
 def start_order_events(lines: DataFrame, order_events: DataFrame, out: str, checkpoint: str, before_seconds: int = 172_800,
@@ -177,6 +193,6 @@ def start_order_events(lines: DataFrame, order_events: DataFrame, out: str, chec
                          and log_time <= order_time and log_time >= order_time - interval {before_seconds} seconds""")
     joined = orders.join(events, matches, "left").select(
         "order_id", "skuid", "user_id", "order_ts", "channel", "eventid", "sessionId", "event_ts")
-    return (joined.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).option("path", out)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    writer = (joined.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", out))
+    return _start_stateful(writer, lines.sparkSession, trigger)

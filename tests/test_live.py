@@ -8,7 +8,7 @@ import json
 from conftest import rows
 from loghaven.operators.audience import daily_summaries, persons_in_ranges
 from loghaven.schemas import RAW_LOG
-from loghaven.sources.storage import fresh_path
+from loghaven.sources.storage import folder_names, fresh_path
 from loghaven.streaming.jobs import read_line_stream, start_dedupe, start_order_events, start_sessions
 
 MINUTE = 60_000
@@ -98,3 +98,17 @@ def test_seen_lines_are_remembered_by_their_digest(spark):
     assert spark.read.parquet(out).count() == spark.read.parquet(out).distinct().count() == 200
     held = max(p["stateOperators"][0]["memoryUsedBytes"] for p in query.recentProgress if p["stateOperators"])
     assert held < 2_000_000
+
+
+def test_state_is_kept_in_few_partitions(spark):
+    folder, progress = fresh_path(spark, "landing"), fresh_path(spark, "progress")
+    spark.createDataFrame([(dt.date(2024, 3, 1), "app", "made up for the test")], RAW_LOG).write.parquet(f"{folder}/0")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 200)
+    try:
+        start_dedupe(read_line_stream(spark, f"{folder}/*"), fresh_path(spark, "distinct"), progress).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [name for name in folder_names(spark, f"{progress}/state/0") if name.isdigit()]
+    assert 1 <= len(partitions) <= 2 * spark.sparkContext.defaultParallelism < 200
