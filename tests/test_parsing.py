@@ -114,3 +114,15 @@ def test_parse_once_per_line_in_valid_events_plan(spark):
     lines = spark.createDataFrame([(DAY, "app", good())], "dt date, channel string, line string")
     plan = P.valid_events(lines)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_id_tags_build_no_other_fields_and_stay_the_same(spark):
+    # made up for the test: sections of a wrong kind, repeated keys, cut and trailing text
+    texts = [good(), good(event="text"), good(event=[1]), good(user="text"), good(**{"user.phone": "text"}), good(**{"user.loc": 5}),
+             good(**{"user.phone": {"imei": {"a": 1}, "mac": 7, "uuid": None}}), good()[:-9], good() + "{}", good() + "\r", "", " ", "[1]", "null",
+             '{"user":{"uid":"a","uid":"b","phone":{"mac":"m"}},"user":{"uid":"c"},"event":{"k":1,"k":2}}']
+    lines = spark.createDataFrame([(DAY, "app", t) for t in texts], "dt date, channel string, line string")
+    found = P.extract_id_tags(lines)
+    whole = P.parse_lines(lines).where("is_object").select("line", P.id_tags().alias("tags"))
+    assert sorted((r.line, r.tags) for r in found.collect()) == sorted((r.line, r.tags) for r in whole.collect())
+    assert "appVer" not in found._jdf.queryExecution().analyzed().toString()
