@@ -108,23 +108,27 @@ def store_pair_tables(spark: SparkSession, lines: DataFrame, days: list,
 
 def run_mapping_days(spark: SparkSession, lines: DataFrame, root: str, days: Iterable,
                      min_support: int = 3, key: str = HASH32,
-                     max_degree: int | None = None) -> list:
+                     max_degree: int | None = None, pairs: DataFrame | None = None) -> list:
     """Write one mapping snapshot per day, in order, skipping complete days.
 
     Every day merges into the snapshot of the day before it, the first of ``days`` into the latest
     stored one; without any it starts a new mapping. Returns the days written in this call.
 
     The lines of all days are parsed in one job, by as many tasks as the table allows: one
-    day alone often lies in a single block of its file, which only one task can read.
+    day alone often lies in a single block of its file, which only one task can read. A caller that
+    has stored the ``pairs`` of these days (see :func:`store_pair_tables`) passes them, and no line is parsed.
     """
     days = list(days)
     missing = [d for d in days if not is_complete(spark, day_folder(root, "mapping", d))]
     if not missing:
         return []
-    pairs, pairs_path = store_pair_tables(spark, lines, missing, key)
+    pairs_path = None
+    if pairs is None:
+        pairs, pairs_path = store_pair_tables(spark, lines, missing, key)
     written = [day for i, day in enumerate(days)
                if _write_snapshot(spark, root, days, i, min_support, max_degree, pairs)]
-    remove_path(spark, pairs_path)
+    if pairs_path is not None:
+        remove_path(spark, pairs_path)
     return written
 
 

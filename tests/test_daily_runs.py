@@ -140,3 +140,16 @@ def test_channel_attribution(spark):
               e(1, 9000, "submitOrder", sku="s"), e(2, 50, "submitOrder", sku="s"), e(2, 51, "submitOrder", channel="web", sku="t"), e(2, 60, "submitOrder")]
     df = spark.createDataFrame(events, "guid long, timestamp long, eventid string, channel string, promotion_ch string, event map<string,string>")
     assert rows(channel_attribution(df)) == [(1, "s", 9000, "web", "p", "app", "q"), (2, "s", 50, None, None, None, None), (2, "t", 51, "app", None, "app", None)]
+
+
+def test_the_guarded_mapping_reads_the_lines_of_its_days_once(spark, monkeypatch):
+    root, days = fresh_path(spark, "tables"), [DAY, DAY + dt.timedelta(days=1)]
+    lines = [(d, "app", _line(uid=u)) for d in days for u in ("u1", "u2")]
+    spark.createDataFrame(lines, schemas.RAW_LOG).write.parquet(f"{root}/log_lines.parquet")
+    spark.createDataFrame([], schemas.AREA_POINTS).write.parquet(f"{root}/area_points.parquet")
+    builds, build = [], W.store_pair_tables
+    monkeypatch.setattr(W, "store_pair_tables", lambda *args, **kw: builds.append(args) or build(*args, **kw))
+    found = catalog.guarded_mapping_daily(spark, root)
+    assert rows(found.groupBy("dt").count(), "dt", "count") == [(d, 2) for d in days]
+    assert found.where("hub or guid <> unguarded_guid").count() == 0
+    assert len(builds) == 1
