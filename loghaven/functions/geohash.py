@@ -61,39 +61,31 @@ def cell_indices(lat, lng, precision: int = 5) -> tuple[Column, Column]:
             F.when(valid, _cell_index(lat, -90.0, 180.0, lat_bits)))
 
 
+def _spread_bits(index: Column) -> Column:
+    """The bits of an index with a zero before each: its binary digits read as digits of base 4."""
+    return F.conv(F.bin(index), 4, 10).cast("bigint")
+
+
 def geohash_of_cells(x: Column, y: Column, precision: int = 5) -> Column:
-    """Geohash text of the cell with longitude index ``x`` and latitude index ``y``."""
-    lng_bits, lat_bits = _check(precision)
-    chars = []
-    for i in range(precision):
-        value = None
-        for j in range(5 * i, 5 * i + 5):
-            if j % 2 == 0:
-                src, bit = x, lng_bits - 1 - j // 2
-            else:
-                src, bit = y, lat_bits - 1 - j // 2
-            term = F.shiftleft(F.shiftright(src, bit).bitwiseAND(F.lit(1)), 4 - (j - 5 * i))
-            value = term if value is None else value + term
-        chars.append(F.substring(F.lit(BASE32), (value + 1).cast("int"), 1))
-    return F.concat(*chars)
+    """Geohash text of the cell with longitude index ``x`` and latitude index ``y``.
+
+    The expression is kept short: the JVM never compiles very long methods, and one that picks
+    every bit by itself makes the code of a wide table's rows that long.
+    """
+    _check(precision)
+    # The last bit belongs to the longitude when the number of bits is odd.
+    last, other = (x, y) if precision % 2 else (y, x)
+    digits = F.conv((_spread_bits(last) + _spread_bits(other) * 2).cast("string"), 10, 32)
+    return F.translate(F.lpad(digits, precision, "0"), "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
 
 
 def geohash(lat, lng, precision: int = 5) -> Column:
     """Geohash text of ``precision`` characters, or null when a coordinate is null,
-    NaN or outside [-90, 90] / [-180, 180]. Prefer :func:`with_geohash` on large
-    tables: as one expression the cell indices are repeated in every bit."""
+    NaN or outside [-90, 90] / [-180, 180]."""
     x, y = cell_indices(lat, lng, precision)
     return geohash_of_cells(x, y, precision)
 
 
 def with_geohash(df: DataFrame, lat, lng, precision: int = 5, name: str = "geo") -> DataFrame:
-    """``df`` with a ``name`` column holding the geohash of each row.
-
-    The two cell indices are computed in their own projection; the optimizer keeps
-    that projection because the text reads each index many times, so each index is
-    computed once per row and the generated code stays small.
-    """
-    x, y = cell_indices(lat, lng, precision)
-    tx, ty = f"_{name}_cell_x", f"_{name}_cell_y"
-    staged = df.withColumns({tx: x, ty: y})
-    return staged.withColumn(name, geohash_of_cells(F.col(tx), F.col(ty), precision)).drop(tx, ty)
+    """``df`` with a ``name`` column holding the geohash of each row."""
+    return df.withColumn(name, geohash(lat, lng, precision))

@@ -3,9 +3,17 @@ or nested-loop join, and no window without a partition key except over a bounded
 
 from __future__ import annotations
 
+import contextlib
+import io
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
-from loghaven import catalog
+from loghaven import catalog, schemas
+from loghaven.operators.geo import enrich_geo
+from loghaven.operators.graph import checkpoint
+from loghaven.operators.parsing import valid_events
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "MapInPandas")
@@ -105,3 +113,20 @@ def test_the_operations_cube_moves_no_row_per_subset_of_dimensions(spark):
     assert exchanges and not [line for line in exchanges if "_subset" in line or "spark_grouping_id" in line]
     whole = cube.where("dt is null and channel is null and province is null and eventid is null").first()
     assert (whole.events, whole.sessions, whole.persons) == (3, 2, 1)
+
+
+def test_code_for_enriched_events_is_short_enough_to_be_compiled(spark):
+    """The JVM only interprets methods of more than 8,000 bytes, which is many times slower."""
+    columns = valid_events(spark.createDataFrame([], schemas.RAW_LOG)).withColumn("guid", F.lit(1).cast("bigint")).schema
+    events = checkpoint(spark.createDataFrame([], columns))
+    cells = checkpoint(spark.createDataFrame([("wx4g0", "p", "c", "d")], "geo string, province string, city string, district string"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the code is listed for plans that are final
+    try:
+        listing = io.StringIO()
+        with contextlib.redirect_stdout(listing):
+            enrich_geo(events, cells).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    lengths = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", listing.getvalue())]
+    assert lengths and max(lengths) <= 8000
